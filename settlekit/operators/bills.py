@@ -73,27 +73,24 @@ def approx_keys_per_carrier(carrier_bill: DataFrame, rsd: float = 0.01, exact_be
     counted exactly, from their distinct keys only, so small counts are exact.
     """
     has_key = F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()
-    pair = F.when(has_key, F.struct(*KEY))
     sketch = carrier_bill.groupBy("carrier_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct(pair, rsd).alias("_approx"),
+        F.approx_count_distinct(F.when(has_key, F.struct(*KEY)), rsd).alias("_approx"),
     )
-    small = sketch.where(F.col("_approx") < exact_below).select("carrier_id", F.lit(True).alias("_small"))
+    small = sketch.where(F.col("_approx") < exact_below).select(F.col("carrier_id").alias("_small_carrier"))
+    lines = carrier_bill.where(has_key).select(F.col("carrier_id").alias("_c"), *KEY)
     exact = (
-        carrier_bill.where(has_key)
-        .join(small, carrier_bill["carrier_id"].eqNullSafe(small["carrier_id"]))
-        .select(carrier_bill["carrier_id"].alias("carrier_id"), *KEY)
+        lines.join(small, lines["_c"].eqNullSafe(small["_small_carrier"]), "left_semi")
         .distinct()
-        .groupBy("carrier_id")
+        .groupBy("_c")
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
-    joined = sketch.join(exact, sketch["carrier_id"].eqNullSafe(exact["carrier_id"]), "left")
-    small_flag = sketch["_approx"] < exact_below
+    joined = sketch.join(exact, sketch["carrier_id"].eqNullSafe(exact["_c"]), "left")
     return joined.select(
-        sketch["carrier_id"].alias("carrier_id"),
+        "carrier_id",
         "n_lines",
-        F.when(small_flag, F.coalesce(exact["_exact"], F.lit(0)))
-        .otherwise(sketch["_approx"])
+        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
+        .otherwise(F.col("_approx"))
         .cast("bigint")
         .alias("approx_keys"),
     )

@@ -255,7 +255,7 @@ def review_rows(evidence: DataFrame, rate_card: DataFrame) -> DataFrame:
     )
 
 
-def _by_impact(df: DataFrame) -> DataFrame:
+def by_impact(df: DataFrame) -> DataFrame:
     return df.orderBy(
         F.abs(F.col("impact_amount")).desc_nulls_last(),
         F.col("order_id").asc_nulls_last(),
@@ -272,12 +272,12 @@ def exception_review(
 ) -> DataFrame:
     """Verdict, action, confidence and rationale per exception; largest absolute impact first."""
     ev = evidence_totals(exceptions, order_items, order_headers, carrier_bill)
-    return _by_impact(review_rows(ev, rate_card).select(*REVIEW_COLUMNS))
+    return by_impact(review_rows(ev, rate_card).select(*REVIEW_COLUMNS))
 
 
 def top_exceptions(review: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` reviewed exceptions with the largest absolute impact, priority ignored."""
-    return _by_impact(review).limit(n)
+    return by_impact(review).limit(n)
 
 
 def review_summary(review: DataFrame) -> DataFrame:
@@ -373,7 +373,7 @@ def audit_memos(
         ),
         F.concat(F.lit("Rationale: "), _text(F.col("rationale"))),
     ]
-    return _by_impact(d.select(*KEY, "impact_amount", F.concat_ws("\n", *lines).alias("memo")))
+    return by_impact(d.select(*KEY, "impact_amount", F.concat_ws("\n", *lines).alias("memo")))
 
 
 def evidence_briefs(
@@ -398,7 +398,7 @@ def evidence_briefs(
         F.concat(F.lit("billed total "), _text(F.col("billed_total"))),
         F.concat(F.lit("billed unit "), _text(F.col("ev_billed_unit"))),
     )
-    return _by_impact(d.select(*KEY, "impact_amount", brief.alias("brief")))
+    return by_impact(d.select(*KEY, "impact_amount", brief.alias("brief")))
 
 
 def carrier_recovery_claims(review_with_carrier: DataFrame) -> DataFrame:
