@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from settlekit.schemas import schema_for
 
 ROW_ORDER = "_row_order"
+# Read-side stand-in for a quoted empty field, so that it stays an empty string
+# while an unquoted empty field reads as NULL.
+EMPTY_MARK = "\u0000empty\u0000"
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "sep": ","}
 _WRITE = dict(
@@ -27,7 +30,7 @@ _WRITE = dict(
     emptyValue='""',
     quoteAll="false",
 )
-_READ = dict(_COMMON, multiLine="true", mode="FAILFAST", nullValue="", emptyValue="")
+_READ = dict(_COMMON, multiLine="true", mode="FAILFAST", nullValue="", emptyValue=EMPTY_MARK)
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -52,7 +55,8 @@ def save_delimited(df: DataFrame, path: str, keep_order: bool = True) -> None:
     _as_text(out).write.mode("overwrite").options(**_WRITE).csv(path)
 
 
-def _parse(c: F.Column, dtype: T.DataType) -> F.Column:
+def _parse(raw: F.Column, dtype: T.DataType) -> F.Column:
+    c = F.when(raw == F.lit(EMPTY_MARK), F.lit("")).otherwise(raw)
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, T.DateType):
