@@ -76,16 +76,20 @@ EXCEPTION_COLUMNS = [c for c in MATCH_COLUMNS if c not in ("is_delivered", "vari
 TOLERANCE_RULE = "freight_tolerance_pct"
 
 
-def freight_accrual(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Accrued freight per key with the order's status and confirmed delivery.
+def freight_accrual_detail(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """:func:`freight_accrual` plus ``n_items`` and ``has_header`` for the review.
 
     Freight is summed first and the header joined afterwards, on ``order_id``
     alone, so repeated item rows count each time and no header can multiply
-    freight. ``is_delivered`` needs the status to read exactly ``delivered``
-    and a customer delivery time; anything else, including no header, is false.
+    freight.
     """
-    accrued = order_items.groupBy(*KEY).agg(money_sum("freight_value").alias("sor_freight"))
-    headers = order_headers.select("order_id", "order_status", "order_delivered_customer_date")
+    accrued = order_items.groupBy(*KEY).agg(
+        money_sum("freight_value").alias("sor_freight"),
+        F.count(F.lit(1)).alias("n_items"),
+    )
+    headers = order_headers.select(
+        "order_id", "order_status", "order_delivered_customer_date", F.lit(True).alias("has_header")
+    )
     joined = accrued.join(headers, "order_id", "left")
     delivered = (F.col("order_status") == F.lit("delivered")) & F.col(
         "order_delivered_customer_date"
@@ -96,6 +100,19 @@ def freight_accrual(order_items: DataFrame, order_headers: DataFrame) -> DataFra
         "sor_freight",
         "order_status",
         F.coalesce(delivered, F.lit(False)).alias("is_delivered"),
+        "n_items",
+        F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
+    )
+
+
+def freight_accrual(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Accrued freight per key with the order's status and confirmed delivery.
+
+    ``is_delivered`` needs the status to read exactly ``delivered`` and a
+    customer delivery time; anything else, including no header, is false.
+    """
+    return freight_accrual_detail(order_items, order_headers).select(
+        "order_id", "seller_id", "sor_freight", "order_status", "is_delivered"
     )
 
 
@@ -164,13 +181,14 @@ def priority_expr(rank: Column) -> Column:
     )
 
 
-def _paired(accrual: DataFrame, rollup: DataFrame) -> DataFrame:
+def _paired(accrual: DataFrame, rollup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     a = accrual.select(
         F.col("order_id").alias("a_order_id"),
         F.col("seller_id").alias("a_seller_id"),
         "sor_freight",
         "order_status",
         "is_delivered",
+        *keep,
     )
     b = rollup.select(
         F.col("order_id").alias("b_order_id"),
@@ -189,24 +207,26 @@ def three_way_match(
     rollup: DataFrame,
     rate_card: DataFrame | None = None,
     tol: float | Decimal | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Pair accrual and bill per key; derive variance, status and priority.
 
     ``tol`` overrides the rate card. Otherwise the tolerance is the largest
     ``freight_tolerance_pct`` value of ``rate_card``, attached as a one-row
-    broadcast so it is never collected to the driver.
+    broadcast so it is never collected to the driver. ``keep`` names extra
+    accrual columns to carry to the output.
     """
-    paired = _paired(accrual, rollup)
+    paired = _paired(accrual, rollup, keep)
     if tol is not None:
         with_tol = paired.withColumn("tol", rate_lit(tol))
     elif rate_card is not None:
         with_tol = paired.crossJoin(F.broadcast(tolerance(rate_card)))
     else:
         raise ValueError("three_way_match needs a rate card or a tolerance")
-    return _classify(with_tol)
+    return _classify(with_tol, keep)
 
 
-def _classify(with_tol: DataFrame) -> DataFrame:
+def _classify(with_tol: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     status = status_expr(
         F.col("a_order_id").isNotNull(),
         F.col("b_order_id").isNotNull(),
@@ -228,9 +248,10 @@ def _classify(with_tol: DataFrame) -> DataFrame:
         "is_delivered",
         money(zero_if_null("billed_unit") - zero_if_null("sor_freight")).alias("variance_amount"),
         status.alias("recon_status"),
+        *keep,
     )
     ranked = staged.withColumn("priority_rank", priority_rank_expr(F.col("recon_status")))
-    return ranked.withColumn("priority", priority_expr(F.col("priority_rank"))).select(*MATCH_COLUMNS)
+    return ranked.withColumn("priority", priority_expr(F.col("priority_rank"))).select(*MATCH_COLUMNS, *keep)
 
 
 def impact_expr() -> Column:
@@ -245,10 +266,10 @@ def impact_expr() -> Column:
     )
 
 
-def exception_rows(recon: DataFrame) -> DataFrame:
+def exception_rows(recon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Actionable rows of the match with ``impact_amount``, unordered."""
     flagged = recon.where(~F.col("recon_status").isin(*BENIGN))
-    return flagged.withColumn("impact_amount", impact_expr()).select(*EXCEPTION_COLUMNS)
+    return flagged.withColumn("impact_amount", impact_expr()).select(*EXCEPTION_COLUMNS, *keep)
 
 
 def recon_exceptions(recon: DataFrame) -> DataFrame:

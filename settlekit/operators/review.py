@@ -73,6 +73,10 @@ def _keys(exceptions: DataFrame) -> DataFrame:
     return exceptions.select(*KEY).where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()).distinct()
 
 
+def _order_ids(exceptions: DataFrame) -> DataFrame:
+    return exceptions.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+
+
 def evidence_totals(
     exceptions: DataFrame, order_items: DataFrame, order_headers: DataFrame, carrier_bill: DataFrame
 ) -> DataFrame:
@@ -92,7 +96,7 @@ def evidence_totals(
         F.coalesce(F.max("billed_freight"), F.lit(Decimal("0.00"))).cast(MONEY).alias("ev_billed_unit"),
         F.count(F.lit(1)).alias("ev_n_bill_lines"),
     )
-    headers = order_headers.join(keys.select("order_id").distinct(), "order_id", "left_semi").select(
+    headers = order_headers.join(_order_ids(exceptions), "order_id", "left_semi").select(
         "order_id", *[F.col(c).alias(f"ev_{c}") for c in ORDER_FIELDS], F.lit(True).alias("ev_has_order")
     )
     zero = F.lit(Decimal("0.00")).cast(MONEY)
@@ -109,6 +113,40 @@ def evidence_totals(
     )
 
 
+MATCH_DETAIL = ["n_items", "has_header"]
+
+
+def evidence_from_match(exceptions: DataFrame) -> DataFrame:
+    """Evidence totals taken from the match itself, without reading the documents again.
+
+    ``exceptions`` must carry ``n_items`` and ``has_header`` (see
+    :func:`settlekit.operators.recon.freight_accrual_detail`). For keys with
+    both ids the match's sums are the document totals with NULL as 0; a key
+    with a NULL id finds no documents, so its totals are 0. Same columns as
+    :func:`evidence_totals`.
+    """
+    full_key = F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()
+    zero = F.lit(Decimal("0.00")).cast(MONEY)
+
+    def total(c: str) -> Column:
+        return F.when(full_key, F.coalesce(F.col(c), zero)).otherwise(zero).cast(MONEY)
+
+    def count(c: str) -> Column:
+        return F.when(full_key, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("int")
+
+    return exceptions.select(
+        "*",
+        total("sor_freight").alias("ev_sor_freight"),
+        count("n_items").alias("ev_n_items"),
+        total("billed_total").alias("ev_billed_total"),
+        total("billed_unit").alias("ev_billed_unit"),
+        count("bill_line_count").alias("ev_n_bill_lines"),
+        F.coalesce(F.col("has_header"), F.lit(False)).alias("ev_has_order"),
+        F.col("order_status").alias("ev_order_status"),
+        *[F.lit(None).cast("timestamp_ntz").alias(f"ev_{c}") for c in ORDER_FIELDS[1:]],
+    )
+
+
 def evidence_trace(
     exceptions: DataFrame, order_items: DataFrame, order_headers: DataFrame, carrier_bill: DataFrame
 ) -> DataFrame:
@@ -127,7 +165,7 @@ def evidence_trace(
         money_sum0("billed_freight").alias("billed_total"),
         F.coalesce(F.max("billed_freight"), F.lit(Decimal("0.00"))).cast(MONEY).alias("billed_unit"),
     )
-    headers = order_headers.join(keys.select("order_id").distinct(), "order_id", "left_semi").select(
+    headers = order_headers.join(_order_ids(exceptions), "order_id", "left_semi").select(
         "order_id", F.struct(*ORDER_FIELDS).alias("order")
     )
     zero = F.lit(Decimal("0.00")).cast(MONEY)

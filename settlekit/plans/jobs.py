@@ -59,14 +59,20 @@ def labelled_bill(t: Tables, seed: int = 42) -> DataFrame:
     return controls.inject_discrepancies(facts(t), seed=seed)
 
 
+def detailed_exceptions(t: Tables) -> DataFrame:
+    """Exceptions carrying the item count and header flag the review needs."""
+    accrual_detail = recon.freight_accrual_detail(t.order_items, t.order_headers)
+    matched = recon.three_way_match(accrual_detail, rollup(t), t.rate_card, keep=review.MATCH_DETAIL)
+    return recon.exception_rows(matched, keep=review.MATCH_DETAIL)
+
+
 def review_frame(t: Tables) -> DataFrame:
-    """Review rows with carrier and evidence fields (unordered)."""
-    ev = review.evidence_totals(exceptions(t), t.order_items, t.order_headers, t.carrier_bill)
-    return review.review_rows(ev, t.rate_card)
+    """Review rows with carrier and evidence fields (unordered), in one pass over the match."""
+    return review.review_rows(review.evidence_from_match(detailed_exceptions(t)), t.rate_card)
 
 
 def reviewed(t: Tables) -> DataFrame:
-    return review.exception_review(exceptions(t), t.order_items, t.order_headers, t.carrier_bill, t.rate_card)
+    return review.by_impact(review_frame(t).select(*review.REVIEW_COLUMNS))
 
 
 def snapshot(t: Tables) -> DataFrame:
@@ -188,7 +194,7 @@ def carrier_recovery_claims_job(spark: SparkSession, path: str) -> DataFrame:
 def seller_settlement_scorecard_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     rv = review_frame(t)
-    return breakdowns.seller_settlement_scorecard(t.sellers, exceptions(t), rv, aging(t))
+    return breakdowns.seller_settlement_scorecard(t.sellers, rv, rv, aging(t))
 
 
 # -- invoicing ----------------------------------------------------------------
@@ -324,10 +330,11 @@ def control_totals_job(spark: SparkSession, path: str) -> DataFrame:
 def kpi_scorecard_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     truth, labelled_match = _scored_inputs(t)
+    rv = review_frame(t)
     return controls.kpi_scorecard(
         controls.control_totals(facts(t), t.carrier_bill, t.ar_invoices),
-        exceptions(t),
-        review.recoverable_amount(review_frame(t)),
+        rv,
+        review.recoverable_amount(rv),
         controls.recall_overall(truth, labelled_match),
         kpi(t),
         aging_summary(t),
