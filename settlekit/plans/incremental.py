@@ -19,46 +19,68 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.operators import recon
-from settlekit.schemas import MONEY
+from settlekit.schemas import MONEY, TABLES
 from settlekit.sources.tables import tables
 
 KEY = ["order_id", "seller_id"]
 
 
-def _read_commits(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{folder}/commits")
-    except Exception:
-        return None
-
-
-def committed_batches(spark: SparkSession, folder: str) -> list[str]:
-    """Ids of committed batches, in order (one row per batch; a short list)."""
-    commits = _read_commits(spark, folder)
-    if commits is None:
-        return []
-    return [r["batch_id"] for r in commits.select("batch_id").distinct().orderBy("batch_id").collect()]
-
+class MergeLog:
+    """The commit log of a merge-on-read table, read once and kept in step with each commit."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        try:
+            # One row per committed batch: a short table.
+            rows = spark.read.parquet(f"{self.folder}/commits").collect()
+        except Exception:
+            rows = []
+        self.bases = sorted(r["batch_id"] for r in rows if r["kind"] == "base")
+        self.deltas = sorted(r["batch_id"] for r in rows if r["kind"] == "delta")
+
+    @property
+    def empty(self) -> bool:
+        return not self.bases
+
+    @property
+    def last(self) -> str | None:
+        return max(self.bases + self.deltas) if not self.empty else None
+
+    def commit(self, batch_id: str, kind: str) -> None:
+        self.spark.createDataFrame([(batch_id, kind)], "batch_id string, kind string").coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.folder}/commits")
+        (self.bases if kind == "base" else self.deltas).append(batch_id)
+
+    def write(self, df: DataFrame, batch_id: str, kind: str) -> None:
+        """Write a base or delta version (replacing a failed attempt), then commit it."""
+        folder = "base" if kind == "base" else "deltas"
+        df.withColumn("_version", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{self.folder}/{folder}/batch={batch_id}"
+        )
+        self.commit(batch_id, kind)
 
-def _commit(spark: SparkSession, folder: str, batch_id: str, kind: str) -> None:
-    spark.createDataFrame([(batch_id, kind)], "batch_id string, kind string").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{folder}/commits")
+    def versions(self) -> DataFrame:
+        """Every committed row version since the latest base, with ``_version``."""
+        base = max(self.bases)
+        paths = [f"{self.folder}/base/batch={base}"] + [
+            f"{self.folder}/deltas/batch={b}" for b in self.deltas if b > base
+        ]
+        return self.spark.read.parquet(*paths)
 
 
-def _write_version(df: DataFrame, path: str, batch_id: str) -> None:
-    df.withColumn("_version", F.lit(batch_id)).write.mode("overwrite").parquet(path)
+def committed_batches(spark: SparkSession, folder: str) -> list[str]:
+    """Ids of committed batches, in order."""
+    log = MergeLog(spark, folder)
+    return sorted(log.bases + log.deltas)
 
 
-def current_view(spark: SparkSession, folder: str, identity: list[str]) -> DataFrame:
-    """The table as of the last committed batch: latest version per row identity."""
-    commits = _read_commits(spark, folder)
-    base_id = commits.where(F.col("kind") == "base").agg(F.max("batch_id").alias("b")).first()["b"]
-    delta_ids = [b for b in committed_batches(spark, folder) if b > base_id]
-    paths = [f"{folder}/base/batch={base_id}"] + [f"{folder}/deltas/batch={b}" for b in delta_ids]
-    versions = spark.read.parquet(*paths)
+def latest_versions(versions: DataFrame, identity: list[str]) -> DataFrame:
+    """Per row identity, the version with the largest ``_version``."""
     ident = F.struct(*[F.col(c) for c in identity])
     cols = [c for c in versions.columns if c != "_version"]
     latest = versions.groupBy(ident.alias("_id")).agg(
@@ -67,6 +89,11 @@ def current_view(spark: SparkSession, folder: str, identity: list[str]) -> DataF
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def current_view(spark: SparkSession, folder: str, identity: list[str]) -> DataFrame:
+    """The table as of the last committed batch: latest version per row identity."""
+    return latest_versions(MergeLog(spark, folder).versions(), identity)
+
+
 # -- reconciliation table -------------------------------------------------------
 
 
@@ -96,31 +123,29 @@ def _rollup_merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_recon_batch(
-    spark: SparkSession,
-    folder: str,
+    log: MergeLog,
     accrual: DataFrame,
     rate_card: DataFrame,
     lines: DataFrame,
     batch_id: str,
 ) -> None:
-    """Upsert the match rows of the keys billed in ``lines`` and commit ``batch_id``."""
+    """Upsert the match rows of the keys billed in ``lines`` and commit ``batch_id``.
+
+    Only the stored versions of the billed keys are read back: the key filter
+    runs before the latest-version aggregation.
+    """
     batch = recon.bill_rollup(lines.select(*KEY, "billed_freight", "carrier_id"))
     keys = batch.select(*KEY).distinct()
-    current = current_view(spark, folder, [*KEY, "_side"])
-    billed_now = current.where(F.col("bill_line_count").isNotNull())
-    cond = billed_now["order_id"].eqNullSafe(keys["order_id"]) & billed_now["seller_id"].eqNullSafe(keys["seller_id"])
-    previous = billed_now.join(keys, cond, "left_semi")
+    versions = log.versions().where(F.col("bill_line_count").isNotNull())
+    cond = versions["order_id"].eqNullSafe(keys["order_id"]) & versions["seller_id"].eqNullSafe(keys["seller_id"])
+    previous = latest_versions(versions.join(keys, cond, "left_semi"), [*KEY, "_side"])
     merged = _rollup_merge(previous, batch)
     touched_accrual = accrual.join(keys, KEY, "left_semi")
-    rows = _recon_identity(recon.three_way_match(touched_accrual, merged, rate_card))
-    _write_version(rows, f"{folder}/deltas/batch={batch_id}", batch_id)
-    _commit(spark, folder, batch_id, "delta")
+    log.write(_recon_identity(recon.three_way_match(touched_accrual, merged, rate_card)), batch_id, "delta")
 
 
-def _compact(spark: SparkSession, folder: str, batch_id: str, identity: list[str]) -> None:
-    view = current_view(spark, folder, identity)
-    _write_version(view, f"{folder}/base/batch={batch_id}", batch_id)
-    _commit(spark, folder, batch_id, "base")
+def _compact(log: MergeLog, batch_id: str, identity: list[str]) -> None:
+    log.write(latest_versions(log.versions(), identity), batch_id, "base")
 
 
 def run_incremental_recon(
@@ -139,25 +164,26 @@ def run_incremental_recon(
     t = tables(spark, source)
     accrual = recon.freight_accrual(t.order_items, t.order_headers).checkpoint(eager=True)
     fmt = "yyyy-MM-dd" if period == "day" else "yyyy-MM"
-    bills = t.carrier_bill.withColumn("_batch", F.date_format("received_at", fmt))
-    done = committed_batches(spark, folder)
-    if not done:
+    log = MergeLog(spark, folder)
+    arrivals = f"{log.folder}/arrivals"
+    if log.empty:
+        # Stage the lines once by batch, so each batch reads only its own partition.
+        staged = t.carrier_bill.withColumn("_batch", F.coalesce(F.date_format("received_at", fmt), F.lit("0001")))
+        staged.write.mode("overwrite").partitionBy("_batch").parquet(arrivals)
         empty = recon.bill_rollup(t.carrier_bill.limit(0).select(*KEY, "billed_freight", "carrier_id"))
-        initial = _recon_identity(recon.three_way_match(accrual, empty, t.rate_card))
-        _write_version(initial, f"{folder}/base/batch=0000", "0000")
-        _commit(spark, folder, "0000", "base")
-        done = ["0000"]
-    last = max(done)
+        log.write(_recon_identity(recon.three_way_match(accrual, empty, t.rate_card)), "0000", "base")
+    staged_schema = T.StructType(TABLES["carrier_bill"].fields + [T.StructField("_batch", T.StringType())])
+    bills = spark.read.schema(staged_schema).option("basePath", arrivals).parquet(arrivals)
     # The list of pending batch ids is one short row per calendar period.
     pending = [
         r["_batch"]
-        for r in bills.where(F.col("_batch") > last).select("_batch").distinct().orderBy("_batch").collect()
+        for r in bills.where(F.col("_batch") > log.last).select("_batch").distinct().orderBy("_batch").collect()
     ]
     for i, batch_id in enumerate(pending, 1):
-        merge_recon_batch(spark, folder, accrual, t.rate_card, bills.where(F.col("_batch") == batch_id), batch_id)
+        merge_recon_batch(log, accrual, t.rate_card, bills.where(F.col("_batch") == batch_id), batch_id)
         if i % compact_every == 0:
-            _compact(spark, folder, batch_id, [*KEY, "_side"])
-    return current_view(spark, folder, [*KEY, "_side"]).select(*recon.MATCH_COLUMNS)
+            _compact(log, batch_id, [*KEY, "_side"])
+    return latest_versions(log.versions(), [*KEY, "_side"]).select(*recon.MATCH_COLUMNS)
 
 
 # -- receivables ledger ---------------------------------------------------------
@@ -175,31 +201,41 @@ LEDGER_COLUMNS = [
 ]
 
 
-def merge_ledger_extract(spark: SparkSession, folder: str, extract: DataFrame, batch_id: str) -> None:
+def merge_ledger_extract(log: MergeLog, extract: DataFrame, batch_id: str) -> None:
     """Upsert one extract by ``invoice_id``: new values win, and a NULL never clears a known date."""
-    if not committed_batches(spark, folder):
-        _write_version(
-            spark.createDataFrame([], extract.select(*LEDGER_COLUMNS).schema), f"{folder}/base/batch=0000", "0000"
-        )
-        _commit(spark, folder, "0000", "base")
-    current = current_view(spark, folder, ["invoice_id"])
-    touched = current.join(extract.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    spark = log.spark
     ext = extract.select(*LEDGER_COLUMNS)
-    both = touched.withColumn("_new", F.lit(0)).unionByName(ext.withColumn("_new", F.lit(1)))
+    if log.empty:
+        log.write(spark.createDataFrame([], ext.schema), "0000", "base")
+    ids = ext.select("invoice_id").distinct()
+    touched = latest_versions(log.versions().join(ids, "invoice_id", "left_semi"), ["invoice_id"])
+    both = touched.select(*LEDGER_COLUMNS).withColumn("_new", F.lit(0)).unionByName(ext.withColumn("_new", F.lit(1)))
     latest = F.max_by(F.struct(*[F.col(c) for c in LEDGER_COLUMNS]), F.col("_new"))
     merged = both.groupBy("invoice_id").agg(
         latest.alias("_row"),
         F.max_by("paid_date", F.when(F.col("paid_date").isNotNull(), F.col("_new"))).alias("_paid"),
         F.max_by("writeoff_date", F.when(F.col("writeoff_date").isNotNull(), F.col("_new"))).alias("_wo"),
     )
-    rows = merged.select(
-        *[
-            (F.col("_paid") if c == "paid_date" else F.col("_wo") if c == "writeoff_date" else F.col("_row")[c]).alias(c)
-            for c in LEDGER_COLUMNS
-        ]
-    )
-    _write_version(rows, f"{folder}/deltas/batch={batch_id}", batch_id)
-    _commit(spark, folder, batch_id, "delta")
+    dates = {"paid_date": F.col("_paid"), "writeoff_date": F.col("_wo")}
+    rows = merged.select(*[dates.get(c, F.col("_row")[c]).alias(c) for c in LEDGER_COLUMNS])
+    log.write(rows, batch_id, "delta")
+
+
+def merge_ledger_extracts(
+    spark: SparkSession, folder: str, extracts: DataFrame, compact_every: int = 12
+) -> DataFrame:
+    """Merge extracts (with a ``batch_id`` column) in batch order, resuming after the last commit."""
+    log = MergeLog(spark, folder)
+    start = log.last or ""
+    pending = [
+        r["batch_id"]
+        for r in extracts.where(F.col("batch_id") > start).select("batch_id").distinct().orderBy("batch_id").collect()
+    ]
+    for i, batch_id in enumerate(pending, 1):
+        merge_ledger_extract(log, extracts.where(F.col("batch_id") == batch_id), batch_id)
+        if i % compact_every == 0:
+            _compact(log, batch_id, ["invoice_id"])
+    return ledger_table(spark, folder)
 
 
 def ledger_table(spark: SparkSession, folder: str) -> DataFrame:
