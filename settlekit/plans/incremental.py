@@ -56,12 +56,16 @@ class MergeLog:
         ).parquet(f"{self.folder}/commits")
         (self.bases if kind == "base" else self.deltas).append(batch_id)
 
-    def write(self, df: DataFrame, batch_id: str, kind: str) -> None:
-        """Write a base or delta version (replacing a failed attempt), then commit it."""
+    def stage(self, df: DataFrame, batch_id: str, kind: str) -> None:
+        """Write a base or delta version, replacing a failed attempt; readers ignore it until committed."""
         folder = "base" if kind == "base" else "deltas"
         df.withColumn("_version", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.folder}/{folder}/batch={batch_id}"
         )
+
+    def write(self, df: DataFrame, batch_id: str, kind: str) -> None:
+        """Stage a version, then commit it."""
+        self.stage(df, batch_id, kind)
         self.commit(batch_id, kind)
 
     def versions(self) -> DataFrame:
@@ -122,26 +126,48 @@ def _rollup_merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_recon_batch(
-    log: MergeLog,
-    accrual: DataFrame,
-    rate_card: DataFrame,
-    lines: DataFrame,
-    batch_id: str,
-) -> None:
-    """Upsert the match rows of the keys billed in ``lines`` and commit ``batch_id``.
+def initial_recon(accrual: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """The table before any bill line: the accrual matched against an empty bill."""
+    empty = recon.bill_rollup(
+        accrual.sparkSession.createDataFrame([], TABLES["carrier_bill"]).select(*KEY, "billed_freight", "carrier_id")
+    )
+    return _recon_identity(recon.three_way_match(accrual, empty, rate_card))
+
+
+def recon_batch_rows(
+    log: MergeLog, accrual: DataFrame, rate_card: DataFrame, lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``(old, new)``: the stored rows the batch replaces and their replacements.
 
     Only the stored versions of the billed keys are read back: the key filter
-    runs before the latest-version aggregation.
+    runs before the latest-version aggregation. A key seen for the first time
+    replaces its accrual-only row; a NULL-id key only replaces its own bill row.
     """
     batch = recon.bill_rollup(lines.select(*KEY, "billed_freight", "carrier_id"))
     keys = batch.select(*KEY).distinct()
-    versions = log.versions().where(F.col("bill_line_count").isNotNull())
+    versions = log.versions()
     cond = versions["order_id"].eqNullSafe(keys["order_id"]) & versions["seller_id"].eqNullSafe(keys["seller_id"])
-    previous = latest_versions(versions.join(keys, cond, "left_semi"), [*KEY, "_side"])
+    touched = latest_versions(versions.join(keys, cond, "left_semi"), [*KEY, "_side"])
+    previous = touched.where(F.col("bill_line_count").isNotNull())
     merged = _rollup_merge(previous, batch)
     touched_accrual = accrual.join(keys, KEY, "left_semi")
-    log.write(_recon_identity(recon.three_way_match(touched_accrual, merged, rate_card)), batch_id, "delta")
+    new = _recon_identity(recon.three_way_match(touched_accrual, merged, rate_card))
+    ident = [*KEY, "_side"]
+    same = F.struct(*[touched[c] for c in ident]).eqNullSafe(F.struct(*[new[c] for c in ident]))
+    old = touched.join(new.select(*ident), same, "left_semi")
+    return old, new
+
+
+def merge_recon_batch(
+    log: MergeLog,
+    accrual: DataFrame,
+    rate_card: DataFrame,
+    lines: DataFrame,
+    batch_id: str,
+) -> None:
+    """Upsert the match rows of the keys billed in ``lines`` and commit ``batch_id``."""
+    _, new = recon_batch_rows(log, accrual, rate_card, lines)
+    log.write(new, batch_id, "delta")
 
 
 def _compact(log: MergeLog, batch_id: str, identity: list[str]) -> None:
@@ -170,8 +196,7 @@ def run_incremental_recon(
         # Stage the lines once by batch, so each batch reads only its own partition.
         staged = t.carrier_bill.withColumn("_batch", F.coalesce(F.date_format("received_at", fmt), F.lit("0001")))
         staged.write.mode("overwrite").partitionBy("_batch").parquet(arrivals)
-        empty = recon.bill_rollup(t.carrier_bill.limit(0).select(*KEY, "billed_freight", "carrier_id"))
-        log.write(_recon_identity(recon.three_way_match(accrual, empty, t.rate_card)), "0000", "base")
+        log.write(initial_recon(accrual, t.rate_card), "0000", "base")
     staged_schema = T.StructType(TABLES["carrier_bill"].fields + [T.StructField("_batch", T.StringType())])
     bills = spark.read.schema(staged_schema).option("basePath", arrivals).parquet(arrivals)
     # The list of pending batch ids is one short row per calendar period.

@@ -13,15 +13,12 @@ neither loses nor repeats a line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlekit.operators import recon
+from settlekit.plans.incremental import MergeLog, initial_recon, latest_versions, recon_batch_rows
 from settlekit.schemas import MONEY, TABLES
 
 KEY = ["order_id", "seller_id"]
@@ -132,71 +129,12 @@ def phantom_alert_stream(
 
 # -- running status counts -------------------------------------------------------
 
-ROLLUP_FIELDS = "n long, total_cents long, has_total boolean, unit_cents long, carrier string"
-UPDATE_SCHEMA = (
-    "order_id string, seller_id string, "
-    "old_n long, old_total_cents long, old_has_total boolean, old_unit_cents long, old_carrier string, "
-    + ROLLUP_FIELDS
-)
-
-
-def _cents_to_money(cents: F.Column) -> F.Column:
-    return (cents.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
-
-
-def _status(accrual_present: F.Column, n: F.Column, unit_cents: F.Column) -> F.Column:
-    return recon.status_expr(
-        accrual_present,
-        n.isNotNull(),
-        F.col("is_delivered"),
-        n,
-        _cents_to_money(unit_cents),
-        F.col("sor_freight"),
-        F.col("tol"),
-    )
-
-
-def _billed(has: str, cents: str) -> F.Column:
-    return F.when(F.col(has), F.col(cents)).otherwise(F.lit(0))
-
-
-def status_count_deltas(updates: DataFrame, accrual: DataFrame, tol: DataFrame) -> DataFrame:
-    """Per status, the change in key count and billed total caused by the updated keys."""
-    acc = accrual.select(
-        F.col("order_id").alias("a_order_id"),
-        F.col("seller_id").alias("a_seller_id"),
-        "sor_freight",
-        "is_delivered",
-    )
-    cond = (F.col("order_id") == F.col("a_order_id")) & (F.col("seller_id") == F.col("a_seller_id"))
-    joined = updates.join(acc, cond, "left").crossJoin(F.broadcast(tol))
-    has_accrual = F.col("a_order_id").isNotNull()
-    old_status = F.when(F.col("old_n").isNull() & ~has_accrual, F.lit(None)).otherwise(
-        _status(has_accrual, F.col("old_n"), F.col("old_unit_cents"))
-    )
-    new_status = _status(has_accrual, F.col("n"), F.col("unit_cents"))
-    moves = joined.select(
-        F.explode(
-            F.array(
-                F.struct(old_status.alias("recon_status"), F.lit(-1).cast("long").alias("dn"),
-                         (-_billed("old_has_total", "old_total_cents")).cast("long").alias("dc")),
-                F.struct(new_status.alias("recon_status"), F.lit(1).cast("long").alias("dn"),
-                         _billed("has_total", "total_cents").cast("long").alias("dc")),
-            )
-        ).alias("m")
-    ).select("m.*")
-    return moves.where(F.col("recon_status").isNotNull()).groupBy("recon_status").agg(
-        F.sum("dn").alias("dn"), F.sum("dc").alias("dc")
-    )
-
 
-def initial_status_counts(accrual: DataFrame, rate_card: DataFrame) -> DataFrame:
-    """Counts before any line arrives: the match of the accrual against an empty bill."""
-    empty = recon.bill_rollup(
-        accrual.sparkSession.createDataFrame([], TABLES["carrier_bill"]).select(*KEY, "billed_freight", "carrier_id")
+def _status_totals(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.groupBy("recon_status").agg(
+        (F.count(F.lit(1)) * sign).alias("dn"),
+        (F.sum(F.coalesce(F.col("billed_total"), F.lit(0))) * sign).cast("decimal(20,2)").alias("db"),
     )
-    matched = recon.three_way_match(accrual, empty, rate_card)
-    return matched.groupBy("recon_status").agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("cents"))
 
 
 def running_status_counts(
@@ -206,94 +144,75 @@ def running_status_counts(
     folder: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep per-status key counts and billed totals current as lines arrive.
 
-    Each key's rollup lives in the state store (``applyInPandasWithState``);
-    every micro-batch emits the keys it changed with their rollup before and
-    after, which become +1/-1 moves between statuses. Counts are versioned
-    by batch id under ``folder/counts`` and committed to ``folder/commits``.
+    The match is kept as a merge-on-read table (see
+    :mod:`settlekit.plans.incremental`). Each micro-batch re-matches only the
+    keys it bills: their stored rows leave their status (-1) and the new rows
+    join theirs (+1). Counts are versioned by micro-batch and committed
+    together with the table's delta, so a replayed micro-batch is skipped and
+    a failed one leaves nothing visible.
     """
     spark = lines.sparkSession
-
-    # Defined here so the function ships to Python workers by value.
-    def roll_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold a key's new lines into its stored rollup; emit the rollup before and after."""
-        if state.exists:
-            n, total, has_total, unit, carrier = state.get
-            old = (n, total, has_total, unit, carrier)
-        else:
-            n, total, has_total, unit, carrier = 0, 0, False, None, None
-            old = (None, None, None, None, None)
-        for pdf in batches:
-            n += len(pdf)
-            cents = pdf["cents"].dropna()
-            if len(cents):
-                total += int(cents.astype("int64").sum())
-                has_total = True
-                top = int(cents.astype("int64").max())
-                unit = top if unit is None else max(unit, top)
-            carriers = pdf["carrier_id"].dropna()
-            if len(carriers):
-                low = min(carriers)
-                carrier = low if carrier is None else min(carrier, low)
-        state.update((n, total, has_total, unit, carrier))
-        yield pd.DataFrame(
-            [(key[0], key[1], *old, n, total, has_total, unit, carrier)],
-            columns=[
-                "order_id", "seller_id", "old_n", "old_total_cents", "old_has_total", "old_unit_cents",
-                "old_carrier", "n", "total_cents", "has_total", "unit_cents", "carrier",
-            ],
-        )
-
-    accrual = accrual.persist()
-    tol = recon.tolerance(rate_card).persist()
-    prepared = lines.select(
-        *KEY,
-        (F.col("billed_freight") * 100).cast("long").alias("cents"),
-        "carrier_id",
-    )
-    updates = prepared.groupBy(*KEY).applyInPandasWithState(
-        roll_key, UPDATE_SCHEMA, ROLLUP_FIELDS, "update", GroupStateTimeout.NoTimeout
-    )
     base = folder.rstrip("/")
+    log = MergeLog(spark, f"{base}/recon")
+    accrual = accrual.checkpoint(eager=True)
+
+    def write_counts(counts: DataFrame, batch_id: str) -> None:
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}")
+
+    if log.empty:
+        initial = initial_recon(accrual, rate_card)
+        log.stage(initial, "0000", "base")
+        write_counts(
+            _status_totals(initial, 1).select("recon_status", F.col("dn").alias("n"), F.col("db").alias("billed")),
+            "0000",
+        )
+        log.commit("0000", "base")
+    progress = {"batches": 0}
 
-    def committed() -> list[int]:
-        try:
-            return [r["batch_id"] for r in spark.read.parquet(f"{base}/commits").select("batch_id").collect()]
-        except Exception:
-            return []
-
-    if not committed():
-        initial_status_counts(accrual, rate_card).write.mode("overwrite").parquet(f"{base}/counts/batch_id=-1")
-        spark.createDataFrame([(-1,)], "batch_id long").write.mode("append").parquet(f"{base}/commits")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        done = committed()
-        if batch_id in done:
+    def apply(batch: DataFrame, micro_batch: int) -> None:
+        batch_id = f"{micro_batch:012d}"
+        if batch_id in log.deltas:
             return
-        prev_id = max(b for b in done if b < batch_id)
-        prev = spark.read.parquet(f"{base}/counts/batch_id={prev_id}")
-        delta = status_count_deltas(batch, accrual, tol)
-        merged = prev.join(delta, "recon_status", "full").select(
-            "recon_status",
-            (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"),
-            (F.coalesce("cents", F.lit(0)) + F.coalesce("dc", F.lit(0))).alias("cents"),
+        previous = _last_counts(log)
+        batch = batch.persist()
+        old, new = recon_batch_rows(log, accrual, rate_card, batch)
+        new = new.persist()
+        log.stage(new, batch_id, "delta")
+        delta = _status_totals(old, -1).unionByName(_status_totals(new, 1))
+        prior = spark.read.parquet(f"{base}/counts/batch={previous}")
+        counts = (
+            prior.select("recon_status", F.col("n").alias("dn"), F.col("billed").alias("db"))
+            .unionByName(delta)
+            .groupBy("recon_status")
+            .agg(F.sum("dn").alias("n"), F.sum("db").cast("decimal(20,2)").alias("billed"))
         )
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{base}/counts/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{base}/commits")
+        write_counts(counts, batch_id)
+        log.commit(batch_id, "delta")
+        new.unpersist()
+        batch.unpersist()
+        progress["batches"] += 1
+        if progress["batches"] % compact_every == 0:
+            log.write(latest_versions(log.versions(), [*KEY, "_side"]), batch_id + "c", "base")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
+    writer = lines.select(*KEY, "billed_freight", "carrier_id").writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
 
 
+def _last_counts(log: MergeLog) -> str:
+    """Id of the newest committed counts: the last delta, or the initial base."""
+    return max([*log.deltas, "0000"])
+
+
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The latest committed status counts: ``recon_status, n_records, total_billed``."""
-    base = folder.rstrip("/")
-    last = spark.read.parquet(f"{base}/commits").agg(F.max("batch_id").alias("b")).first()["b"]
-    counts = spark.read.parquet(f"{base}/counts/batch_id={last}")
+    log = MergeLog(spark, f"{folder.rstrip('/')}/recon")
+    counts = spark.read.parquet(f"{folder.rstrip('/')}/counts/batch={_last_counts(log)}")
     return counts.where(F.col("n") > 0).select(
         "recon_status",
         F.col("n").cast("bigint").alias("n_records"),
-        _cents_to_money(F.col("cents")).alias("total_billed"),
+        F.col("billed").cast(MONEY).alias("total_billed"),
     )
