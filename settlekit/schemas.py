@@ -187,9 +187,9 @@ REPORTS: dict[str, T.StructType] = {
 
 
 def schema_for(name: str) -> T.StructType:
-    """Declared schema of an input table or saved report."""
+    """Declared schema of an input table or saved report (a copy, safe to extend)."""
     if name in TABLES:
-        return TABLES[name]
+        return T.StructType(list(TABLES[name].fields))
     if name in REPORTS:
-        return REPORTS[name]
+        return T.StructType(list(REPORTS[name].fields))
     raise KeyError(f"no declared schema for table or report {name!r}")

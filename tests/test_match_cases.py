@@ -10,6 +10,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from settlekit.operators import controls, recon, review
 from settlekit.schemas import TABLES
@@ -69,7 +70,7 @@ def frames(spark):
         for n, a in enumerate(amounts or [], 1):
             bills.append((f"BL-{order}-{n}", order, "s1", None if a is None else D(a), "CR01",
                           dt.date(2018, 3, 31), TS, None, label))
-    labelled_schema = TABLES["carrier_bill"].add("_injected_type", "string")
+    labelled_schema = StructType(TABLES["carrier_bill"].fields + [StructField("_injected_type", StringType())])
     return {
         "items": spark.createDataFrame(items, TABLES["order_items"]),
         "headers": spark.createDataFrame(headers, TABLES["order_headers"]),
