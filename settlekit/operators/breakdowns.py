@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settlekit.functions.money import money_sum0, pct_half_up, zero_if_null
+from settlekit.functions.money import money_sum0, pct_half_up, ratio_half_up, zero_if_null
 from settlekit.operators.recon import BENIGN, NOT_BILLED
 from settlekit.operators.review import RECOVERY_ACTIONS
 from settlekit.schemas import MONEY
@@ -150,3 +150,66 @@ def seller_settlement_scorecard(
         F.coalesce("open_ar", zero).alias("open_ar"),
         F.coalesce("ar_90plus", zero).alias("ar_90plus"),
     )
+
+
+def late_lines_by_carrier(carrier_bill: DataFrame, days: int = 30) -> DataFrame:
+    """Per carrier: distinct bill lines, lines received late, their share and lateness in days.
+
+    A line is late when it reaches us at or after midnight starting
+    ``bill_date + days + 1``; a NULL bill date is never late. Resent copies of
+    a line count once (they collapse in map-side aggregation).
+    """
+    limit = F.date_add(F.col("bill_date"), days + 1).cast("timestamp_ntz")
+    lines = carrier_bill.select("bill_line_id", "carrier_id", "bill_date", "received_at").dropDuplicates(
+        ["bill_line_id"]
+    )
+    late = F.coalesce(F.col("received_at") >= limit, F.lit(False))
+    days_late = F.when(late, F.datediff(F.to_date("received_at"), F.col("bill_date")))
+    grouped = lines.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(late).alias("n_late"),
+        F.sum(days_late).alias("_days"),
+        F.max(days_late).cast("int").alias("max_days_late"),
+    )
+    return grouped.select(
+        "carrier_id",
+        "n_lines",
+        "n_late",
+        pct_half_up(F.col("n_late"), F.col("n_lines"), 1, T.DecimalType(5, 1)).alias("pct_late"),
+        ratio_half_up(F.col("_days"), F.col("n_late"), 1, T.DecimalType(9, 1), scale=1).alias("avg_days_late"),
+        "max_days_late",
+    ).orderBy(F.col("n_late").desc(), F.col("carrier_id").asc_nulls_last())
+
+
+UNBILLED_BUCKETS = ["0-30", "31-60", "61-90", "90+"]
+
+
+def unbilled_accrual_aging(recon: DataFrame, order_headers: DataFrame, carrier_bill: DataFrame) -> DataFrame:
+    """Delivered freight with no carrier bill, aged by days from customer delivery to the billing cut-off.
+
+    The cut-off is the latest ``bill_date`` on the carrier bill, attached as a
+    one-row broadcast. Old unbilled freight is cost the platform still owes
+    and must accrue at month end.
+    """
+    cutoff = carrier_bill.agg(F.max("bill_date").alias("_cutoff"))
+    unbilled = recon.where(F.col("recon_status") == F.lit(NOT_BILLED)).select("order_id", "sor_freight")
+    delivered = order_headers.select("order_id", "order_delivered_customer_date")
+    dated = unbilled.join(delivered, "order_id", "left").crossJoin(F.broadcast(cutoff))
+    age = F.datediff(F.col("_cutoff"), F.to_date("order_delivered_customer_date"))
+    bucket = (
+        F.when(age <= 30, F.lit("0-30"))
+        .when(age <= 60, F.lit("31-60"))
+        .when(age <= 90, F.lit("61-90"))
+        .otherwise(F.lit("90+"))
+    )
+    rank = F.array_position(F.array(*[F.lit(b) for b in UNBILLED_BUCKETS]), F.col("age_bucket"))
+    return (
+        dated.withColumn("age_bucket", bucket)
+        .groupBy("age_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            money_sum0("sor_freight").alias("unbilled_freight"),
+            F.min("order_delivered_customer_date").alias("oldest_delivery"),
+        )
+        .orderBy(rank)
+    )

@@ -221,3 +221,40 @@ SELECT CAST(date_trunc('month', h.order_purchase_timestamp) AS DATE) AS purchase
        CAST(COALESCE(SUM(COALESCE(r.variance_amount, 0)), 0) AS DECIMAL(18,2)) AS total_variance
 FROM recon r LEFT JOIN order_headers h ON r.order_id = h.order_id
 GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+LATE_LINES_BY_CARRIER = f"""
+WITH lines AS (
+    SELECT DISTINCT ON (bill_line_id) bill_line_id, carrier_id, bill_date, received_at FROM carrier_bill
+),
+flagged AS (
+    SELECT carrier_id,
+           COALESCE(received_at >= CAST(bill_date + 31 AS TIMESTAMP), FALSE) AS late,
+           date_diff('day', bill_date, CAST(received_at AS DATE)) AS days
+    FROM lines
+),
+grouped AS (
+    SELECT carrier_id, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE late) AS n_late,
+           SUM(days) FILTER (WHERE late) AS total_days,
+           CAST(MAX(days) FILTER (WHERE late) AS INTEGER) AS max_days_late
+    FROM flagged GROUP BY carrier_id
+)
+SELECT carrier_id, n_lines, n_late,
+       {ratio_sql("n_late", "n_lines", 1, "DECIMAL(5,1)", cents=False)} AS pct_late,
+       {ratio_sql("total_days", "n_late", 1, "DECIMAL(9,1)", scale=1, cents=False)} AS avg_days_late,
+       max_days_late
+FROM grouped ORDER BY n_late DESC"""
+
+UNBILLED_ACCRUAL_AGING = f"""WITH {match_ctes()},
+cutoff AS (SELECT MAX(bill_date) AS cutoff FROM carrier_bill),
+dated AS (
+    SELECT r.sor_freight, h.order_delivered_customer_date AS delivered,
+           date_diff('day', CAST(h.order_delivered_customer_date AS DATE), c.cutoff) AS age
+    FROM recon r LEFT JOIN order_headers h ON r.order_id = h.order_id CROSS JOIN cutoff c
+    WHERE r.recon_status = 'NOT_BILLED'
+)
+SELECT CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE '90+' END
+           AS age_bucket,
+       COUNT(*) AS n_keys,
+       CAST(COALESCE(SUM(sor_freight), 0) AS DECIMAL(18,2)) AS unbilled_freight,
+       MIN(delivered) AS oldest_delivery
+FROM dated GROUP BY 1 ORDER BY 1"""

@@ -153,6 +153,15 @@ def monthly_freight_variance_job(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.monthly_freight_variance(match(t), t.order_headers)
 
 
+def late_lines_by_carrier_job(spark: SparkSession, path: str) -> DataFrame:
+    return breakdowns.late_lines_by_carrier(tables(spark, path).carrier_bill)
+
+
+def unbilled_accrual_aging_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return breakdowns.unbilled_accrual_aging(match(t), t.order_headers, t.carrier_bill)
+
+
 # -- exception review ---------------------------------------------------------
 
 

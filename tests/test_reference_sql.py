@@ -28,6 +28,8 @@ CASES = {
     "exceptions_by_carrier": (jobs.exceptions_by_carrier_job, recon_sql.EXCEPTIONS_BY_CARRIER),
     "exceptions_by_seller_state": (jobs.exceptions_by_seller_state_job, recon_sql.EXCEPTIONS_BY_SELLER_STATE),
     "monthly_freight_variance": (jobs.monthly_freight_variance_job, recon_sql.MONTHLY_FREIGHT_VARIANCE),
+    "late_lines_by_carrier": (jobs.late_lines_by_carrier_job, recon_sql.LATE_LINES_BY_CARRIER),
+    "unbilled_accrual_aging": (jobs.unbilled_accrual_aging_job, recon_sql.UNBILLED_ACCRUAL_AGING),
     "order_seller_facts": (jobs.order_seller_facts_job, invoicing_sql.ORDER_SELLER_FACTS),
     "monthly_invoices": (jobs.monthly_invoices_job, invoicing_sql.MONTHLY_INVOICES),
     "credit_terms": (jobs.credit_terms_job, invoicing_sql.CREDIT_TERMS),
@@ -71,7 +73,11 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name", ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms", "duplicate_bill_lines"])
+@pytest.mark.parametrize(
+    "name",
+    ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms",
+     "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging"],
+)
 def test_odd_tables_match_reference_sql(spark, name):
     import os
 
