@@ -29,6 +29,7 @@ from settlekit.operators.recon import (
     UNDERBILLED,
 )
 from settlekit.schemas import MONEY
+from settlekit.session import checkpoint_root
 
 KEY = ["order_id", "seller_id"]
 AMOUNT_MISMATCH = "AMOUNT_MISMATCH"
@@ -78,10 +79,14 @@ def inject_discrepancies(
     one line at the accrual. ``n_phantom`` lines for new order ids with
     sellers drawn from a pool of at most ``pool_size`` sellers, 5.00 to 59.99.
     The last two are top-k selections by hash and stay bounded in memory.
+    The facts feed three branches with different columns, so they are
+    checkpointed once (one row per key) instead of being recomputed from the
+    item lines for each branch.
     """
     spark: SparkSession = facts.sparkSession
     k = pair_key("order_id", "seller_id")
-    base = facts.select("order_id", "seller_id", "sor_freight", "order_status")
+    checkpoint_root(spark)
+    base = facts.select("order_id", "seller_id", "sor_freight", "order_status").checkpoint(eager=True)
 
     delivered = base.where(F.col("order_status") == F.lit("delivered"))
     cat = draw(seed, "cat", k) % 10000
@@ -125,7 +130,7 @@ def inject_discrepancies(
     )
 
     pool = (
-        facts.select("seller_id")
+        base.select("seller_id")
         .distinct()
         .withColumn("_h", draw(seed, "pool", F.col("seller_id")))
         .orderBy("_h", "seller_id")

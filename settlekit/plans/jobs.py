@@ -304,7 +304,8 @@ def truth_labels_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scored_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
-    lb = labelled_bill(t)
+    """Truth labels and the match of the labelled bill; the bill is materialised once for both."""
+    lb = labelled_bill(t).checkpoint(eager=True)
     m = match(t, controls.match_input(lb))
     return controls.truth_labels(lb, accrual(t)), m
 
