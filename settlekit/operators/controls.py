@@ -64,6 +64,7 @@ def is_accepted(label: Column, status: Column) -> Column:
 def inject_discrepancies(
     facts: DataFrame,
     seed: int = 42,
+    rates: tuple[float, float, float] = (0.88, 0.06, 0.03),
     n_undelivered: int = 400,
     n_phantom: int = 1200,
     pool_size: int = 1200,
@@ -72,9 +73,10 @@ def inject_discrepancies(
 ) -> DataFrame:
     """A labelled carrier bill built from ``order_seller_facts``.
 
-    Keys with status exactly ``delivered``: 88% one line at the accrual (80%
-    exact, 10% a cent over, 10% a cent under), 6% one line 10-45% over or
-    10-45% under (60/40), 3% two lines at the accrual, 3% no line. Up to
+    Keys with status exactly ``delivered`` get, with the shares in ``rates``
+    (88%, 6%, 3% by default, the rest no line): one line at the accrual (80%
+    exact, 10% a cent over, 10% a cent under), one line 10-45% over or 10-45%
+    under (60/40), or two lines at the accrual. Up to
     ``n_undelivered`` keys of any other or no status, chosen by hash order:
     one line at the accrual. ``n_phantom`` lines for new order ids with
     sellers drawn from a pool of at most ``pool_size`` sellers, 5.00 to 59.99.
@@ -90,10 +92,13 @@ def inject_discrepancies(
 
     delivered = base.where(F.col("order_status") == F.lit("delivered"))
     cat = draw(seed, "cat", k) % 10000
+    match_cut = round(rates[0] * 10000)
+    mismatch_cut = match_cut + round(rates[1] * 10000)
+    duplicate_cut = mismatch_cut + round(rates[2] * 10000)
     label = (
-        F.when(cat < 8800, F.lit(MATCH))
-        .when(cat < 9400, F.lit(AMOUNT_MISMATCH))
-        .when(cat < 9700, F.lit(DUPLICATE))
+        F.when(cat < match_cut, F.lit(MATCH))
+        .when(cat < mismatch_cut, F.lit(AMOUNT_MISMATCH))
+        .when(cat < duplicate_cut, F.lit(DUPLICATE))
     )
     noise = draw(seed, "noise", k) % 10
     cents = F.when(noise == 8, F.lit(0.01)).when(noise == 9, F.lit(-0.01)).otherwise(F.lit(0.0))
