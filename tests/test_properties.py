@@ -104,12 +104,15 @@ def test_labelled_bill_class_counts(spark, sf001):
 
 def test_default_score_quality(spark, sf001):
     t = tables(spark, sf001)
-    scores, held = scoring.invoice_default_score(t.ar_invoices, t.sellers, jobs.aging(t), jobs.snapshot(t))
-    rows = held.collect()
-    pos = [r["p_default"] for r in rows if r["label"] == 1.0]
-    neg = [r["p_default"] for r in rows if r["label"] == 0.0]
+    scores, training = scoring.invoice_default_score(t.ar_invoices, t.sellers, jobs.aging(t), jobs.snapshot(t))
     assert scores.count() == jobs.aging(t).count()
     assert all(0.0 <= r["p_default"] <= 1.0 for r in scores.collect())
+    rows = training.collect()
+    labels = [r["label"] for r in rows]
+    assert abs(sum(r["p_default"] for r in rows) / len(rows) - sum(labels) / len(rows)) <= 0.02
+    held = [r for r in rows if r["held_out"]]
+    pos = [r["p_default"] for r in held if r["label"] == 1.0]
+    neg = [r["p_default"] for r in held if r["label"] == 0.0]
     if len(pos) >= 20 and len(neg) >= 20:
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert wins / (len(pos) * len(neg)) >= 0.60
