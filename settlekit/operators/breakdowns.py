@@ -213,3 +213,43 @@ def unbilled_accrual_aging(recon: DataFrame, order_headers: DataFrame, carrier_b
         )
         .orderBy(rank)
     )
+
+
+def carrier_performance_scorecard(carrier_bill: DataFrame, recon: DataFrame, review_rows: DataFrame) -> DataFrame:
+    """One row per carrier: what it billed, how much of it needs action, and what can be claimed back.
+
+    ``recon`` is the match and ``review_rows`` the review with carrier (see
+    :func:`settlekit.operators.review.review_rows`). Every source is reduced to
+    one row per carrier before the joins, so the joins are tiny.
+    """
+    zero = F.lit(0).cast(MONEY)
+    lines = carrier_bill.select("bill_line_id", "carrier_id", "billed_freight").dropDuplicates(["bill_line_id"])
+    billed = lines.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        money_sum0("billed_freight").alias("billed_total"),
+    )
+    keys = (
+        recon.where(F.col("carrier_id").isNotNull())
+        .groupBy("carrier_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            F.count_if(~F.col("recon_status").isin(*BENIGN)).alias("n_exception_keys"),
+        )
+    )
+    claims = (
+        review_rows.where(F.col("recommended_action").isin(*RECOVERY_ACTIONS) & F.col("carrier_id").isNotNull())
+        .groupBy("carrier_id")
+        .agg(money_sum0(F.abs(F.col("impact_amount"))).alias("recoverable"))
+    )
+    late = late_lines_by_carrier(carrier_bill).select("carrier_id", "pct_late")
+    joined = billed.join(keys, "carrier_id", "left").join(claims, "carrier_id", "left").join(late, "carrier_id", "left")
+    return joined.select(
+        "carrier_id",
+        "n_lines",
+        "billed_total",
+        F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys"),
+        F.coalesce("n_exception_keys", F.lit(0)).cast("bigint").alias("n_exception_keys"),
+        pct_half_up(F.col("n_exception_keys"), F.col("n_keys"), 1, T.DecimalType(5, 1)).alias("exception_rate_pct"),
+        F.coalesce("recoverable", zero).alias("recoverable"),
+        "pct_late",
+    ).orderBy(F.col("recoverable").desc(), F.col("carrier_id").asc_nulls_last())

@@ -145,3 +145,41 @@ def _scorecard() -> str:
 
 
 SELLER_SETTLEMENT_SCORECARD = _scorecard()
+
+
+def _carrier_scorecard() -> str:
+    from settlekit.functions.sql_text import ratio_sql
+    from settlekit.operators.recon_sql import LATE_LINES_BY_CARRIER
+
+    return f"""WITH {REVIEW_CTES},
+lines AS (SELECT DISTINCT ON (bill_line_id) bill_line_id, carrier_id, billed_freight FROM carrier_bill),
+billed AS (
+    SELECT carrier_id, COUNT(*) AS n_lines, CAST(COALESCE(SUM(billed_freight), 0) AS DECIMAL(18,2)) AS billed_total
+    FROM lines GROUP BY carrier_id
+),
+keyed AS (
+    SELECT carrier_id, COUNT(*) AS n_keys,
+           COUNT(*) FILTER (WHERE recon_status NOT IN ('MATCH', 'NO_ACTIVITY')) AS n_exception_keys
+    FROM recon WHERE carrier_id IS NOT NULL GROUP BY carrier_id
+),
+claims AS (
+    SELECT carrier_id, CAST(COALESCE(SUM(ABS(impact_amount)), 0) AS DECIMAL(18,2)) AS recoverable
+    FROM reviewed
+    WHERE recommended_action IN ('REJECT_FULL', 'REJECT_DUPLICATE', 'RECOVER_DIFFERENCE') AND carrier_id IS NOT NULL
+    GROUP BY carrier_id
+),
+late AS ({LATE_LINES_BY_CARRIER})
+SELECT b.carrier_id, b.n_lines, b.billed_total,
+       CAST(COALESCE(k.n_keys, 0) AS BIGINT) AS n_keys,
+       CAST(COALESCE(k.n_exception_keys, 0) AS BIGINT) AS n_exception_keys,
+       {ratio_sql("k.n_exception_keys", "k.n_keys", 1, "DECIMAL(5,1)", cents=False)} AS exception_rate_pct,
+       COALESCE(c.recoverable, CAST(0 AS DECIMAL(18,2))) AS recoverable,
+       l.pct_late
+FROM billed b
+LEFT JOIN keyed k ON b.carrier_id IS NOT DISTINCT FROM k.carrier_id
+LEFT JOIN claims c ON b.carrier_id IS NOT DISTINCT FROM c.carrier_id
+LEFT JOIN late l ON b.carrier_id IS NOT DISTINCT FROM l.carrier_id
+ORDER BY recoverable DESC"""
+
+
+CARRIER_PERFORMANCE_SCORECARD = _carrier_scorecard()

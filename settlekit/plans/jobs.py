@@ -162,6 +162,12 @@ def unbilled_accrual_aging_job(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.unbilled_accrual_aging(match(t), t.order_headers, t.carrier_bill)
 
 
+def carrier_performance_scorecard_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    rv = review_frame(t)
+    return breakdowns.carrier_performance_scorecard(t.carrier_bill, match(t), rv)
+
+
 # -- exception review ---------------------------------------------------------
 
 

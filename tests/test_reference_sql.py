@@ -50,6 +50,10 @@ CASES = {
     "recoverable_amount": (jobs.recoverable_amount_job, review_sql.RECOVERABLE_AMOUNT),
     "carrier_recovery_claims": (jobs.carrier_recovery_claims_job, review_sql.CARRIER_RECOVERY_CLAIMS),
     "seller_settlement_scorecard": (jobs.seller_settlement_scorecard_job, review_sql.SELLER_SETTLEMENT_SCORECARD),
+    "carrier_performance_scorecard": (
+        jobs.carrier_performance_scorecard_job,
+        review_sql.CARRIER_PERFORMANCE_SCORECARD,
+    ),
     "inject_discrepancies": (jobs.inject_discrepancies_job, controls_sql.INJECT_DISCREPANCIES),
     "truth_labels": (jobs.truth_labels_job, controls_sql.TRUTH_LABELS),
     "recall_by_type": (jobs.recall_by_type_job, controls_sql.RECALL_BY_TYPE),
@@ -76,7 +80,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms",
-     "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging"],
+     "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard"],
 )
 def test_odd_tables_match_reference_sql(spark, name):
     import os
