@@ -312,10 +312,58 @@ def reconcile(
     order_headers: DataFrame,
     carrier_bill: DataFrame,
     rate_card: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The full match from the three base tables and the rate card."""
-    bill = carrier_bill.select(*KEY, "billed_freight", "carrier_id")
-    return three_way_match(freight_accrual(order_items, order_headers), bill_rollup(bill), rate_card)
+    """The full match from the base tables, shuffling the accrued freight once.
+
+    Items and bill lines are aggregated per key (map-side first) and paired
+    while both are still hash-partitioned by the key; the order header is
+    joined afterwards on the accrual side's ``order_id``. Composing
+    :func:`freight_accrual` with :func:`three_way_match` gives the same rows but
+    moves the accrual twice (by order for the header, then by key for the
+    pairing). ``keep`` may name ``n_items`` and ``has_header``.
+    """
+    items = order_items.groupBy(*KEY).agg(
+        money_sum("freight_value").alias("sor_freight"),
+        F.count(F.lit(1)).alias("n_items"),
+    )
+    a = items.select(
+        F.col("order_id").alias("a_order_id"), F.col("seller_id").alias("a_seller_id"), "sor_freight", "n_items"
+    )
+    b = bill_rollup(carrier_bill.select(*KEY, "billed_freight", "carrier_id")).select(
+        F.col("order_id").alias("b_order_id"),
+        F.col("seller_id").alias("b_seller_id"),
+        "bill_line_count",
+        "billed_total",
+        "billed_unit",
+        "carrier_id",
+    )
+    cond = (F.col("b_order_id") == F.col("a_order_id")) & (F.col("b_seller_id") == F.col("a_seller_id"))
+    paired = b.join(a, cond, "full")
+    headers = order_headers.select(
+        F.col("order_id").alias("h_order_id"),
+        F.col("order_status").alias("h_status"),
+        F.col("order_delivered_customer_date").alias("h_delivered"),
+    )
+    dressed = paired.join(headers, F.col("a_order_id") == F.col("h_order_id"), "left")
+    has_accrual = F.col("a_order_id").isNotNull()
+    delivered = (F.col("h_status") == F.lit("delivered")) & F.col("h_delivered").isNotNull()
+    staged = dressed.select(
+        "a_order_id",
+        "a_seller_id",
+        "b_order_id",
+        "b_seller_id",
+        "bill_line_count",
+        "billed_total",
+        "billed_unit",
+        "carrier_id",
+        "sor_freight",
+        "n_items",
+        F.col("h_status").alias("order_status"),
+        F.when(has_accrual, F.coalesce(delivered, F.lit(False))).alias("is_delivered"),
+        F.when(has_accrual, F.col("h_order_id").isNotNull()).alias("has_header"),
+    )
+    return _classify(staged.crossJoin(F.broadcast(tolerance(rate_card))), keep)
 
 
 def tolerance_sensitivity(

@@ -119,8 +119,8 @@ MATCH_DETAIL = ["n_items", "has_header"]
 def evidence_from_match(exceptions: DataFrame) -> DataFrame:
     """Evidence totals taken from the match itself, without reading the documents again.
 
-    ``exceptions`` must carry ``n_items`` and ``has_header`` (see
-    :func:`settlekit.operators.recon.freight_accrual_detail`). For keys with
+    ``exceptions`` must carry ``n_items`` and ``has_header`` (see ``keep`` in
+    :func:`settlekit.operators.recon.reconcile`). For keys with
     both ids the match's sums are the document totals with NULL as 0; a key
     with a NULL id finds no documents, so its totals are 0. Same columns as
     :func:`evidence_totals`.

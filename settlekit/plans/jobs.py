@@ -44,7 +44,9 @@ def rollup(t: Tables, bill: DataFrame | None = None) -> DataFrame:
 
 
 def match(t: Tables, bill: DataFrame | None = None) -> DataFrame:
-    return recon.three_way_match(accrual(t), rollup(t, bill), t.rate_card)
+    """The match of ``bill`` (the carrier bill by default), pairing before the header join."""
+    source = bill if bill is not None else t.carrier_bill
+    return recon.reconcile(t.order_items, t.order_headers, source, t.rate_card)
 
 
 def exceptions(t: Tables) -> DataFrame:
@@ -61,8 +63,7 @@ def labelled_bill(t: Tables, seed: int = 42) -> DataFrame:
 
 def detailed_exceptions(t: Tables) -> DataFrame:
     """Exceptions carrying the item count and header flag the review needs."""
-    accrual_detail = recon.freight_accrual_detail(t.order_items, t.order_headers)
-    matched = recon.three_way_match(accrual_detail, rollup(t), t.rate_card, keep=review.MATCH_DETAIL)
+    matched = recon.reconcile(t.order_items, t.order_headers, t.carrier_bill, t.rate_card, keep=review.MATCH_DETAIL)
     return recon.exception_rows(matched, keep=review.MATCH_DETAIL)
 
 
