@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.money import money, money_sum0, percent_text, plain_text
+from settlekit.functions.money import money_sum0, percent_text, plain_text
 from settlekit.operators.recon import (
     DUPLICATE,
     MISSING_ORDER,
@@ -454,7 +454,3 @@ def carrier_recovery_claims(review_with_carrier: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("claim_amount").desc(), F.col("carrier_id").asc_nulls_last(), "recommended_action")
     )
-
-
-def money_text(c: Column) -> Column:
-    return plain_text(money(c))

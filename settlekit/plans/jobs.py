@@ -11,7 +11,6 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from settlekit.operators import (
     bills,
@@ -399,7 +398,3 @@ def load_table_job(spark: SparkSession, path: str, out: str | None = None) -> Da
 
 def raw_table_ingest_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return raw_table_ingest(spark, path, out or work_dir(spark, "landed"))
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.range(0).select(F.lit("").alias("report"), F.lit(0).cast("bigint").alias("n_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.schemas import IDENTIFYING_COLUMNS, TABLES
-from settlekit.sources.delimited import ROW_ORDER, load_delimited, save_delimited
+from settlekit.sources.delimited import save_delimited
 from settlekit.sources.tables import conform
 
 
@@ -81,4 +81,4 @@ def raw_table_ingest(spark: SparkSession, source: str, target: str, fmt: str = "
     )
 
 
-__all__ = ["export_reports", "counts_frame", "raw_table_ingest", "load_delimited", "ROW_ORDER"]
+__all__ = ["export_reports", "counts_frame", "raw_table_ingest"]

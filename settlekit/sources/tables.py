@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settlekit.schemas import schema_for
@@ -67,12 +66,3 @@ class Tables:
 def tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Tables:
     """Handles on the tables in ``folder``; each attribute access reads one table."""
     return Tables(spark, folder, fmt)
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    """An empty frame with the declared schema of ``name``."""
-    return spark.createDataFrame([], schema_for(name))
-
-
-def lit_null(dtype: T.DataType):
-    return F.lit(None).cast(dtype)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.operators import recon
 from settlekit.plans.incremental import MergeLog, initial_recon, latest_versions, recon_batch_rows
 from settlekit.schemas import MONEY, TABLES
 
