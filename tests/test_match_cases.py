@@ -1,7 +1,8 @@
 """Hand-worked reconciliation, review and recall cases on small rows built here.
 
 One seller ``s1``, tolerance 0.02. Each order exercises one rule or one
-precedence between rules; expected values are worked out by hand.
+precedence between rules; expected values are worked out by hand. All ids
+and amounts are made up for the test.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 Terms are 20 days and the snapshot is 2018-09-01 (the latest invoice date).
 Boundary invoices sit at 0, 30, 31, 60, 61, 90 and 91 days past due, and the
-trailing year excludes rows exactly 365 days back.
+trailing year excludes rows exactly 365 days back. The ledger rows are made
+up for the test.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""A key holding a third of all lines: results equal a brute-force count, and aggregation happens map-side."""
+"""A key holding a third of all lines: results equal a brute-force count, and aggregation happens map-side.
+
+The orders and bill lines are made up for the test.
+"""
 
 from __future__ import annotations
 
