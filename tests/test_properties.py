@@ -126,9 +126,17 @@ def test_odd_tables_run_every_job(spark):
         job(spark, odd).write.format("noop").mode("overwrite").save()
 
 
-@pytest.mark.parametrize("name", ["three_way_match", "recon_summary", "evidence_trace", "credit_terms"])
-def test_plans_stay_in_the_jvm(spark, sf001, name):
+PLANNED_JOBS = [
+    name[: -len("_job")]
+    for name in dir(jobs)
+    if name.endswith("_job")
+    and name not in ("inject_discrepancies_job", "bill_intake_dedup_job", "load_table_job", "raw_table_ingest_job")
+]
+
+
+@pytest.mark.parametrize("name", PLANNED_JOBS)
+def test_plans_stay_in_the_jvm(spark, sf0001, name):
     job = getattr(jobs, f"{name}_job")
-    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan
