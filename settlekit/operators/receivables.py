@@ -342,13 +342,7 @@ def monthly_ar_kpi_series(ar_invoices: DataFrame, ecl_matrix: DataFrame) -> Data
     )
 
     def trailing(col: str, name: str) -> DataFrame:
-        window_dates = _month_starts_between(F.col(col), F.least(F.date_add(F.col(col), LOOKBACK_DAYS - 1), F.col("_d1")))
-        return (
-            inv.where(F.col(col).isNotNull())
-            .withColumn("as_of_date", F.explode(window_dates))
-            .groupBy("as_of_date")
-            .agg(money_sum("invoice_amount").alias(name))
-        )
+        return _trailing_months(inv, col).groupBy("as_of_date").agg(money_sum("invoice_amount").alias(name))
 
     sales = trailing("invoice_date", "credit_sales_365d")
     written = trailing("writeoff_date", "written_off_365d")
@@ -421,3 +415,43 @@ def aging_roll_rates(ar_invoices: DataFrame) -> DataFrame:
         "amount",
         (F.col("amount").cast("double") / F.nullif(leaving.cast("double"), F.lit(0.0))).alias("roll_rate"),
     )
+
+
+def _trailing_months(inv: DataFrame, col: str) -> DataFrame:
+    """Each row paired with the month starts (up to ``_d1``) whose trailing year contains ``col``."""
+    window_dates = _month_starts_between(
+        F.col(col), F.least(F.date_add(F.col(col), LOOKBACK_DAYS - 1), F.col("_d1"))
+    )
+    return inv.where(F.col(col).isNotNull()).withColumn("as_of_date", F.explode(window_dates))
+
+
+def dso_by_state_series(ar_invoices: DataFrame) -> DataFrame:
+    """Open AR, trailing-year sales and DSO per client state at every month start.
+
+    Each invoice is expanded over the month starts it is open and those whose
+    trailing year holds its invoice date; both are stacked and aggregated in
+    one shuffle by date and state. States are kept as stored; NULL is its own.
+    """
+    dates = month_starts(ar_invoices)
+    bounds = F.broadcast(dates.agg(F.max("as_of_date").alias("_d1")))
+    inv = ar_invoices.crossJoin(bounds)
+    zero = F.lit(0).cast(MONEY)
+    open_part = _open_snapshots(inv, F.col("_d1")).select(
+        "as_of_date", "client_state", F.col("invoice_amount").alias("open_ar"), zero.alias("sales")
+    )
+    sales_part = _trailing_months(inv, "invoice_date").select(
+        "as_of_date", "client_state", zero.alias("open_ar"), F.col("invoice_amount").alias("sales")
+    )
+    grouped = open_part.unionByName(sales_part).groupBy("as_of_date", "client_state").agg(
+        money_sum0("open_ar").alias("open_ar"),
+        money_sum0("sales").alias("credit_sales_365d"),
+    )
+    return grouped.select(
+        "as_of_date",
+        "client_state",
+        "open_ar",
+        "credit_sales_365d",
+        ratio_half_up(
+            F.col("open_ar"), F.col("credit_sales_365d"), 1, T.DecimalType(9, 1), scale=LOOKBACK_DAYS
+        ).alias("dso_days"),
+    ).orderBy("as_of_date", F.col("client_state").asc_nulls_last())

@@ -214,3 +214,24 @@ grouped AS (
 SELECT from_bucket, to_state, n_moves, amount,
        CAST(amount AS DOUBLE) / NULLIF(CAST(SUM(amount) OVER (PARTITION BY from_bucket) AS DOUBLE), 0) AS roll_rate
 FROM grouped"""
+
+DSO_BY_STATE_SERIES = f"""WITH {_snapshot_dates()},
+parts AS (
+    SELECT d.as_of_date, i.client_state, i.invoice_amount AS open_ar, CAST(0 AS DECIMAL(18,2)) AS sales
+    FROM dates d JOIN ar_invoices i
+      ON i.invoice_date <= d.as_of_date
+     AND (i.paid_date IS NULL OR i.paid_date > d.as_of_date)
+     AND (i.writeoff_date IS NULL OR i.writeoff_date > d.as_of_date)
+    UNION ALL
+    SELECT d.as_of_date, i.client_state, CAST(0 AS DECIMAL(18,2)), i.invoice_amount
+    FROM dates d JOIN ar_invoices i
+      ON i.invoice_date > d.as_of_date - INTERVAL 365 DAY AND i.invoice_date <= d.as_of_date
+),
+grouped AS (
+    SELECT as_of_date, client_state, CAST(SUM(open_ar) AS DECIMAL(18,2)) AS open_ar,
+           CAST(SUM(sales) AS DECIMAL(18,2)) AS credit_sales_365d
+    FROM parts GROUP BY as_of_date, client_state
+)
+SELECT as_of_date, client_state, open_ar, credit_sales_365d,
+       {ratio_sql("open_ar", "credit_sales_365d", 1, "DECIMAL(9,1)", scale=365)} AS dso_days
+FROM grouped ORDER BY as_of_date, client_state NULLS LAST"""

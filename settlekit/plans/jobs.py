@@ -284,6 +284,10 @@ def monthly_ar_kpi_series_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.monthly_ar_kpi_series(t.ar_invoices, t.ecl_matrix)
 
 
+def dso_by_state_series_job(spark: SparkSession, path: str) -> DataFrame:
+    return receivables.dso_by_state_series(tables(spark, path).ar_invoices)
+
+
 def aging_roll_rates_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.aging_roll_rates(tables(spark, path).ar_invoices)
 

@@ -45,6 +45,7 @@ CASES = {
     "collections_worklist": (jobs.collections_worklist_job, receivables_sql.COLLECTIONS_WORKLIST),
     "monthly_ar_kpi_series": (jobs.monthly_ar_kpi_series_job, receivables_sql.MONTHLY_AR_KPI_SERIES),
     "aging_roll_rates": (jobs.aging_roll_rates_job, receivables_sql.AGING_ROLL_RATES),
+    "dso_by_state_series": (jobs.dso_by_state_series_job, receivables_sql.DSO_BY_STATE_SERIES),
     "exception_review": (jobs.exception_review_job, review_sql.EXCEPTION_REVIEW),
     "review_summary": (jobs.review_summary_job, review_sql.REVIEW_SUMMARY),
     "recoverable_amount": (jobs.recoverable_amount_job, review_sql.RECOVERABLE_AMOUNT),
@@ -80,7 +81,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms",
-     "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard"],
+     "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard",
+     "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates"],
 )
 def test_odd_tables_match_reference_sql(spark, name):
     import os
