@@ -181,7 +181,9 @@ def priority_expr(rank: Column) -> Column:
     )
 
 
-def _paired(accrual: DataFrame, rollup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _paired(
+    accrual: DataFrame, rollup: DataFrame, keep: Sequence[str] = (), bill_keep: Sequence[str] = ()
+) -> DataFrame:
     a = accrual.select(
         F.col("order_id").alias("a_order_id"),
         F.col("seller_id").alias("a_seller_id"),
@@ -197,6 +199,7 @@ def _paired(accrual: DataFrame, rollup: DataFrame, keep: Sequence[str] = ()) ->
         "billed_total",
         "billed_unit",
         "carrier_id",
+        *bill_keep,
     )
     cond = (F.col("b_order_id") == F.col("a_order_id")) & (F.col("b_seller_id") == F.col("a_seller_id"))
     return b.join(a, cond, "full")
@@ -208,22 +211,24 @@ def three_way_match(
     rate_card: DataFrame | None = None,
     tol: float | Decimal | None = None,
     keep: Sequence[str] = (),
+    bill_keep: Sequence[str] = (),
 ) -> DataFrame:
     """Pair accrual and bill per key; derive variance, status and priority.
 
     ``tol`` overrides the rate card. Otherwise the tolerance is the largest
     ``freight_tolerance_pct`` value of ``rate_card``, attached as a one-row
-    broadcast so it is never collected to the driver. ``keep`` names extra
-    accrual columns to carry to the output.
+    broadcast so it is never collected to the driver. ``keep`` and
+    ``bill_keep`` name extra accrual and bill-side columns to carry to the
+    output.
     """
-    paired = _paired(accrual, rollup, keep)
+    paired = _paired(accrual, rollup, keep, bill_keep)
     if tol is not None:
         with_tol = paired.withColumn("tol", rate_lit(tol))
     elif rate_card is not None:
         with_tol = paired.crossJoin(F.broadcast(tolerance(rate_card)))
     else:
         raise ValueError("three_way_match needs a rate card or a tolerance")
-    return _classify(with_tol, keep)
+    return _classify(with_tol, (*keep, *bill_keep))
 
 
 def _classify(with_tol: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ and min, so only the keys billed in a batch are re-matched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,11 +68,20 @@ class MergeLog:
         self.stage(df, batch_id, kind)
         self.commit(batch_id, kind)
 
-    def versions(self) -> DataFrame:
-        """Every committed row version since the latest base, with ``_version``."""
-        base = max(self.bases)
+    def commit_many(self, batch_ids: list[str], kind: str) -> None:
+        """Commit several staged batches with one append."""
+        rows = [(b, kind) for b in batch_ids]
+        self.spark.createDataFrame(rows, "batch_id string, kind string").coalesce(1).write.mode("append").parquet(
+            f"{self.folder}/commits"
+        )
+        (self.bases if kind == "base" else self.deltas).extend(batch_ids)
+
+    def versions(self, until: str | None = None) -> DataFrame:
+        """Every committed row version since the latest base (up to batch ``until``), with ``_version``."""
+        bases = [b for b in self.bases if until is None or b <= until]
+        base = max(bases)
         paths = [f"{self.folder}/base/batch={base}"] + [
-            f"{self.folder}/deltas/batch={b}" for b in self.deltas if b > base
+            f"{self.folder}/deltas/batch={b}" for b in self.deltas if b > base and (until is None or b <= until)
         ]
         return self.spark.read.parquet(*paths)
 
@@ -158,6 +167,60 @@ def recon_batch_rows(
     return old, new
 
 
+def catch_up_recon(
+    log: MergeLog, accrual: DataFrame, rate_card: DataFrame, lines: DataFrame, batch_ids: list[str]
+) -> None:
+    """Merge many pending batches in one pass, keeping one table version per batch.
+
+    ``lines`` carry their batch id in ``_batch``. Lines are rolled up per key
+    and batch (map-side first), stacked under the stored rollup of each
+    touched key, and accumulated per key in batch order, so every (key,
+    batch) gets the rollup as it stood at the end of that batch. One match
+    over those rows and one partitioned write produce the delta of every
+    batch; the batches are then committed together. Reading the table up to
+    any batch gives the match of all lines received by then.
+    """
+    day_roll = lines.groupBy(*KEY, "_batch").agg(
+        F.count(F.lit(1)).alias("bill_line_count"),
+        F.sum("billed_freight").cast(MONEY).alias("billed_total"),
+        F.max("billed_freight").cast(MONEY).alias("billed_unit"),
+        F.min("carrier_id").alias("carrier_id"),
+    )
+    keys = day_roll.select(*KEY).distinct()
+    versions = log.versions()
+    cond = versions["order_id"].eqNullSafe(keys["order_id"]) & versions["seller_id"].eqNullSafe(keys["seller_id"])
+    previous = (
+        latest_versions(versions.join(keys, cond, "left_semi"), [*KEY, "_side"])
+        .where(F.col("bill_line_count").isNotNull())
+        .select(*KEY, "bill_line_count", "billed_total", "billed_unit", "carrier_id", F.lit("").alias("_batch"))
+    )
+    # Rows per key are one per batch it was billed in (already rolled up), so the window stays small.
+    upto = Window.partitionBy(*KEY).orderBy("_batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (
+        previous.unionByName(day_roll)
+        .select(
+            *KEY,
+            "_batch",
+            F.sum("bill_line_count").over(upto).cast("bigint").alias("bill_line_count"),
+            F.sum("billed_total").over(upto).cast(MONEY).alias("billed_total"),
+            F.max("billed_unit").over(upto).cast(MONEY).alias("billed_unit"),
+            F.min("carrier_id").over(upto).alias("carrier_id"),
+        )
+        .where(F.col("_batch") != "")
+    )
+    touched_accrual = accrual.join(keys, KEY, "left_semi")
+    rows = _recon_identity(recon.three_way_match(touched_accrual, running, rate_card, bill_keep=["_batch"]))
+    (
+        rows.withColumn("_version", F.col("_batch"))
+        .withColumnRenamed("_batch", "batch")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{log.folder}/deltas")
+    )
+    log.commit_many(batch_ids, "delta")
+
+
 def merge_recon_batch(
     log: MergeLog,
     accrual: DataFrame,
@@ -180,12 +243,15 @@ def run_incremental_recon(
     folder: str,
     period: str = "day",
     compact_every: int = 30,
+    catch_up: int | None = None,
 ) -> DataFrame:
     """Merge the bill lines of ``source`` into the recon table at ``folder``, batch by batch.
 
     Batches are the calendar ``period`` (``day`` or ``month``) of
-    ``received_at``. A rerun resumes after the last committed batch. Returns
-    the table's current rows.
+    ``received_at``. With ``catch_up`` set, pending batches are merged that
+    many at a time by :func:`catch_up_recon` (still one table version per
+    batch); otherwise one at a time. A rerun resumes after the last committed
+    batch. Returns the table's current rows.
     """
     t = tables(spark, source)
     accrual = recon.freight_accrual(t.order_items, t.order_headers).checkpoint(eager=True)
@@ -204,10 +270,17 @@ def run_incremental_recon(
         r["_batch"]
         for r in bills.where(F.col("_batch") > log.last).select("_batch").distinct().orderBy("_batch").collect()
     ]
-    for i, batch_id in enumerate(pending, 1):
-        merge_recon_batch(log, accrual, t.rate_card, bills.where(F.col("_batch") == batch_id), batch_id)
-        if i % compact_every == 0:
-            _compact(log, batch_id, [*KEY, "_side"])
+    if catch_up:
+        for start in range(0, len(pending), catch_up):
+            group = pending[start : start + catch_up]
+            lines = bills.where(F.col("_batch").isin(*group))
+            catch_up_recon(log, accrual, t.rate_card, lines, group)
+            _compact(log, group[-1] + "~", [*KEY, "_side"])
+    else:
+        for i, batch_id in enumerate(pending, 1):
+            merge_recon_batch(log, accrual, t.rate_card, bills.where(F.col("_batch") == batch_id), batch_id)
+            if i % compact_every == 0:
+                _compact(log, batch_id, [*KEY, "_side"])
     return latest_versions(log.versions(), [*KEY, "_side"]).select(*recon.MATCH_COLUMNS)
 
 
