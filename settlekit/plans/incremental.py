@@ -319,20 +319,68 @@ def merge_ledger_extract(log: MergeLog, extract: DataFrame, batch_id: str) -> No
     log.write(rows, batch_id, "delta")
 
 
+def catch_up_ledger(log: MergeLog, extracts: DataFrame, batch_ids: list[str]) -> None:
+    """Merge many pending extracts in one pass, keeping one table version per batch.
+
+    Each invoice's stored row and its extract rows are ordered by batch; at
+    every batch the invoice takes that batch's values, and each date keeps the
+    latest value known so far, so a NULL never clears a known date.
+    """
+    spark = log.spark
+    ext = extracts.select(*LEDGER_COLUMNS, "batch_id")
+    if log.empty:
+        log.write(spark.createDataFrame([], ext.drop("batch_id").schema), "0000", "base")
+    ids = ext.select("invoice_id").distinct()
+    previous = latest_versions(log.versions().join(ids, "invoice_id", "left_semi"), ["invoice_id"]).select(
+        *LEDGER_COLUMNS, F.lit("").alias("batch_id")
+    )
+    # An invoice appears in few batches (issued, paid, written off), so each window is small.
+    upto = Window.partitionBy("invoice_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dates = {c: F.last(c, ignorenulls=True).over(upto) for c in ("paid_date", "writeoff_date")}
+    running = (
+        previous.unionByName(ext)
+        .select(*[dates.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS], "batch_id")
+        .where(F.col("batch_id") != "")
+    )
+    (
+        running.withColumn("_version", F.col("batch_id"))
+        .withColumnRenamed("batch_id", "batch")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{log.folder}/deltas")
+    )
+    log.commit_many(batch_ids, "delta")
+
+
 def merge_ledger_extracts(
-    spark: SparkSession, folder: str, extracts: DataFrame, compact_every: int = 12
+    spark: SparkSession,
+    folder: str,
+    extracts: DataFrame,
+    compact_every: int = 12,
+    catch_up: int | None = None,
 ) -> DataFrame:
-    """Merge extracts (with a ``batch_id`` column) in batch order, resuming after the last commit."""
+    """Merge extracts (with a ``batch_id`` column) in batch order, resuming after the last commit.
+
+    With ``catch_up`` set, pending extracts are merged that many at a time in
+    one pass each (one table version per batch); otherwise one at a time.
+    """
     log = MergeLog(spark, folder)
     start = log.last or ""
     pending = [
         r["batch_id"]
         for r in extracts.where(F.col("batch_id") > start).select("batch_id").distinct().orderBy("batch_id").collect()
     ]
-    for i, batch_id in enumerate(pending, 1):
-        merge_ledger_extract(log, extracts.where(F.col("batch_id") == batch_id), batch_id)
-        if i % compact_every == 0:
-            _compact(log, batch_id, ["invoice_id"])
+    if catch_up:
+        for first in range(0, len(pending), catch_up):
+            group = pending[first : first + catch_up]
+            catch_up_ledger(log, extracts.where(F.col("batch_id").isin(*group)), group)
+            _compact(log, group[-1] + "~", ["invoice_id"])
+    else:
+        for i, batch_id in enumerate(pending, 1):
+            merge_ledger_extract(log, extracts.where(F.col("batch_id") == batch_id), batch_id)
+            if i % compact_every == 0:
+                _compact(log, batch_id, ["invoice_id"])
     return ledger_table(spark, folder)
 
 
