@@ -36,3 +36,37 @@ def test_one_batch_at_a_time_equals_catch_up(spark, sf0001, scratch):
     one = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/single", period="month", compact_every=5)
     bulk = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/bulk", period="month", catch_up=7)
     assert _rows(one) == _rows(bulk)
+
+
+def _extracts(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    d = dt.date
+    schema = (
+        "batch_id string, invoice_id string, client_id string, client_state string, invoice_date date, "
+        "credit_terms_days int, due_date date, invoice_amount decimal(18,2), paid_date date, writeoff_date date"
+    )
+    # Made-up ledger events for the test: issued, later paid; issued, later written off; paid before issue.
+    rows = [
+        ("2018-01-01", "A", "c1", "SP", d(2018, 1, 1), 20, d(2018, 1, 21), Decimal("10.00"), None, None),
+        ("2018-01-25", "A", "c1", "SP", d(2018, 1, 1), 20, d(2018, 1, 21), Decimal("10.00"), d(2018, 1, 25), None),
+        ("2018-01-01", "B", "c2", None, d(2018, 1, 1), 35, d(2018, 2, 5), Decimal("20.00"), None, None),
+        ("2018-07-05", "B", "c2", None, d(2018, 1, 1), 35, d(2018, 2, 5), Decimal("20.00"), None, d(2018, 7, 5)),
+        ("2017-12-30", "C", "c1", "SP", d(2018, 1, 1), 20, d(2018, 1, 21), Decimal("5.00"), d(2017, 12, 30), None),
+        ("2018-01-01", "C", "c1", "SP", d(2018, 1, 1), 20, d(2018, 1, 21), Decimal("5.00"), None, None),
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
+def test_ledger_catch_up_keeps_dates(spark, scratch):
+    extracts = _extracts(spark)
+    one = incremental.merge_ledger_extracts(spark, f"{scratch}/one", extracts)
+    bulk = incremental.merge_ledger_extracts(spark, f"{scratch}/bulk", extracts, catch_up=2)
+    assert _rows(one) == _rows(bulk)
+    final = {r["invoice_id"]: r for r in bulk.collect()}
+    assert final["A"]["paid_date"] is not None and final["B"]["writeoff_date"] is not None
+    assert final["C"]["paid_date"] is not None
+    log = incremental.MergeLog(spark, f"{scratch}/bulk")
+    before_payment = incremental.latest_versions(log.versions(until="2018-01-24"), ["invoice_id"])
+    assert before_payment.where("invoice_id = 'A'").first()["paid_date"] is None
