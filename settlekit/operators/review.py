@@ -422,7 +422,7 @@ def evidence_briefs(
     rate_card: DataFrame,
     n: int | None = 25,
 ) -> DataFrame:
-    """A short evidence brief per top exception, the text a second reviewer reads."""
+    """A short evidence brief per top exception, the text a second auditor reads."""
     d = _top_with_evidence(review, n, order_items, order_headers, carrier_bill, rate_card)
     status = F.when(F.col("ev_has_order"), _text(F.col("ev_order_status"))).otherwise(F.lit("no order record"))
     brief = F.concat_ws(
