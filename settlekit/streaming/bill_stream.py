@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlekit.plans.incremental import MergeLog, initial_recon, latest_versions, recon_batch_rows
 from settlekit.schemas import MONEY, TABLES
+from settlekit.session import checkpoint_root
 
 KEY = ["order_id", "seller_id"]
 BILL_COLUMNS = [f.name for f in TABLES["carrier_bill"].fields]
@@ -117,9 +118,12 @@ def phantom_alert_stream(
     """Alert once per line whose order id is NULL or unknown in both order tables.
 
     The known ids are a static table joined to each micro-batch (a
-    stream-static join); they are cached so batches do not re-read them.
+    stream-static join). They are checkpointed once into the shared folder,
+    so batches read the distinct ids instead of recomputing them from both
+    order tables, and nothing stays cached in executor memory.
     """
-    known = known_orders(order_headers, order_items).persist()
+    checkpoint_root(lines.sparkSession)
+    known = known_orders(order_headers, order_items).checkpoint(eager=True)
     deduped = lines.dropDuplicates(["bill_line_id"])
     alerts = deduped.join(known, "order_id", "left").where(F.col("_known").isNull()).select(*ALERT_COLUMNS)
     writer = alerts.writeStream.format("parquet").option("path", sink).outputMode("append")
