@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settlekit.functions.money import money, money_sum, money_sum0, pct_half_up, ratio_half_up
+from settlekit.functions.ranking import exact_quantiles
 from settlekit.schemas import MONEY, RATE
 
 BUCKETS = ["Current", "1-30", "31-60", "61-90", "90+"]
@@ -455,3 +456,57 @@ def dso_by_state_series(ar_invoices: DataFrame) -> DataFrame:
             F.col("open_ar"), F.col("credit_sales_365d"), 1, T.DecimalType(9, 1), scale=LOOKBACK_DAYS
         ).alias("dso_days"),
     ).orderBy("as_of_date", F.col("client_state").asc_nulls_last())
+
+
+def seller_credit_limit_review(
+    ar_invoices: DataFrame,
+    snapshot: DataFrame,
+    cuts: tuple[float, float] = (0.5, 0.9),
+    days: tuple[int, int, int] = (20, 35, 50),
+) -> DataFrame:
+    """Each client's current credit terms against the tier its trailing year would give.
+
+    Over invoices dated in the trailing year, a client's total is ranked
+    against exact quantiles of those totals taken over invoice rows (as
+    credit terms are set); 50 days at or above the upper cut, 35 at or above
+    the lower, else 20, and 20 for any client with a write-off in that year.
+    Current terms are those of the client's latest invoice. ``change`` says
+    whether to extend, reduce or keep.
+    """
+    as_of = F.col("as_of_date")
+    recent = ar_invoices.crossJoin(F.broadcast(snapshot.select("as_of_date")))
+    per_client = recent.groupBy("client_id").agg(
+        money_sum0(F.when(_in_lookback(F.col("invoice_date"), as_of), F.col("invoice_amount"))).alias(
+            "trailing_invoiced"
+        ),
+        F.count_if(_in_lookback(F.col("invoice_date"), as_of)).alias("_n_recent"),
+        money_sum0(F.when(_in_lookback(F.col("writeoff_date"), as_of), F.col("invoice_amount"))).alias(
+            "written_off_365d"
+        ),
+        F.max_by(F.col("credit_terms_days"), F.struct("invoice_date", "invoice_id")).alias("current_terms"),
+    ).where(F.col("_n_recent") > 0)
+    q = exact_quantiles(per_client, "trailing_invoiced", list(cuts), weight="_n_recent")
+    short, middle, long = days
+    total = F.col("trailing_invoiced").cast("double")
+    proposed = (
+        F.when(F.col("written_off_365d") > 0, F.lit(short))
+        .when(total >= F.col("q1"), F.lit(long))
+        .when(total >= F.col("q0"), F.lit(middle))
+        .otherwise(F.lit(short))
+        .cast("int")
+    )
+    rated = per_client.crossJoin(F.broadcast(q)).withColumn("proposed_terms", proposed)
+    change = (
+        F.when(F.col("current_terms").isNull(), F.lit("SET"))
+        .when(F.col("proposed_terms") > F.col("current_terms"), F.lit("EXTEND"))
+        .when(F.col("proposed_terms") < F.col("current_terms"), F.lit("REDUCE"))
+        .otherwise(F.lit("KEEP"))
+    )
+    return rated.select(
+        "client_id",
+        F.col("current_terms").cast("int").alias("current_terms"),
+        "trailing_invoiced",
+        "written_off_365d",
+        "proposed_terms",
+        change.alias("change"),
+    ).orderBy(F.col("trailing_invoiced").desc(), F.col("client_id"))

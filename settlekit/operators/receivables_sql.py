@@ -235,3 +235,40 @@ grouped AS (
 SELECT as_of_date, client_state, open_ar, credit_sales_365d,
        {ratio_sql("open_ar", "credit_sales_365d", 1, "DECIMAL(9,1)", scale=365)} AS dso_days
 FROM grouped ORDER BY as_of_date, client_state NULLS LAST"""
+
+SELLER_CREDIT_LIMIT_REVIEW = f"""WITH {aging_ctes()},
+per_client AS (
+    SELECT i.client_id,
+           CAST(COALESCE(SUM(i.invoice_amount) FILTER (
+               WHERE i.invoice_date > p.as_of_date - INTERVAL 365 DAY AND i.invoice_date <= p.as_of_date), 0)
+               AS DECIMAL(18,2)) AS trailing_invoiced,
+           COUNT(*) FILTER (
+               WHERE i.invoice_date > p.as_of_date - INTERVAL 365 DAY AND i.invoice_date <= p.as_of_date) AS n_recent,
+           CAST(COALESCE(SUM(i.invoice_amount) FILTER (
+               WHERE i.writeoff_date > p.as_of_date - INTERVAL 365 DAY AND i.writeoff_date <= p.as_of_date), 0)
+               AS DECIMAL(18,2)) AS written_off_365d,
+           arg_max(i.credit_terms_days, (i.invoice_date, i.invoice_id)) AS current_terms
+    FROM ar_invoices i CROSS JOIN snap p
+    GROUP BY i.client_id
+    HAVING COUNT(*) FILTER (
+        WHERE i.invoice_date > p.as_of_date - INTERVAL 365 DAY AND i.invoice_date <= p.as_of_date) > 0
+),
+expanded AS (
+    SELECT CAST(trailing_invoiced AS DOUBLE) AS v FROM per_client, generate_series(1, n_recent)
+),
+cuts AS (SELECT quantile_cont(v, 0.5) AS q0, quantile_cont(v, 0.9) AS q1 FROM expanded),
+proposed AS (
+    SELECT c.*, CAST(CASE
+        WHEN c.written_off_365d > 0 THEN 20
+        WHEN CAST(c.trailing_invoiced AS DOUBLE) >= q.q1 THEN 50
+        WHEN CAST(c.trailing_invoiced AS DOUBLE) >= q.q0 THEN 35
+        ELSE 20 END AS INTEGER) AS proposed_terms
+    FROM per_client c CROSS JOIN cuts q
+)
+SELECT client_id, CAST(current_terms AS INTEGER) AS current_terms, trailing_invoiced, written_off_365d,
+       proposed_terms,
+       CASE WHEN current_terms IS NULL THEN 'SET'
+            WHEN proposed_terms > current_terms THEN 'EXTEND'
+            WHEN proposed_terms < current_terms THEN 'REDUCE'
+            ELSE 'KEEP' END AS change
+FROM proposed ORDER BY trailing_invoiced DESC, client_id"""

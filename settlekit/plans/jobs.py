@@ -288,6 +288,11 @@ def dso_by_state_series_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.dso_by_state_series(tables(spark, path).ar_invoices)
 
 
+def seller_credit_limit_review_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return receivables.seller_credit_limit_review(t.ar_invoices, snapshot(t))
+
+
 def aging_roll_rates_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.aging_roll_rates(tables(spark, path).ar_invoices)
 

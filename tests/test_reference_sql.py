@@ -46,6 +46,7 @@ CASES = {
     "monthly_ar_kpi_series": (jobs.monthly_ar_kpi_series_job, receivables_sql.MONTHLY_AR_KPI_SERIES),
     "aging_roll_rates": (jobs.aging_roll_rates_job, receivables_sql.AGING_ROLL_RATES),
     "dso_by_state_series": (jobs.dso_by_state_series_job, receivables_sql.DSO_BY_STATE_SERIES),
+    "seller_credit_limit_review": (jobs.seller_credit_limit_review_job, receivables_sql.SELLER_CREDIT_LIMIT_REVIEW),
     "exception_review": (jobs.exception_review_job, review_sql.EXCEPTION_REVIEW),
     "review_summary": (jobs.review_summary_job, review_sql.REVIEW_SUMMARY),
     "recoverable_amount": (jobs.recoverable_amount_job, review_sql.RECOVERABLE_AMOUNT),
@@ -82,7 +83,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     "name",
     ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms",
      "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard",
-     "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates"],
+     "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates", "seller_credit_limit_review"],
 )
 def test_odd_tables_match_reference_sql(spark, name):
     import os
