@@ -253,3 +253,37 @@ def carrier_performance_scorecard(carrier_bill: DataFrame, recon: DataFrame, rev
         F.coalesce("recoverable", zero).alias("recoverable"),
         "pct_late",
     ).orderBy(F.col("recoverable").desc(), F.col("carrier_id").asc_nulls_last())
+
+
+PRICED = ["MATCH", "OVERBILLED", "UNDERBILLED"]
+
+
+def carrier_rate_drift(recon: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Billed against accrued freight per carrier and order purchase month, on comparably priced keys.
+
+    Only keys billed once for a delivered order with non-zero accrual count
+    (statuses MATCH, OVERBILLED, UNDERBILLED), so duplicates and phantoms do
+    not distort the ratio. A ratio creeping away from 1 shows a rate change
+    before it crosses the tolerance.
+    """
+    months = order_headers.select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month")
+    )
+    priced = recon.where(F.col("recon_status").isin(*PRICED) & (F.col("sor_freight") > 0) & F.col("billed_unit").isNotNull())
+    grouped = (
+        priced.join(months, "order_id", "left")
+        .groupBy("carrier_id", "purchase_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            money_sum0("sor_freight").alias("accrued"),
+            money_sum0("billed_unit").alias("billed"),
+        )
+    )
+    return grouped.select(
+        "carrier_id",
+        "purchase_month",
+        "n_keys",
+        "accrued",
+        "billed",
+        ratio_half_up(F.col("billed"), F.col("accrued"), 4, T.DecimalType(9, 4), scale=1).alias("billed_to_accrued"),
+    ).orderBy(F.col("carrier_id").asc_nulls_last(), F.col("purchase_month").asc_nulls_last())

@@ -258,3 +258,17 @@ SELECT CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 9
        CAST(COALESCE(SUM(sor_freight), 0) AS DECIMAL(18,2)) AS unbilled_freight,
        MIN(delivered) AS oldest_delivery
 FROM dated GROUP BY 1 ORDER BY 1"""
+
+CARRIER_RATE_DRIFT = f"""WITH {match_ctes()},
+grouped AS (
+    SELECT r.carrier_id, CAST(date_trunc('month', h.order_purchase_timestamp) AS DATE) AS purchase_month,
+           COUNT(*) AS n_keys,
+           CAST(COALESCE(SUM(r.sor_freight), 0) AS DECIMAL(18,2)) AS accrued,
+           CAST(COALESCE(SUM(r.billed_unit), 0) AS DECIMAL(18,2)) AS billed
+    FROM recon r LEFT JOIN order_headers h ON r.order_id = h.order_id
+    WHERE r.recon_status IN ('MATCH', 'OVERBILLED', 'UNDERBILLED') AND r.sor_freight > 0 AND r.billed_unit IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT carrier_id, purchase_month, n_keys, accrued, billed,
+       {ratio_sql("billed", "accrued", 4, "DECIMAL(9,4)", scale=1)} AS billed_to_accrued
+FROM grouped ORDER BY carrier_id, purchase_month"""

@@ -162,6 +162,11 @@ def unbilled_accrual_aging_job(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.unbilled_accrual_aging(match(t), t.order_headers, t.carrier_bill)
 
 
+def carrier_rate_drift_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return breakdowns.carrier_rate_drift(match(t), t.order_headers)
+
+
 def carrier_performance_scorecard_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     rv = review_frame(t)

@@ -29,6 +29,7 @@ CASES = {
     "exceptions_by_seller_state": (jobs.exceptions_by_seller_state_job, recon_sql.EXCEPTIONS_BY_SELLER_STATE),
     "monthly_freight_variance": (jobs.monthly_freight_variance_job, recon_sql.MONTHLY_FREIGHT_VARIANCE),
     "late_lines_by_carrier": (jobs.late_lines_by_carrier_job, recon_sql.LATE_LINES_BY_CARRIER),
+    "carrier_rate_drift": (jobs.carrier_rate_drift_job, recon_sql.CARRIER_RATE_DRIFT),
     "unbilled_accrual_aging": (jobs.unbilled_accrual_aging_job, recon_sql.UNBILLED_ACCRUAL_AGING),
     "order_seller_facts": (jobs.order_seller_facts_job, invoicing_sql.ORDER_SELLER_FACTS),
     "monthly_invoices": (jobs.monthly_invoices_job, invoicing_sql.MONTHLY_INVOICES),
@@ -83,7 +84,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     "name",
     ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms",
      "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard",
-     "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates", "seller_credit_limit_review"],
+     "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates", "seller_credit_limit_review",
+     "carrier_rate_drift"],
 )
 def test_odd_tables_match_reference_sql(spark, name):
     import os
