@@ -237,7 +237,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     order = F.xxhash64(F.pmod("key", F.lit(HUBS)))
     least = members.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(order)).alias("hub"), F.count(F.lit(1)).alias("n"))
     hubs = stored(least.where("n > 1").select("key", F.col("hub").bitwiseXOR(order).alias("hub"), "n"), "hubs")
-    stars = members.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    met = stored(members.join(hubs, "key").where("node <> hub"), "members-with-hubs")
+    stars = met.select(F.col("node").alias("a"), F.col("hub").alias("b"))
     near = stars.distinct().join(side("a"), "a").join(side("b"), "b").where(_plausible("of_a", "of_b", percent))
     pairs = stored(near.select("a", "b"), "hub-pairs")
     sets = _shingle_sets(docs, pairs, words)
@@ -256,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     by_hub = stored(_linked_neighbours(neighbours, sets, percent), "neighbour-links")
 
     # Members of a key in different groups of which one at least is far from the hub.
-    several = members.join(hubs.where("n > 2"), "key").where("node <> hub").join(grouped, "node")
+    several = met.where("n > 2").join(grouped, "node")
     several = several.join(near_hub.withColumn("near", F.lit(True)), ["hub", "node"], "left")
     several = stored(several.select("key", "node", "group", "of", F.coalesce("near", F.lit(False)).alias("near")), "large-keys")
     undecided = several.groupBy("key").agg(
