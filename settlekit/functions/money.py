@@ -53,13 +53,17 @@ def ratio_half_up(
 ) -> Column:
     """``scale * num / den`` rounded half-up to ``places``; NULL when ``den`` is 0 or NULL.
 
-    Numerator and denominator are widened to decimals, so counts and money
-    divide exactly to 14 or more places before the single rounding step.
+    The only rounding step is exact: with u = 10^places, the result is the whole
+    part of (2 * scale * u * num + den) / (2 * den), in units of 1/u, and the
+    remainder is taken off before dividing.
     """
     n = col_(num).cast(T.DecimalType(24, 2))
-    d = col_(den).cast(T.DecimalType(24, 2))
-    q = (n * F.lit(scale).cast(T.DecimalType(6, 0))) / F.nullif(d, F.lit(0))
-    return F.round(q, places).cast(out)
+    d = F.nullif(col_(den).cast(T.DecimalType(24, 2)), F.lit(0))
+    twice = F.abs(d) * F.lit(Decimal(2))
+    raised = F.abs(n) * F.lit(Decimal(2 * scale * 10**places)) + F.abs(d)
+    whole = F.round((raised - raised % twice) / twice).cast(T.DecimalType(20, 0))
+    sign = F.when((n < 0) == (d < 0), F.lit(Decimal(1))).otherwise(F.lit(Decimal(-1)))
+    return (sign * whole * F.lit(Decimal(1).scaleb(-places))).cast(out)
 
 
 def pct_half_up(num: Column | str, den: Column | str, places: int, out: T.DecimalType) -> Column:

@@ -1,9 +1,9 @@
 """Carrier bill lines: duplicates, phantom shipments, sketches and audit samples.
 
-Per-key work is done with aggregates and joins rather than per-key windows:
-a key billed very many times collapses in map-side partial aggregation, and
-the join of its lines with the key's one-row summary is a join AQE can split
-when it is skewed.
+Per-key work is done with aggregates and joins rather than per-key windows.
+Identical rows are grouped first, dealt out by the whole row, a key billed very
+many times collapses in map-side partial aggregation, and the join of its rows
+with the key's one-row summary comes last.
 """
 
 from __future__ import annotations
@@ -28,14 +28,12 @@ def duplicate_bill_lines(carrier_bill: DataFrame) -> DataFrame:
     """
     cols = [c for c in BILL_COLUMNS if c in carrier_bill.columns]
     keyed = carrier_bill.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
-    stats = keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), F.max("billed_freight").alias("_max"))
-    multi = stats.where(F.col("_n") > 1).select(*KEY, "_max")
-    rows = keyed.join(multi, KEY)
-    groups = rows.groupBy(*cols, "_max").agg(F.count(F.lit(1)).alias("_copies"))
-    is_max = F.col("billed_freight").eqNullSafe(F.col("_max"))
+    groups = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     row = F.struct(*[F.col(c) for c in cols])
-    keeper = groups.where(is_max).groupBy(*KEY).agg(F.min(row).alias("_keep"))
-    marked = groups.join(keeper, KEY).withColumn(
+    largest_first = F.struct(F.col("billed_freight").isNull(), -F.col("billed_freight"), row.alias("row"))
+    keeper = groups.groupBy(*KEY).agg(F.sum("_copies").alias("_n"), F.min(largest_first).alias("_first"))
+    multi = keeper.where(F.col("_n") > 1).select(*KEY, F.col("_first.row").alias("_keep"))
+    marked = groups.join(multi, KEY).withColumn(
         "_emit", F.col("_copies") - F.when(row.eqNullSafe(F.col("_keep")), F.lit(1)).otherwise(F.lit(0))
     )
     return marked.where(F.col("_emit") > 0).withColumn(
@@ -65,32 +63,17 @@ def phantom_bill_lines(carrier_bill: DataFrame, order_items: DataFrame, order_he
     )
 
 
-def approx_keys_per_carrier(carrier_bill: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Lines and approximately distinct keys per carrier.
+def approx_keys_per_carrier(carrier_bill: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Lines and approximately distinct keys per carrier, in one scan.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates the
-    distinct keys; carriers whose estimate is below ``exact_below`` are then
-    counted exactly, from their distinct keys only, so small counts are exact.
+    A theta sketch of ``2**lg_entries`` entries keeps every key's hash while
+    there is room, so smaller counts are exact; larger ones are off by about 0.8%.
     """
     has_key = F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()
-    sketch = carrier_bill.groupBy("carrier_id").agg(
+    key = F.when(has_key, F.concat_ws("|", *KEY))
+    return carrier_bill.groupBy("carrier_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct(F.when(has_key, F.struct(*KEY)), rsd).alias("_approx"),
-    )
-    small = sketch.where(F.col("_approx") < exact_below).select(F.col("carrier_id").alias("_small_carrier"))
-    lines = carrier_bill.where(has_key).select(F.col("carrier_id").alias("_c"), *KEY)
-    exact = (
-        lines.join(small, lines["_c"].eqNullSafe(small["_small_carrier"]), "left_semi")
-        .distinct()
-        .groupBy("_c")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(exact, sketch["carrier_id"].eqNullSafe(exact["_c"]), "left")
-    return joined.select(
-        "carrier_id",
-        "n_lines",
-        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_approx"))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_entries)), F.lit(0))
         .cast("bigint")
         .alias("approx_keys"),
     )

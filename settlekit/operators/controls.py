@@ -198,8 +198,15 @@ def truth_labels(labelled_bill: DataFrame, accrual: DataFrame) -> DataFrame:
     return billed.unionByName(dropped)
 
 
+def _join_by_key(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
+    """``left`` with ``column`` of the ``right`` row of its key; a NULL id is a value like any other."""
+    other = right.select(F.col("order_id").alias("_order"), F.col("seller_id").alias("_seller"), column)
+    same = left["order_id"].eqNullSafe(other["_order"]) & left["seller_id"].eqNullSafe(other["_seller"])
+    return left.join(other, same, "left").drop("_order", "_seller")
+
+
 def _labelled_status(truth: DataFrame, recon: DataFrame) -> DataFrame:
-    return truth.join(recon.select(*KEY, "recon_status"), KEY, "left")
+    return _join_by_key(truth, recon, "recon_status")
 
 
 def recall_by_type(truth: DataFrame, recon: DataFrame) -> DataFrame:
@@ -227,7 +234,7 @@ def recall_overall(truth: DataFrame, recon: DataFrame) -> DataFrame:
 def precision_by_status(truth: DataFrame, recon: DataFrame) -> DataFrame:
     """Per flagged status: keys, keys whose label accepts it, precision in percent."""
     flagged = recon.where(F.col("recon_status") != F.lit("NO_ACTIVITY")).select(*KEY, "recon_status")
-    scored = flagged.join(truth, KEY, "left")
+    scored = _join_by_key(flagged, truth, "injected")
     grouped = scored.groupBy("recon_status").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("injected").isNotNull() & is_accepted(F.col("injected"), F.col("recon_status"))).alias(

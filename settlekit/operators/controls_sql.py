@@ -101,7 +101,8 @@ scored AS (
                WHEN 'NOT_DELIVERED' THEN r.recon_status = 'NOT_DELIVERED'
                WHEN 'DROP_NOT_BILLED' THEN r.recon_status = 'NOT_BILLED'
            END, FALSE) AS hit
-    FROM truth t LEFT JOIN recon r ON t.order_id = r.order_id AND t.seller_id = r.seller_id
+    FROM truth t LEFT JOIN recon r
+      ON t.order_id IS NOT DISTINCT FROM r.order_id AND t.seller_id IS NOT DISTINCT FROM r.seller_id
 )"""
 
 INJECT_DISCREPANCIES = f"WITH {LABELLED_BILL_CTES} SELECT * FROM labelled"
@@ -140,7 +141,8 @@ judged AS (
                WHEN 'NOT_DELIVERED' THEN r.recon_status = 'NOT_DELIVERED'
                WHEN 'DROP_NOT_BILLED' THEN r.recon_status = 'NOT_BILLED'
            END, FALSE) AS ok
-    FROM recon r LEFT JOIN truth t ON r.order_id = t.order_id AND r.seller_id = t.seller_id
+    FROM recon r LEFT JOIN truth t
+      ON t.order_id IS NOT DISTINCT FROM r.order_id AND t.seller_id IS NOT DISTINCT FROM r.seller_id
     WHERE r.recon_status <> 'NO_ACTIVITY'
 )
 SELECT recon_status, COUNT(*) AS n, COUNT(*) FILTER (WHERE ok) AS correct,
@@ -192,7 +194,8 @@ truth AS (
 ),
 scored AS (
     SELECT t.injected, r.recon_status
-    FROM truth t LEFT JOIN l_recon r ON t.order_id = r.order_id AND t.seller_id = r.seller_id
+    FROM truth t LEFT JOIN l_recon r
+      ON t.order_id IS NOT DISTINCT FROM r.order_id AND t.seller_id IS NOT DISTINCT FROM r.seller_id
 ),
 recall AS ({RECALL_OVERALL_SELECT}),
 totals AS ({CONTROL_TOTALS_SELECT}),

@@ -44,12 +44,12 @@ LEDGER_COLUMNS = [
 ]
 
 
-def order_seller_facts(order_items: DataFrame, order_headers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Freight, goods value and item count per key, with order and seller attributes.
+def order_facts(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Freight, goods value and item count per key, with the order's status and times.
 
-    Items are aggregated per key before the header and seller lookups, so
-    repeated item rows count each time and the lookups join one row per key.
-    Rows with a NULL order or seller id have no key and are dropped.
+    Items are aggregated per key before the header lookup, so repeated item rows
+    count each time and the lookup joins one row per key. Rows with a NULL order
+    or seller id have no key and are dropped.
     """
     keyed = order_items.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
     facts = keyed.groupBy(*KEY).agg(
@@ -60,9 +60,14 @@ def order_seller_facts(order_items: DataFrame, order_headers: DataFrame, sellers
     headers = order_headers.select(
         "order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"
     )
+    return facts.join(headers, "order_id", "left")
+
+
+def order_seller_facts(order_items: DataFrame, order_headers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """:func:`order_facts` with the seller's state."""
     states = sellers.select("seller_id", "seller_state")
     return (
-        facts.join(headers, "order_id", "left")
+        order_facts(order_items, order_headers)
         .join(states, "seller_id", "left")
         .select(
             "order_id",
@@ -85,23 +90,33 @@ def commission(rate_card: DataFrame) -> DataFrame:
     )
 
 
-def monthly_invoices(facts: DataFrame, rate_card: DataFrame) -> DataFrame:
+def monthly_invoices(facts: DataFrame, rate_card: DataFrame, sellers: DataFrame) -> DataFrame:
     """One invoice per seller, state and purchase month, dated the first of the next month.
 
     Only keys whose status reads exactly ``delivered`` are invoiced; a missing
     delivery time does not matter, a missing purchase time or seller state
     does. Amount = freight + goods value x commission, rounded half-up.
+
+    Keys are summed per seller and month before the state is looked up, so a
+    seller with very many orders is summed map-side. A seller listed more than
+    once with one state counts as often.
     """
     billable = facts.where(
-        (F.col("order_status") == F.lit("delivered"))
-        & F.col("order_purchase_timestamp").isNotNull()
-        & F.col("seller_state").isNotNull()
+        (F.col("order_status") == F.lit("delivered")) & F.col("order_purchase_timestamp").isNotNull()
     ).withColumn("ym", F.trunc(F.to_date("order_purchase_timestamp"), "month"))
-    grouped = billable.groupBy("seller_id", "seller_state", "ym").agg(
+    monthly = billable.groupBy("seller_id", "ym").agg(
         money_sum0("sor_freight").alias("freight"),
         money_sum0("gmv").alias("gmv"),
         F.count(F.lit(1)).alias("n_orders"),
     )
+    states = sellers.where(F.col("seller_state").isNotNull()).groupBy("seller_id", "seller_state")
+    grouped = monthly.join(states.agg(F.count(F.lit(1)).alias("_times")), "seller_id").withColumns(
+        {
+            "freight": (F.col("freight") * F.col("_times")).cast(MONEY),
+            "gmv": (F.col("gmv") * F.col("_times")).cast(MONEY),
+            "n_orders": F.col("n_orders") * F.col("_times"),
+        }
+    )
     with_rate = grouped.crossJoin(F.broadcast(commission(rate_card)))
     return with_rate.select(
         "seller_id",

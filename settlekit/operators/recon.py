@@ -350,8 +350,10 @@ def reconcile(
         F.col("order_status").alias("h_status"),
         F.col("order_delivered_customer_date").alias("h_delivered"),
     )
-    dressed = paired.join(headers, F.col("a_order_id") == F.col("h_order_id"), "left")
+    # Bill keys without an accrual take no header, but are dealt out by their own order id, not all by NULL.
     has_accrual = F.col("a_order_id").isNotNull()
+    same_order = F.coalesce("a_order_id", "b_order_id") == F.col("h_order_id")
+    dressed = paired.join(headers, same_order & has_accrual, "left")
     delivered = (F.col("h_status") == F.lit("delivered")) & F.col("h_delivered").isNotNull()
     staged = dressed.select(
         "a_order_id",

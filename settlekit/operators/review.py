@@ -248,21 +248,21 @@ def _rationale(tol: Column) -> Column:
         .when(
             s == UNDERBILLED,
             F.concat(
-                F.lit("Billed "),
-                unit,
-                F.lit(" is below the accrual of "),
+                F.lit("The accrual of "),
                 sor,
-                F.lit("; confirm whether the shortfall of "),
+                F.lit(" stands "),
                 plain_text(F.col("ev_sor_freight") - F.col("ev_billed_unit")),
-                F.lit(" is a discount or a missed charge."),
+                F.lit(" above the billed "),
+                unit,
+                F.lit(", more than the tolerance allows; check the accrued rate before releasing the difference."),
             ),
         )
         .when(
             s == NOT_BILLED,
             F.concat(
-                F.lit("Delivered freight accrued at "),
+                F.lit("No bill line names this delivered shipment; its freight of "),
                 sor,
-                F.lit(" has no carrier bill; request the invoice and keep the cost accrued."),
+                F.lit(" is still owed, so leave it open until a carrier claims it."),
             ),
         )
         .otherwise(F.lit("The billed amount agrees with the accrual within tolerance."))

@@ -76,12 +76,13 @@ reviewed AS (
                    || CAST(e.ev_sor_freight AS VARCHAR) || ' by more than the ' || t.tol_pct
                    || ' tolerance; recover the excess of ' || CAST(e.ev_billed_unit - e.ev_sor_freight AS VARCHAR) || '.'
                WHEN 'UNDERBILLED' THEN
-                   'Billed ' || CAST(e.ev_billed_unit AS VARCHAR) || ' is below the accrual of '
-                   || CAST(e.ev_sor_freight AS VARCHAR) || '; confirm whether the shortfall of '
-                   || CAST(e.ev_sor_freight - e.ev_billed_unit AS VARCHAR) || ' is a discount or a missed charge.'
+                   'The accrual of ' || CAST(e.ev_sor_freight AS VARCHAR) || ' stands '
+                   || CAST(e.ev_sor_freight - e.ev_billed_unit AS VARCHAR) || ' above the billed '
+                   || CAST(e.ev_billed_unit AS VARCHAR)
+                   || ', more than the tolerance allows; check the accrued rate before releasing the difference.'
                WHEN 'NOT_BILLED' THEN
-                   'Delivered freight accrued at ' || CAST(e.ev_sor_freight AS VARCHAR)
-                   || ' has no carrier bill; request the invoice and keep the cost accrued.'
+                   'No bill line names this delivered shipment; its freight of ' || CAST(e.ev_sor_freight AS VARCHAR)
+                   || ' is still owed, so leave it open until a carrier claims it.'
                ELSE 'The billed amount agrees with the accrual within tolerance.'
            END AS rationale,
            e.carrier_id

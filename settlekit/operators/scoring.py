@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WRITE_OFF_LAG_DAYS = 150
+#: Probability given to every invoice of a ledger too young to have settled history.
+WITHOUT_HISTORY = 0.05
 SCORE_COLUMNS = ["invoice_id", "client_id", "aging_bucket", "invoice_amount", "p_default"]
 
 
@@ -90,9 +92,11 @@ def invoice_default_score(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0),
         ]
     )
-    model = pipeline.fit(fit_rows)
+    model = None if fit_rows.isEmpty() else pipeline.fit(fit_rows)
 
     def score(df: DataFrame) -> DataFrame:
+        if model is None:
+            return df.withColumn("p_default", F.lit(WITHOUT_HISTORY))
         return model.transform(df).withColumn("p_default", vector_to_array("probability")[1])
 
     open_feats = feats.join(aging.select("invoice_id", "aging_bucket"), "invoice_id")

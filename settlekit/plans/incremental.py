@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from settlekit.operators import recon
 from settlekit.schemas import MONEY, TABLES
-from settlekit.sources.tables import tables
+from settlekit.sources.tables import read_if_present, tables
 
 KEY = ["order_id", "seller_id"]
 
@@ -34,13 +34,12 @@ class MergeLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        try:
-            # One row per committed batch: a short table.
-            rows = spark.read.parquet(f"{self.folder}/commits").collect()
-        except Exception:
-            rows = []
+        commits = read_if_present(spark, f"{self.folder}/commits", "batch_id string, kind string")
+        # One row per committed batch: a short table.
+        rows = commits.collect() if commits is not None else []
         self.bases = sorted(r["batch_id"] for r in rows if r["kind"] == "base")
         self.deltas = sorted(r["batch_id"] for r in rows if r["kind"] == "delta")
+        self.accruals = {r["batch_id"] for r in rows if r["kind"] == "accrual"}
 
     @property
     def empty(self) -> bool:
@@ -54,7 +53,7 @@ class MergeLog:
         self.spark.createDataFrame([(batch_id, kind)], "batch_id string, kind string").coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.folder}/commits")
-        (self.bases if kind == "base" else self.deltas).append(batch_id)
+        {"base": self.bases, "delta": self.deltas}[kind].append(batch_id)
 
     def stage(self, df: DataFrame, batch_id: str, kind: str) -> None:
         """Write a base or delta version, replacing a failed attempt; readers ignore it until committed."""
@@ -68,6 +67,13 @@ class MergeLog:
         self.stage(df, batch_id, kind)
         self.commit(batch_id, kind)
 
+    def note_accrual(self, state: str) -> None:
+        """Record which state of the accrual the table reflects; only the latest counts."""
+        self.spark.createDataFrame([(state, "accrual")], "batch_id string, kind string").coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.folder}/commits")
+        self.accruals = {state}
+
     def commit_many(self, batch_ids: list[str], kind: str) -> None:
         """Commit several staged batches with one append."""
         rows = [(b, kind) for b in batch_ids]
@@ -237,6 +243,47 @@ def _compact(log: MergeLog, batch_id: str, identity: list[str]) -> None:
     log.write(latest_versions(log.versions(), identity), batch_id, "base")
 
 
+def _fingerprint(df: DataFrame) -> str:
+    """A checksum of all rows in any order."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    row = df.agg(F.count(F.lit(1)).alias("n"), total.alias("total")).first()
+    return f"{row['n']}:{row['total']}"
+
+
+def _refresh_accrual(log: MergeLog, accrual: DataFrame, rate_card: DataFrame) -> None:
+    """Match the stored bill rollups against the accrual as it is now, as a new base."""
+    stored = latest_versions(log.versions(), [*KEY, "_side"]).where(F.col("bill_line_count").isNotNull())
+    rollup = stored.select(*KEY, "bill_line_count", "billed_total", "billed_unit", "carrier_id")
+    log.write(_recon_identity(recon.three_way_match(accrual, rollup, rate_card)), f"{log.last}~", "base")
+
+
+def _new_lines(bill: DataFrame, log: MergeLog, received: str) -> DataFrame:
+    """The lines of ``bill`` that no committed batch holds, each with its batch in ``_batch``.
+
+    ``bill`` has each line's calendar batch in ``_batch``. Batches whose number
+    of lines has not changed are not compared. Lines that come in after their
+    batch was committed form a batch of their own, after all committed ones.
+    """
+    if not log.deltas:
+        return bill
+    spark = log.spark
+    schema = T.StructType([*TABLES["carrier_bill"].fields, T.StructField("_period", T.StringType()),
+                           T.StructField("_batch", T.StringType())])
+    merged = spark.read.schema(schema).parquet(received).where(F.col("_batch").isin(*log.deltas))
+    before = merged.groupBy(F.col("_period").alias("_p")).agg(F.count(F.lit(1)).alias("_known"))
+    now = bill.groupBy("_batch").agg(F.count(F.lit(1)).alias("_n"))
+    # One short row per calendar period.
+    grown = [
+        r["_batch"]
+        for r in now.join(before, now["_batch"] == before["_p"], "left")
+        .where(F.coalesce("_known", F.lit(0)) != F.col("_n"))
+        .select("_batch")
+        .collect()
+    ]
+    known = merged.where(F.col("_period").isin(*grown)).select(*[F.col("_period" if c == "_batch" else c) for c in bill.columns])
+    return bill.where(F.col("_batch").isin(*grown)).exceptAll(known)
+
+
 def run_incremental_recon(
     spark: SparkSession,
     source: str,
@@ -250,26 +297,34 @@ def run_incremental_recon(
     Batches are the calendar ``period`` (``day`` or ``month``) of
     ``received_at``. With ``catch_up`` set, pending batches are merged that
     many at a time by :func:`catch_up_recon` (still one table version per
-    batch); otherwise one at a time. A rerun resumes after the last committed
-    batch. Returns the table's current rows.
+    batch); otherwise one at a time. Every run takes in what has come since the
+    last one: lines of new batches, lines that arrived late for committed ones,
+    and changes of orders and items. A stopped run resumes after its last
+    committed batch. Returns the table's current rows.
     """
     t = tables(spark, source)
     accrual = recon.freight_accrual(t.order_items, t.order_headers).checkpoint(eager=True)
     fmt = "yyyy-MM-dd" if period == "day" else "yyyy-MM"
     log = MergeLog(spark, folder)
-    arrivals = f"{log.folder}/arrivals"
+    received = f"{log.folder}/received"
+    state = _fingerprint(accrual)
     if log.empty:
-        # Stage the lines once by batch, so each batch reads only its own partition.
-        staged = t.carrier_bill.withColumn("_batch", F.coalesce(F.date_format("received_at", fmt), F.lit("0001")))
-        staged.write.mode("overwrite").partitionBy("_batch").parquet(arrivals)
         log.write(initial_recon(accrual, t.rate_card), "0000", "base")
-    staged_schema = T.StructType(TABLES["carrier_bill"].fields + [T.StructField("_batch", T.StringType())])
-    bills = spark.read.schema(staged_schema).option("basePath", arrivals).parquet(arrivals)
+    elif state not in log.accruals:
+        _refresh_accrual(log, accrual, t.rate_card)
+    if state not in log.accruals:
+        log.note_accrual(state)
+    bill = t.carrier_bill.withColumn("_batch", F.coalesce(F.date_format("received_at", fmt), F.lit("0001")))
+    late = F.when(F.col("_period") > F.lit(log.last), F.col("_period")).otherwise(F.lit(f"{log.last}~+"))
+    new = _new_lines(bill, log, received).withColumnRenamed("_batch", "_period").withColumn("_batch", late)
+    staged = new.checkpoint(eager=True)
     # The list of pending batch ids is one short row per calendar period.
-    pending = [
-        r["_batch"]
-        for r in bills.where(F.col("_batch") > log.last).select("_batch").distinct().orderBy("_batch").collect()
-    ]
+    pending = [r["_batch"] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
+    if pending:
+        # Stage the lines by batch, so each batch reads only its own partition.
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(received)
+    staged_schema = T.StructType([*TABLES["carrier_bill"].fields, T.StructField("_batch", T.StringType())])
+    bills = spark.read.schema(staged_schema).parquet(received) if pending else None
     if catch_up:
         for start in range(0, len(pending), catch_up):
             group = pending[start : start + catch_up]

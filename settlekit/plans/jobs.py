@@ -56,6 +56,10 @@ def facts(t: Tables) -> DataFrame:
     return invoicing.order_seller_facts(t.order_items, t.order_headers, t.sellers)
 
 
+def monthly(t: Tables) -> DataFrame:
+    return invoicing.monthly_invoices(invoicing.order_facts(t.order_items, t.order_headers), t.rate_card, t.sellers)
+
+
 def labelled_bill(t: Tables, seed: int = 42) -> DataFrame:
     return controls.inject_discrepancies(facts(t), seed=seed)
 
@@ -92,7 +96,7 @@ def kpi(t: Tables) -> DataFrame:
 
 
 def termed_invoices(t: Tables) -> DataFrame:
-    return invoicing.credit_terms(invoicing.monthly_invoices(facts(t), t.rate_card))
+    return invoicing.credit_terms(monthly(t))
 
 
 # -- reconciliation -----------------------------------------------------------
@@ -226,7 +230,7 @@ def order_seller_facts_job(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_invoices_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
-    return invoicing.monthly_invoices(facts(t), t.rate_card)
+    return monthly(t)
 
 
 def credit_terms_job(spark: SparkSession, path: str) -> DataFrame:
@@ -235,7 +239,7 @@ def credit_terms_job(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_credit_terms_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
-    return invoicing.approx_credit_terms(invoicing.monthly_invoices(facts(t), t.rate_card))
+    return invoicing.approx_credit_terms(monthly(t))
 
 
 def ledger_vs_facts_check_job(spark: SparkSession, path: str) -> DataFrame:

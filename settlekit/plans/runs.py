@@ -25,7 +25,7 @@ from settlekit.plans import jobs
 from settlekit.session import checkpoint_root, work_dir
 from settlekit.sources.delimited import load_table
 from settlekit.sources.reports import counts_frame, export_reports
-from settlekit.sources.tables import tables
+from settlekit.sources.tables import read_if_present, tables
 
 SETTLEMENT_REPORTS = [
     "recon_summary",
@@ -54,12 +54,8 @@ def publish(spark: SparkSession, out: str, reports: Mapping[str, DataFrame], lim
 
 def latest_run(spark: SparkSession, out: str) -> str | None:
     """Id of the latest committed run under ``out``, or None."""
-    try:
-        commits = spark.read.parquet(f"{out.rstrip('/')}/commits")
-    except Exception:
-        return None
-    row = commits.agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+    commits = read_if_present(spark, f"{out.rstrip('/')}/commits", "run_id string, report string, n_rows bigint")
+    return commits.agg(F.max("run_id").alias("r")).first()["r"] if commits is not None else None
 
 
 def read_report(spark: SparkSession, out: str, report: str) -> DataFrame:

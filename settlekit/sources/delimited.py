@@ -10,6 +10,9 @@ back in its own order without funnelling the write through one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,7 @@ _WRITE = dict(
     emptyValue='""',
     quoteAll="false",
 )
-_READ = dict(_COMMON, multiLine="true", mode="FAILFAST", nullValue="", emptyValue=EMPTY_MARK)
+_READ = dict(_COMMON, mode="FAILFAST", nullValue="", emptyValue=EMPTY_MARK)
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -70,18 +73,39 @@ def _parse(raw: F.Column, dtype: T.DataType) -> F.Column:
     return c.cast(dtype)
 
 
-def load_delimited(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> DataFrame:
-    """Read headed delimited text at ``path`` into ``schema``, columns bound by name."""
-    raw = spark.read.options(**_READ).csv(path)
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"{name}: missing column(s) {', '.join(missing)} in {path}")
-    typed = raw.select(
-        *[_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
-        *([F.col(ROW_ORDER).cast("bigint").alias(ROW_ORDER)] if ROW_ORDER in present else []),
-    )
-    if ROW_ORDER in present:
+def load_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, name: str = "table", line_breaks: bool = True
+) -> DataFrame:
+    """Read headed delimited text at ``path`` into ``schema``, columns bound by name in every file.
+
+    Fields may hold line breaks unless ``line_breaks`` is off, which lets Spark
+    split large files. Saved reports share one header; of other folders every
+    file's own header is read, and files with equal headers are read together.
+    """
+
+    def read(files: str | list[str]) -> DataFrame:
+        return spark.read.options(**_READ, multiLine=str(line_breaks).lower()).csv(files)
+
+    whole = read(path)
+    groups = {tuple(whole.columns): [path]}
+    files = whole.inputFiles()
+    if ROW_ORDER not in whole.columns and len(files) > 1:
+        groups = {}
+        for file in map(unquote, files):
+            groups.setdefault(tuple(read(file).columns), []).append(file)
+    parts = []
+    for header, members in groups.items():
+        missing = [f.name for f in schema.fields if f.name not in header]
+        if missing:
+            raise ValueError(f"{name}: missing column(s) {', '.join(missing)} in {members[0]}")
+        parts.append(
+            read(members).select(
+                *[_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
+                *([F.col(ROW_ORDER).cast("bigint").alias(ROW_ORDER)] if ROW_ORDER in whole.columns else []),
+            )
+        )
+    typed = reduce(DataFrame.unionByName, parts)
+    if ROW_ORDER in whole.columns:
         return typed.orderBy(ROW_ORDER).drop(ROW_ORDER)
     return typed
 

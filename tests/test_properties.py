@@ -69,7 +69,7 @@ def test_audit_sample_band_and_seed(spark, sf001):
 
 def test_approx_credit_terms_only_differ_between_cuts(spark, sf001):
     t = tables(spark, sf001)
-    invoices = invoicing.monthly_invoices(jobs.facts(t), t.rate_card)
+    invoices = jobs.monthly(t)
     exact = {(r["seller_id"], r["seller_state"], r["ym"]): r for r in invoicing.credit_terms(invoices).collect()}
     approx = {(r["seller_id"], r["seller_state"], r["ym"]): r for r in invoicing.approx_credit_terms(invoices).collect()}
     assert exact.keys() == approx.keys()

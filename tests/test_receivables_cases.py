@@ -140,7 +140,8 @@ def test_monthly_invoice_amount_and_date(spark):
             ("e", "t", D("9.00"), D("9.00"), 1, "delivered", dt.datetime(2018, 1, 5), None, None),
         ],
     )
-    rows = invoicing.monthly_invoices(facts, rate_card).collect()
+    sellers = spark.createDataFrame([("s", "SP"), ("t", None)], "seller_id string, seller_state string")
+    rows = invoicing.monthly_invoices(facts.drop("seller_state"), rate_card, sellers).collect()
     assert len(rows) == 1
     assert str(rows[0]["invoice_amount"]) == "33.00" and rows[0]["invoice_date"] == d(2018, 2, 1)
 
