@@ -11,10 +11,9 @@ twice in a million times.
 
 Documents with equal sets are one class and are compared once. All members of
 a key are first compared with a few hubs, which joins large groups of near
-copies without listing their pairs. Only where members end up in different
-groups are they compared with each other: the neighbours of a hub in blocks, by
-counting common shingles with matrix products, and the few others pair by pair.
-Every link is confirmed on the full sets.
+copies without listing their pairs. Only where a hub's members end up in
+different groups are they compared with each other, in blocks, by counting
+common shingles with matrix products. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ WIDTH = 5
 MAX_DISTANCE = 24
 #: Orders in which hubs are chosen: a large group of near copies gets about so many hubs.
 HUBS = 4
-#: Neighbours of a hub that are compared with each other at once.
+#: Members of a hub that are compared with others at once.
 BLOCK_ROWS = 512
 
 _POSITIONS = CHUNKS * WIDTH
@@ -176,19 +175,19 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts.astype(np.int64)
 
 
-def _linked_neighbours(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different groups among the neighbours of each hub.
+def _linked_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of different groups among the members of each hub.
 
-    ``neighbours`` has ``hub``, ``node`` and ``group``. A hub's neighbours are
-    dealt into blocks and every two blocks meet in one task, so no task grows
-    with the neighbourhood. Of a document's links into one group, one is returned.
+    ``members`` has ``hub``, ``node`` and ``group``. A hub's members are dealt
+    into blocks and every two blocks meet in one task, so no task grows with
+    their number. Of a document's links into one group, one is returned.
     """
-    sizes = neighbours.groupBy("hub").agg(
+    sizes = members.groupBy("hub").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"), F.min("group").alias("x"), F.max("group").alias("y")
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     met = (
-        neighbours.join(sizes.where("x <> y").select("hub", "blocks"), "hub")
+        members.join(sizes.where("x <> y").select("hub", "blocks"), "hub")
         .select("hub", "node", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("hub", "node", "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
@@ -241,36 +240,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     stars = met.select(F.col("node").alias("a"), F.col("hub").alias("b"))
     near = stars.distinct().join(side("a"), "a").join(side("b"), "b").where(_plausible("of_a", "of_b", percent))
     pairs = stored(near.select("a", "b"), "hub-pairs")
-    sets = _shingle_sets(docs, pairs, words)
+    crowded = stored(met.where("n > 2").select("hub", "node").distinct(), "hub-members")
+    sets = _shingle_sets(docs, pairs.union(crowded.select("hub", "node")), words)
     links = stored(_linked_pairs(pairs, sets, percent), "hub-links")
     groups = connected_components(links)
-    grouped = stored(
-        classes.join(groups, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("group"), F.struct("n_shingles", "signature").alias("of")
-        ),
-        "groups-by-hubs",
-    )
 
-    # Neighbours of a hub that are in different groups.
-    near_hub = pairs.select(F.col("b").alias("hub"), F.col("a").alias("node"))
-    neighbours = near_hub.join(grouped.select("node", "group"), "node")
-    by_hub = stored(_linked_neighbours(neighbours, sets, percent), "neighbour-links")
-
-    # Members of a key in different groups of which one at least is far from the hub.
-    several = met.where("n > 2").join(grouped, "node")
-    several = several.join(near_hub.withColumn("near", F.lit(True)), ["hub", "node"], "left")
-    several = stored(several.select("key", "node", "group", "of", F.coalesce("near", F.lit(False)).alias("near")), "large-keys")
-    undecided = several.groupBy("key").agg(
-        F.min("group").alias("x"), F.max("group").alias("y"), F.min("near").alias("all_near")
-    )
-    rest = several.join(undecided.where("x <> y AND NOT all_near").select("key"), "key", "left_semi")
-    a, b = (rest.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "of", "near"))) for x in "ab")
-    crossing = F.expr("node_a < node_b AND group_a <> group_b AND NOT (near_a AND near_b)")
-    far = a.join(b, "key").where(crossing & _plausible("of_a", "of_b", percent))
-    far = stored(far.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "far-pairs")
-
-    if not far.isEmpty():
-        by_hub = by_hub.union(_linked_pairs(far, _shingle_sets(docs, far, words), percent))
+    # Members that met under one hub and are in different groups, against each other.
+    group = F.coalesce("component", "node").alias("group")
+    members_by_hub = crowded.join(groups, "node", "left").select("hub", "node", group)
+    by_hub = stored(_linked_members(members_by_hub, sets, percent), "member-links")
     if not by_hub.isEmpty():
         groups = connected_components(links.union(by_hub))
 
