@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from settlekit.schemas import TABLES
 from settlekit.sources.delimited import load_delimited, load_table, save_delimited
@@ -34,7 +37,6 @@ def test_order_survives_many_files(spark, scratch):
     df = spark.range(500).selectExpr("cast(id as string) as report", "cast(499 - id as bigint) as n_rows")
     ordered = df.repartition(7).orderBy("n_rows")
     save_delimited(ordered, f"{scratch}/ordered")
-    from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("n_rows", T.LongType())])
     back = load_delimited(spark, f"{scratch}/ordered", schema)
@@ -46,7 +48,6 @@ def test_export_with_limit(spark, scratch):
     written = export_reports({"a": df, "b": df}, scratch, limit=10)
     assert written == [("a", 10), ("b", 10)]
     export_reports({"a": df}, scratch, limit=5)
-    from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("n_rows", T.LongType())])
     assert [r["n_rows"] for r in load_delimited(spark, f"{scratch}/a", schema).collect()] == [0, 1, 2, 3, 4]
@@ -59,3 +60,14 @@ def test_binding_by_name_ignores_extra_and_order(spark):
     assert typed.first()["value"] == Decimal("0.020000")
     with pytest.raises(MissingColumnError, match="rate_card"):
         conform(df.drop("rule"), "rate_card")
+
+
+def test_every_file_binds_its_own_header(spark, scratch):
+    schema = T.StructType([T.StructField("rule", T.StringType()), T.StructField("note", T.StringType())])
+    os.makedirs(f"{scratch}/mixed")
+    for name, text in (("a", "rule,note\nr1,n1\n"), ("b", "note,rule\nn2,r2\n")):
+        with open(f"{scratch}/mixed/{name}.csv", "w") as out:
+            out.write(text)
+    for line_breaks in (True, False):
+        rows = load_delimited(spark, f"{scratch}/mixed", schema, line_breaks=line_breaks).collect()
+        assert sorted(map(tuple, rows)) == [("r1", "n1"), ("r2", "n2")]

@@ -51,3 +51,16 @@ def test_draw_matches_sql_and_known_value(spark):
     sql = " UNION ALL ".join(f"SELECT {draw_sql(42, 'cat', repr(k))}" for k in keys)
     assert got == [r[0] for r in duckdb.sql(sql).fetchall()]
     assert got[0] == 225638563
+
+
+def test_ratios_are_rounded_once(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from settlekit.functions.money import pct_half_up
+
+    cases = [("44999.99", "29999999.99", "0.1"), ("45000.00", "30000000.00", "0.2"), ("-45000.00", "30000000.00", "-0.2"), ("1", "0", None)]
+    df = spark.createDataFrame([(Decimal(n), Decimal(d)) for n, d, _ in cases], "n decimal(18,2), d decimal(18,2)")
+    got = [r[0] for r in df.select(pct_half_up("n", "d", 1, T.DecimalType(5, 1))).collect()]
+    assert got == [None if x is None else Decimal(x) for *_, x in cases]

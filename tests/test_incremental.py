@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from settlekit.operators import recon
-from settlekit.plans import incremental, jobs
+from settlekit.plans import incremental, jobs, runs
 from settlekit.sources.tables import tables
 
 IDENTITY = ["order_id", "seller_id", "_side"]
@@ -70,3 +73,32 @@ def test_ledger_catch_up_keeps_dates(spark, scratch):
     log = incremental.MergeLog(spark, f"{scratch}/bulk")
     before_payment = incremental.latest_versions(log.versions(until="2018-01-24"), ["invoice_id"])
     assert before_payment.where("invoice_id = 'A'").first()["paid_date"] is None
+
+
+def test_later_lines_orders_and_deliveries_are_taken_in(spark, sf0001, scratch):
+    t = tables(spark, sf0001)
+    early = F.crc32(F.coalesce("bill_line_id", F.lit(""))) % 3 != 0
+    orders = t.order_headers.where(F.crc32("order_id") % 10 != 0)
+    undelivered = F.when(F.crc32("order_id") % 10 == 1, None).otherwise(F.col("order_delivered_customer_date"))
+    before = {
+        "carrier_bill": t.carrier_bill.where(early & (F.col("received_at") < "2018-06-01")),
+        "order_headers": orders.withColumn("order_delivered_customer_date", undelivered),
+        "order_items": t.order_items,
+        "rate_card": t.rate_card,
+    }
+    for name, df in before.items():
+        df.write.parquet(f"{scratch}/before/{name}.parquet")
+    for source in (f"{scratch}/before", sf0001, sf0001):
+        got = incremental.run_incremental_recon(spark, source, f"{scratch}/table", period="month", catch_up=50)
+        assert _rows(got) == _rows(jobs.three_way_match_job(spark, source))
+
+
+def test_damaged_commit_log_is_an_error(spark, scratch):
+    assert incremental.MergeLog(spark, f"{scratch}/none").empty and runs.latest_run(spark, f"{scratch}/none") is None
+    os.makedirs(f"{scratch}/damaged/commits")
+    # A file damaged on purpose for the test.
+    with open(f"{scratch}/damaged/commits/part-0.parquet", "wb") as out:
+        out.write(b"not a table")
+    for read in (incremental.MergeLog, runs.latest_run):
+        with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+            read(spark, f"{scratch}/damaged")
