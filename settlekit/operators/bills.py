@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.hashing import unit_draw
+from settlekit.functions.money import money_sum
 from settlekit.schemas import MONEY, TABLES
 
 KEY = ["order_id", "seller_id"]
@@ -63,6 +64,86 @@ def phantom_bill_lines(carrier_bill: DataFrame, order_items: DataFrame, order_he
     )
 
 
+def phantom_line_rematch(carrier_bill: DataFrame, order_items: DataFrame) -> DataFrame:
+    """For each distinct bill line without an accrued key, the key it probably meant.
+
+    ``match_kind`` is ``ID_FORM`` when both ids agree but for outer blanks and
+    case, ``OTHER_SELLER`` when only the order does, else ``NONE``. Keys that
+    no line bills come first, then the nearest freight, then the smallest ids.
+    """
+    plain = lambda c: F.lower(F.trim(F.col(c)))
+    lines = carrier_bill.select("bill_line_id", *KEY, "billed_freight").distinct()
+    accrued = (
+        order_items.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+        .groupBy(*KEY)
+        .agg(money_sum("freight_value").alias("proposed_freight"))
+    )
+    unmatched = lines.join(accrued, KEY, "left_anti")
+    billed = carrier_bill.select(*KEY).distinct().withColumn("_billed", F.lit(True))
+    candidates = accrued.join(billed, KEY, "left").select(
+        plain("order_id").alias("_order"),
+        F.col("order_id").alias("proposed_order_id"),
+        F.col("seller_id").alias("proposed_seller_id"),
+        "proposed_freight",
+        F.coalesce("_billed", F.lit(False)).alias("already_billed"),
+    )
+    gap = F.abs(F.col("billed_freight") - F.col("proposed_freight"))
+    choice = F.struct(
+        F.coalesce(plain("seller_id") != plain("proposed_seller_id"), F.lit(True)).alias("other_seller"),
+        "already_billed",
+        gap.isNull().alias("no_gap"),
+        gap.alias("gap"),
+        "proposed_order_id",
+        "proposed_seller_id",
+        "proposed_freight",
+    )
+    best = (
+        unmatched.withColumn("_order", plain("order_id"))
+        .join(candidates, "_order")
+        .groupBy("bill_line_id")
+        .agg(F.min(choice).alias("_best"))
+    )
+    kind = (
+        F.when(F.col("_best").isNull(), F.lit("NONE"))
+        .when(F.col("_best.other_seller"), F.lit("OTHER_SELLER"))
+        .otherwise(F.lit("ID_FORM"))
+    )
+    return unmatched.join(best, "bill_line_id", "left").select(
+        "bill_line_id",
+        *KEY,
+        "billed_freight",
+        kind.alias("match_kind"),
+        "_best.proposed_order_id",
+        "_best.proposed_seller_id",
+        "_best.proposed_freight",
+        "_best.already_billed",
+    )
+
+
+def carrier_bill_cycle_times(carrier_bill: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Days from customer delivery to bill and from bill to receipt, per carrier and billing month.
+
+    Medians and 90th percentiles are exact. They are taken over whole days, so
+    an aggregate holds one count per distinct day, however many lines there are.
+    """
+    lines = carrier_bill.select("bill_line_id", "order_id", "carrier_id", "bill_date", "received_at").distinct()
+    deliveries = order_headers.select("order_id", "order_delivered_customer_date")
+    delays = lines.join(deliveries, "order_id", "left").select(
+        "carrier_id",
+        F.trunc("bill_date", "month").alias("bill_month"),
+        F.datediff("bill_date", F.to_date("order_delivered_customer_date")).alias("billing"),
+        F.datediff(F.to_date("received_at"), "bill_date").alias("receipt"),
+    )
+    return delays.groupBy("carrier_id", "bill_month").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("billing").alias("n_delivered"),
+        F.percentile("billing", 0.5).alias("median_delivery_to_bill"),
+        F.percentile("billing", 0.9).alias("p90_delivery_to_bill"),
+        F.percentile("receipt", 0.5).alias("median_bill_to_receipt"),
+        F.percentile("receipt", 0.9).alias("p90_bill_to_receipt"),
+    )
+
+
 def approx_keys_per_carrier(carrier_bill: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Lines and approximately distinct keys per carrier, in one scan.
 

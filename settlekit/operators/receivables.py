@@ -318,6 +318,42 @@ def _open_snapshots(ar_invoices: DataFrame, hi: Column) -> DataFrame:
     )
 
 
+def ar_rollforward(ar_invoices: DataFrame) -> DataFrame:
+    """Opening balance, invoices, collections, write-offs and closing balance per client and month start.
+
+    A period ends on a month start and holds the days since the one before. An
+    invoice closes when it is paid or written off, whichever is first (written
+    off if both), but never before its own date. Invoices with the same client
+    and periods are summed before they are spread over the periods between.
+    """
+    settled = F.least("paid_date", "writeoff_date")
+    closed = F.when(settled.isNotNull(), F.greatest("invoice_date", settled))
+    lost = F.coalesce(F.col("writeoff_date") == settled, F.lit(False))
+    summed = (
+        ar_invoices.where(F.col("invoice_date").isNotNull())
+        .groupBy(
+            "client_id",
+            _first_month_start_on_or_after(F.col("invoice_date")).alias("_issued"),
+            _first_month_start_on_or_after(closed).alias("_closed"),
+            lost.alias("_lost"),
+        )
+        .agg(money_sum0("invoice_amount").alias("_amount"))
+    )
+    last = F.broadcast(month_starts(ar_invoices).agg(F.max("as_of_date").alias("_last")))
+    periods = _month_starts_between(F.col("_issued"), F.least("_closed", "_last"))
+    rows = summed.crossJoin(last).withColumn("period_end", F.explode(periods))
+    end = F.col("period_end")
+    part = lambda condition: money_sum0(F.when(condition, F.col("_amount")))
+    totals = rows.groupBy("period_end", "client_id").agg(
+        part(end > F.col("_issued")).alias("opening_ar"),
+        part(end == F.col("_issued")).alias("invoiced"),
+        part((end == F.col("_closed")) & ~F.col("_lost")).alias("collected"),
+        part((end == F.col("_closed")) & F.col("_lost")).alias("written_off"),
+    )
+    closing = F.col("opening_ar") + F.col("invoiced") - F.col("collected") - F.col("written_off")
+    return totals.withColumn("closing_ar", closing.cast(MONEY))
+
+
 def monthly_ar_kpi_series(ar_invoices: DataFrame, ecl_matrix: DataFrame) -> DataFrame:
     """The receivables headline at every month start of the ledger's history.
 

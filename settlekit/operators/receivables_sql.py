@@ -272,3 +272,28 @@ SELECT client_id, CAST(current_terms AS INTEGER) AS current_terms, trailing_invo
             WHEN proposed_terms < current_terms THEN 'REDUCE'
             ELSE 'KEEP' END AS change
 FROM proposed ORDER BY trailing_invoiced DESC, client_id"""
+
+
+AR_ROLLFORWARD = f"""WITH {_snapshot_dates()},
+periods AS (SELECT as_of_date AS e, LAG(as_of_date) OVER (ORDER BY as_of_date) AS p FROM dates),
+closing AS (
+    SELECT client_id, invoice_date, COALESCE(invoice_amount, 0) AS amount,
+           CASE WHEN paid_date IS NULL AND writeoff_date IS NULL THEN NULL
+                ELSE GREATEST(invoice_date, LEAST(COALESCE(paid_date, writeoff_date), COALESCE(writeoff_date, paid_date)))
+           END AS closed,
+           writeoff_date IS NOT NULL AND (paid_date IS NULL OR writeoff_date <= paid_date) AS lost
+    FROM ar_invoices
+),
+parts AS (
+    SELECT e AS period_end, client_id,
+           CASE WHEN invoice_date <= p THEN amount ELSE 0 END AS opening,
+           CASE WHEN p IS NULL OR invoice_date > p THEN amount ELSE 0 END AS issued,
+           CASE WHEN closed <= e AND NOT lost THEN amount ELSE 0 END AS paid,
+           CASE WHEN closed <= e AND lost THEN amount ELSE 0 END AS written
+    FROM periods JOIN closing ON invoice_date <= e AND (p IS NULL OR closed IS NULL OR closed > p)
+)
+SELECT period_end, client_id,
+       CAST(SUM(opening) AS DECIMAL(18,2)) AS opening_ar, CAST(SUM(issued) AS DECIMAL(18,2)) AS invoiced,
+       CAST(SUM(paid) AS DECIMAL(18,2)) AS collected, CAST(SUM(written) AS DECIMAL(18,2)) AS written_off,
+       CAST(SUM(opening + issued - paid - written) AS DECIMAL(18,2)) AS closing_ar
+FROM parts GROUP BY period_end, client_id"""

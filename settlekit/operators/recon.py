@@ -14,6 +14,7 @@ A NULL id never pairs; such rows stay unpaired and keep their own group.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -373,6 +374,26 @@ def reconcile(
     return _classify(staged.crossJoin(F.broadcast(tolerance(rate_card))), keep)
 
 
+def recon_as_of(
+    order_items: DataFrame, order_headers: DataFrame, carrier_bill: DataFrame, rate_card: DataFrame, day: dt.date
+) -> DataFrame:
+    """The match as it stood when ``day`` ended, for month-end closes and audits.
+
+    Bill lines received later, items of orders purchased later and later
+    deliveries are left out. Order status and rate card are the current ones,
+    as no earlier state of them is kept.
+    """
+    midnight = F.lit(str(day + dt.timedelta(days=1))).cast("timestamp_ntz")
+    later = order_headers.where(F.col("order_purchase_timestamp") >= midnight).select("order_id")
+    delivered = F.col("order_delivered_customer_date")
+    return reconcile(
+        order_items.join(later, "order_id", "left_anti"),
+        order_headers.withColumn("order_delivered_customer_date", F.when(delivered < midnight, delivered)),
+        carrier_bill.where(F.col("received_at") < midnight),
+        rate_card,
+    )
+
+
 def tolerance_sensitivity(
     accrual: DataFrame,
     rollup: DataFrame,

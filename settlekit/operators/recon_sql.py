@@ -10,8 +10,10 @@ from __future__ import annotations
 from settlekit.functions.sql_text import ratio_sql
 
 
-def match_ctes(bill: str = "carrier_bill", tol: str | None = None) -> str:
-    """CTEs ``accrual``, ``bill_rollup`` and ``recon`` over a bill table or CTE named ``bill``."""
+def match_ctes(
+    bill: str = "carrier_bill", tol: str | None = None, items: str = "order_items", headers: str = "order_headers"
+) -> str:
+    """CTEs ``accrual``, ``bill_rollup`` and ``recon`` over tables or CTEs of the given names."""
     tol_cte = (
         f"tol AS (SELECT CAST({tol} AS DECIMAL(9,6)) AS tol)"
         if tol is not None
@@ -20,13 +22,13 @@ def match_ctes(bill: str = "carrier_bill", tol: str | None = None) -> str:
     return f"""
 accrued AS (
     SELECT order_id, seller_id, CAST(SUM(freight_value) AS DECIMAL(18,2)) AS sor_freight
-    FROM order_items GROUP BY order_id, seller_id
+    FROM {items} GROUP BY order_id, seller_id
 ),
 accrual AS (
     SELECT a.order_id, a.seller_id, a.sor_freight, h.order_status,
            COALESCE(h.order_status = 'delivered' AND h.order_delivered_customer_date IS NOT NULL, FALSE)
                AS is_delivered
-    FROM accrued a LEFT JOIN order_headers h ON a.order_id = h.order_id
+    FROM accrued a LEFT JOIN {headers} h ON a.order_id = h.order_id
 ),
 bill_rollup AS (
     SELECT order_id, seller_id, COUNT(*) AS bill_line_count,
@@ -272,3 +274,64 @@ grouped AS (
 SELECT carrier_id, purchase_month, n_keys, accrued, billed,
        {ratio_sql("billed", "accrued", 4, "DECIMAL(9,4)", scale=1)} AS billed_to_accrued
 FROM grouped ORDER BY carrier_id, purchase_month"""
+
+
+#: The match as known at the end of 2018-06-30.
+RECON_AS_OF = f"""WITH bill_then AS (
+    SELECT * FROM carrier_bill WHERE received_at < TIMESTAMP '2018-07-01'
+),
+headers_then AS (
+    SELECT order_id, order_status,
+           CASE WHEN order_delivered_customer_date < TIMESTAMP '2018-07-01' THEN order_delivered_customer_date END
+               AS order_delivered_customer_date
+    FROM order_headers
+),
+items_then AS (
+    SELECT i.* FROM order_items i
+    WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = i.order_id
+                      AND h.order_purchase_timestamp >= TIMESTAMP '2018-07-01')
+),
+{match_ctes("bill_then", items="items_then", headers="headers_then")} {MATCH_SELECT}"""
+
+CARRIER_BILL_CYCLE_TIMES = """WITH lines AS (
+    SELECT DISTINCT bill_line_id, order_id, carrier_id, bill_date, received_at FROM carrier_bill
+),
+delays AS (
+    SELECT l.carrier_id, CAST(date_trunc('month', l.bill_date) AS DATE) AS bill_month,
+           l.bill_date - CAST(h.order_delivered_customer_date AS DATE) AS billing,
+           CAST(l.received_at AS DATE) - l.bill_date AS receipt
+    FROM lines l LEFT JOIN order_headers h ON l.order_id = h.order_id
+)
+SELECT carrier_id, bill_month, COUNT(*) AS n_lines, COUNT(billing) AS n_delivered,
+       quantile_cont(CAST(billing AS DOUBLE), 0.5) AS median_delivery_to_bill,
+       quantile_cont(CAST(billing AS DOUBLE), 0.9) AS p90_delivery_to_bill,
+       quantile_cont(CAST(receipt AS DOUBLE), 0.5) AS median_bill_to_receipt,
+       quantile_cont(CAST(receipt AS DOUBLE), 0.9) AS p90_bill_to_receipt
+FROM delays GROUP BY carrier_id, bill_month"""
+
+PHANTOM_LINE_REMATCH = """WITH keys AS (
+    SELECT order_id, seller_id, CAST(SUM(freight_value) AS DECIMAL(18,2)) AS sor_freight
+    FROM order_items WHERE order_id IS NOT NULL AND seller_id IS NOT NULL GROUP BY order_id, seller_id
+),
+candidates AS (
+    SELECT k.*, EXISTS (SELECT 1 FROM carrier_bill b WHERE b.order_id = k.order_id AND b.seller_id = k.seller_id)
+               AS already_billed
+    FROM keys k
+),
+unmatched AS (
+    SELECT DISTINCT bill_line_id, order_id, seller_id, billed_freight FROM carrier_bill b
+    WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE b.order_id = k.order_id AND b.seller_id = k.seller_id)
+),
+proposals AS (
+    SELECT u.*, c.order_id AS proposed_order_id, c.seller_id AS proposed_seller_id, c.sor_freight AS proposed_freight,
+           c.already_billed, COALESCE(lower(trim(u.seller_id)) = lower(trim(c.seller_id)), FALSE) AS same_seller
+    FROM unmatched u LEFT JOIN candidates c ON lower(trim(u.order_id)) = lower(trim(c.order_id))
+)
+SELECT bill_line_id, order_id, seller_id, billed_freight,
+       CASE WHEN proposed_order_id IS NULL THEN 'NONE' WHEN same_seller THEN 'ID_FORM' ELSE 'OTHER_SELLER' END AS match_kind,
+       proposed_order_id, proposed_seller_id, proposed_freight, already_billed
+FROM proposals
+QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY bill_line_id
+    ORDER BY same_seller DESC, already_billed, ABS(billed_freight - proposed_freight) NULLS LAST,
+             proposed_order_id, proposed_seller_id) = 1"""

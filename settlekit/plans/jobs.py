@@ -10,12 +10,15 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.operators import (
     bills,
     breakdowns,
     controls,
+    forecast,
     invoicing,
     quality,
     receivables,
@@ -114,6 +117,11 @@ def three_way_match_job(spark: SparkSession, path: str) -> DataFrame:
     return match(tables(spark, path))
 
 
+def recon_as_of_job(spark: SparkSession, path: str, day: dt.date = dt.date(2018, 6, 30)) -> DataFrame:
+    t = tables(spark, path)
+    return recon.recon_as_of(t.order_items, t.order_headers, t.carrier_bill, t.rate_card, day)
+
+
 def recon_exceptions_job(spark: SparkSession, path: str) -> DataFrame:
     return recon.recon_exceptions(match(tables(spark, path)))
 
@@ -131,6 +139,16 @@ def phantom_bill_lines_job(spark: SparkSession, path: str) -> DataFrame:
     return bills.phantom_bill_lines(t.carrier_bill, t.order_items, t.order_headers)
 
 
+def phantom_line_rematch_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return bills.phantom_line_rematch(t.carrier_bill, t.order_items)
+
+
+def carrier_bill_cycle_times_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return bills.carrier_bill_cycle_times(t.carrier_bill, t.order_headers)
+
+
 def unbilled_by_seller_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return breakdowns.unbilled_by_seller(match(t), t.order_headers, t.sellers)
@@ -293,6 +311,15 @@ def monthly_ar_kpi_series_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.monthly_ar_kpi_series(t.ar_invoices, t.ecl_matrix)
 
 
+def ar_rollforward_job(spark: SparkSession, path: str) -> DataFrame:
+    return receivables.ar_rollforward(tables(spark, path).ar_invoices)
+
+
+def cash_collection_forecast_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return forecast.cash_collection_forecast(t.ar_invoices, snapshot(t))
+
+
 def dso_by_state_series_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.dso_by_state_series(tables(spark, path).ar_invoices)
 

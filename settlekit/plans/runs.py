@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.operators import controls, receivables, recon, review
+from settlekit.operators import controls, payments, receivables, recon, review
 from settlekit.plans import jobs
 from settlekit.session import checkpoint_root, work_dir
 from settlekit.sources.delimited import load_table
@@ -148,6 +148,18 @@ def reconciliation_scoring_run(spark: SparkSession, source: str, out: str, seed:
     return read_report(spark, out, "recall_by_type")
 
 
+def carrier_payment_run(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Write the payment proposal per bill line and its totals per carrier; return the proposal."""
+    t = tables(spark, source)
+    base = f"{out.rstrip('/')}/{_run_id()}"
+    payments.carrier_payment_lines(t.order_items, t.order_headers, t.carrier_bill, t.rate_card).write.parquet(
+        f"{base}/payment_lines"
+    )
+    proposal = spark.read.parquet(f"{base}/payment_lines")
+    payments.carrier_payment_totals(proposal).write.parquet(f"{base}/carrier_totals")
+    return proposal
+
+
 # -- jobs of (session, folder) ------------------------------------------------
 
 
@@ -161,6 +173,10 @@ def exception_review_run_job(spark: SparkSession, path: str) -> DataFrame:
     return exception_review_run(spark, path, work_dir(spark, "exception_review"), reports)
 
 
+def carrier_payment_run_job(spark: SparkSession, path: str) -> DataFrame:
+    return carrier_payment_run(spark, path, work_dir(spark, "carrier_payments"))
+
+
 def reconciliation_scoring_run_job(spark: SparkSession, path: str) -> DataFrame:
     return reconciliation_scoring_run(spark, path, work_dir(spark, "recall_report"))
 

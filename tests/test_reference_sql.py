@@ -7,18 +7,24 @@ import pytest
 from settlekit.operators import (
     controls_sql,
     invoicing_sql,
+    payments_sql,
     quality_sql,
     receivables_sql,
     recon_sql,
     review_sql,
 )
-from settlekit.plans import jobs
+from settlekit.plans import jobs, runs
 from tests.support import assert_same_rows, duck
 
 CASES = {
     "freight_accrual": (jobs.freight_accrual_job, recon_sql.FREIGHT_ACCRUAL),
     "bill_rollup": (jobs.bill_rollup_job, recon_sql.BILL_ROLLUP),
     "three_way_match": (jobs.three_way_match_job, recon_sql.THREE_WAY_MATCH),
+    "recon_as_of": (jobs.recon_as_of_job, recon_sql.RECON_AS_OF),
+    "carrier_bill_cycle_times": (jobs.carrier_bill_cycle_times_job, recon_sql.CARRIER_BILL_CYCLE_TIMES),
+    "phantom_line_rematch": (jobs.phantom_line_rematch_job, recon_sql.PHANTOM_LINE_REMATCH),
+    "carrier_payment_run": (runs.carrier_payment_run_job, payments_sql.CARRIER_PAYMENT_LINES),
+    "ar_rollforward": (jobs.ar_rollforward_job, receivables_sql.AR_ROLLFORWARD),
     "recon_exceptions": (jobs.recon_exceptions_job, recon_sql.RECON_EXCEPTIONS),
     "recon_summary": (jobs.recon_summary_job, recon_sql.RECON_SUMMARY),
     "duplicate_bill_lines": (jobs.duplicate_bill_lines_job, recon_sql.DUPLICATE_BILL_LINES),
@@ -85,7 +91,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     ["three_way_match", "recon_exceptions", "ar_aging_summary", "exception_review", "credit_terms",
      "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard",
      "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates", "seller_credit_limit_review",
-     "carrier_rate_drift"],
+     "carrier_rate_drift", "recon_as_of", "carrier_bill_cycle_times", "phantom_line_rematch", "carrier_payment_run",
+     "ar_rollforward"],
 )
 def test_odd_tables_match_reference_sql(spark, name):
     import os
