@@ -192,14 +192,16 @@ def fit(stats: DataFrame, counts: str = "text_counts") -> DataFrame:
         vectors["lang"].eqNullSafe(F.col("_lang")) & vectors["source"].eqNullSafe(F.col("_source")),
     )
     blocks = F.ceil(F.col("pool_rows") / BLOCK_ROWS)
+    dealt = pooled.select("pool", F.pmod(F.xxhash64("row"), blocks).alias("block"), "features")
     sums = (
-        pooled.select("pool", F.pmod(F.xxhash64("row"), blocks).alias("block"), "features")
-        .groupBy("pool", "block")
+        dealt.groupBy("pool", "block")
         .applyInPandas(_block_sums, ", ".join(["pool string", *(f"{c} double" for c in _SUMS)]))
     )
     features = F.col("features")
-    first = _models(_total(sums), HALF)
-    inner = pooled.join(first, "pool").where(
+    # Every block gets a copy of its pool's model, so a large pool is reweighted by as many tasks as it has blocks.
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+    first = _models(_total(sums), HALF).join(pools.select("pool", "pool_rows").distinct(), "pool")
+    inner = dealt.join(first.select("pool", every_block, "mean", "whitening"), ["pool", "block"]).where(
         squared_distance(features, F.col("mean"), F.col("whitening")) <= chi_square_quantile(REWEIGHT_QUANTILE, _P)
     )
     weighted = inner.select(
