@@ -153,7 +153,9 @@ def _linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")).join(
+        pairs.select("b").distinct(), "b", "left_semi"
+    )
     joined = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
     return joined.mapInArrow(compare, "a bigint, b bigint")
 
@@ -238,7 +240,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     hubs = stored(least.where("n > 1").select("key", F.col("hub").bitwiseXOR(order).alias("hub"), "n"), "hubs")
     met = stored(members.join(hubs, "key").where("node <> hub"), "members-with-hubs")
     stars = met.select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    near = stars.distinct().join(side("a"), "a").join(side("b"), "b").where(_plausible("of_a", "of_b", percent))
+    # Two documents may be hubs of each other, under different keys; they are compared once.
+    once = stars.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+    near = once.join(side("a"), "a").join(side("b"), "b").where(_plausible("of_a", "of_b", percent))
     pairs = stored(near.select("a", "b"), "hub-pairs")
     crowded = stored(met.where("n > 2").select("hub", "node").distinct(), "hub-members")
     sets = _shingle_sets(docs, pairs.union(crowded.select("hub", "node")), words)
