@@ -2,9 +2,8 @@
 
 A vocabulary of merged pairs orders its pieces by rank and gives no
 probabilities; pieces get log-probabilities by Zipf's law on that rank. A word
-is what stands between white space, marked with a leading ``▁``, and no piece
-reaches over two words. A character that no piece covers is written as byte
-pieces.
+comes with the spaces before it, which pieces hold as ``▁``. A character that
+no piece covers, such as a line feed, is written as byte pieces.
 
 Best segmentations maximise the sum of log-probabilities. Forward scores
 ``best[i]`` (the best segmentation of the first i characters) serve twice: for
@@ -40,8 +39,9 @@ class Pieces:
     def build(cls, texts: dict[int, str], byte_ids: list[int]) -> Pieces:
         """``texts`` are the normal pieces by id, in order of rank."""
         total = math.log(sum(1 / (rank + 1) for rank in range(len(texts))))
+        texts = {i: text.replace(MARK, " ") for i, text in texts.items()}
         known = {text: (i, -math.log(rank + 1) - total) for rank, (i, text) in enumerate(texts.items())}
-        contents = {i: text.replace(MARK, " ").encode() for i, text in texts.items()}
+        contents = {i: text.encode() for i, text in texts.items()}
         contents.update({i: bytes([b]) for b, i in enumerate(byte_ids)})
         rarest = min((score for _, score in known.values()), default=0.0)
         endings = dict.fromkeys(text[k:] for text in texts.values() for k in range(1, len(text)))
@@ -67,7 +67,7 @@ class Pieces:
         return end - 1, tuple(self.byte_ids[b] for b in octets), len(octets) * self.byte_score
 
     def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` stand for, words apart by one space."""
+        """The text that ``ids`` stand for, without the space that is put before every text."""
         return b"".join(map(self.contents.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
@@ -127,11 +127,11 @@ class Forward:
 
 
 def trie_order(words: list[str]) -> list[tuple[str, int]]:
-    """Marked words with their places, in the depth-first order of the trie that holds them all.
+    """Words with their places, in the depth-first order of the trie that holds them all.
 
     Moving a :class:`Forward` along it scores every node of the trie once.
     """
-    return sorted((MARK + word, place) for place, word in enumerate(words))
+    return sorted((word, place) for place, word in enumerate(words))
 
 
 def count_tokens(words: list[str], pieces: Pieces) -> list[int]:
@@ -176,12 +176,11 @@ def n_best(word: str, n: int, pieces: Pieces) -> list[tuple[float, list[int]]]:
     entry of the queue stands for at least one segmentation of its own with the
     score it promises, so no more entries are kept than results are missing.
     """
-    text = MARK + word
     lattice, best = [], [0.0]
-    for end in range(1, len(text) + 1):
-        lattice.append(_edges(text, end, pieces))
+    for end in range(1, len(word) + 1):
+        lattice.append(_edges(word, end, pieces))
         best.append(max(best[start] + score for start, _, score in lattice[-1]))
-    queue, found, pushed = [(-best[-1], 0, len(text), 0.0, None)], [], 0
+    queue, found, pushed = [(-best[-1], 0, len(word), 0.0, None)], [], 0
     while queue and len(found) < n:
         _, _, end, score, path = queue.pop(0)
         if not end:

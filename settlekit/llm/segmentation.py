@@ -1,8 +1,11 @@
 """Texts as SentencePiece ids: the N best segmentations, decoding, and token counts.
 
-White space separates words and counts as one space, so decoding gives the text
-with single spaces. Each partition works out every distinct word once and keeps
-it for later texts; nothing is shuffled and no text is cut.
+All white space is kept, so decoding gives back the exact text. As the model
+expects, one space is put before every text. Texts are cut only where no piece
+can reach across: before spaces that follow another character, and around line
+feeds, tabs, vertical tabs and form feeds. Each partition works out every
+distinct word with its spaces once and keeps it for later texts; nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -17,9 +20,29 @@ from pyspark.sql import DataFrame
 
 from settlekit.llm.pieces import Pieces, best_segmentations, count_tokens, n_best
 from settlekit.llm.shipping import shipped
-from settlekit.llm.word_arrays import WordTokens, text_blocks
+from settlekit.llm.word_arrays import TextBlock, WordTokens, text_blocks
 
 N_BEST = 3
+#: Characters that no piece joins with others.
+ALONE = np.zeros(256, dtype=bool)
+ALONE[[ord(c) for c in "\t\n\v\f"]] = True
+
+
+def after_space(block: TextBlock) -> TextBlock:
+    """``block`` with one space before every text that isn't empty."""
+    filled = np.diff(block.offsets) > 0
+    data = np.insert(block.data, block.offsets[:-1][filled], ord(" "))
+    return TextBlock(block.rows, data, block.offsets + np.append([0], np.cumsum(filled)))
+
+
+def spaced_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word with the spaces before it, and what stands alone: its text's index, start and end."""
+    space, alone = block.data == ord(" "), ALONE[block.data]
+    begins = np.ones(len(block.data), dtype=bool)
+    begins[1:] = (space[1:] & ~space[:-1]) | alone[1:] | alone[:-1]
+    begins[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
+    starts = np.flatnonzero(begins)
+    return np.searchsorted(block.offsets, starts, side="right") - 1, starts, np.append(starts, len(block.data))[1:]
 
 
 @lru_cache(maxsize=1)
@@ -30,7 +53,7 @@ def _pieces(model: str) -> Pieces:
 @lru_cache(maxsize=1)
 def _word_counts(model: str) -> WordTokens:
     """Token counts of words, kept while the worker process lives."""
-    return WordTokens(lambda words: [[n] for n in count_tokens(words, _pieces(model))])
+    return WordTokens(lambda words: [[n] for n in count_tokens(words, _pieces(model))], cut=spaced_words)
 
 
 @lru_cache(maxsize=1 << 16)
@@ -46,7 +69,9 @@ def _with_gap(ids: list[int], best: float, second: float) -> list[int]:
 @lru_cache(maxsize=1)
 def _word_segmentations(model: str) -> WordTokens:
     """Best segmentations of words, each after :func:`_with_gap`'s numbers, kept while the worker process lives."""
-    return WordTokens(lambda words: [_with_gap(*x) for x in best_segmentations(words, _pieces(model))], 1 << 19)
+    return WordTokens(
+        lambda words: [_with_gap(*x) for x in best_segmentations(words, _pieces(model))], 1 << 19, spaced_words
+    )
 
 
 def token_counts(docs: DataFrame, model: str) -> DataFrame:
@@ -57,10 +82,10 @@ def token_counts(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            text, _, counts = _word_counts(model).look_up(block)
+            text, _, counts = _word_counts(model).look_up(after_space(block))
             columns = [
                 block.rows.column("doc_id").cast(pa.int64()),
-                pa.array(np.bincount(text, minlength=block.n), pa.int64()),
+                pa.array(np.bincount(block.words()[0], minlength=block.n), pa.int64()),
                 pa.array(np.bincount(text, weights=counts, minlength=block.n).astype(np.int64)),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_tokens"])
@@ -103,9 +128,9 @@ def n_best_segmentations(docs: DataFrame, model: str, n: int = N_BEST) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in map(after_space, text_blocks(batches)):
             text, sizes, values = _word_segmentations(model).look_up(block)
-            _, word_starts, word_ends = block.words()
+            _, word_starts, word_ends = spaced_words(block)
             heads = np.cumsum(sizes) - sizes
             best, gaps = (values[heads + k].view(np.float32).astype(np.float64) for k in (0, 1))
             inside = np.ones(len(values), dtype=bool)

@@ -119,12 +119,18 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", max_byt
 class WordTokens:
     """Token ids of words, worked out once per distinct word and looked up with array operations.
 
-    ``encode`` turns a list of words into their lists of ids. What is known is
-    forgotten when it grows over ``max_words``, so memory stays bounded.
+    ``encode`` turns a list of words into their lists of ids; ``cut`` finds the
+    words of a block. What is known is forgotten when it grows over
+    ``max_words``, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_words: int = 1 << 20) -> None:
-        self.encode, self.max_words = encode, max_words
+    def __init__(
+        self,
+        encode: Callable[[list[str]], list[list[int]]],
+        max_words: int = 1 << 20,
+        cut: Callable[[TextBlock], tuple[np.ndarray, np.ndarray, np.ndarray]] = TextBlock.words,
+    ) -> None:
+        self.encode, self.max_words, self.cut = encode, max_words, cut
         self._forget()
 
     def _forget(self) -> None:
@@ -133,7 +139,7 @@ class WordTokens:
 
     def look_up(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the words of a block: text index and number of ids of each word, and all ids in order."""
-        text, starts, ends = block.words()
+        text, starts, ends = self.cut(block)
         if not len(text):
             return text, text, np.zeros(0, dtype=np.uint32)
         distinct, first, which = np.unique(

@@ -6,7 +6,6 @@ import itertools
 import json
 import math
 import os
-import re
 from collections import Counter
 
 import numpy as np
@@ -24,7 +23,7 @@ TINY = Pieces.build(dict(enumerate([MARK, "a", "b", "ab", "ba", MARK + "a", "aba
 
 
 def all_scores(word: str) -> list[float]:
-    text, scores = MARK + word, []
+    text, scores = " " + word, []
     for cuts in itertools.product([False, True], repeat=len(text) - 1):
         bounds = [0, *(i + 1 for i, cut in enumerate(cuts) if cut), len(text)]
         score = 0.0
@@ -40,9 +39,10 @@ def all_scores(word: str) -> list[float]:
 
 def test_n_best_equals_all_segmentations():
     words = ["".join(w) for n in range(1, 7) for w in itertools.product("ab", repeat=n)] + ["z", "azb", "é", "abzéab"]
-    counted = count_tokens(words, TINY)
-    for word, n, (ids, best, second) in zip(words, counted, best_segmentations(words, TINY), strict=True):
-        found, expected = n_best(word, 5, TINY), all_scores(word)
+    spaced = [" " + word for word in words]
+    counted = count_tokens(spaced, TINY)
+    for word, n, (ids, best, second) in zip(words, counted, best_segmentations(spaced, TINY), strict=True):
+        found, expected = n_best(" " + word, 5, TINY), all_scores(word)
         assert np.allclose([score for score, _ in found], expected[:5]) and len(found) == min(5, len(expected))
         assert len({tuple(i) for _, i in found}) == len(found)
         assert all(TINY.decode(i) == word for _, i in found)
@@ -52,7 +52,7 @@ def test_n_best_equals_all_segmentations():
 
 def test_texts_decode_and_count(spark, odd_docs, no_docs):
     encoded = segmentation.n_best_segmentations(odd_docs, MODEL).cache()
-    texts = {r.doc_id: " ".join(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in odd_docs.collect()}
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     back = segmentation.decoded(encoded, MODEL).collect()
     assert {r.doc_id for r in back} == set(texts) and all(r.text == texts[r.doc_id] for r in back)
     first = {r.doc_id: r.n for r in encoded.where("rank = 1").select("doc_id", (F.length("ids") / 4).alias("n")).collect()}
@@ -60,6 +60,13 @@ def test_texts_decode_and_count(spark, odd_docs, no_docs):
     assert segmentation.n_best_segmentations(no_docs, MODEL).count() == 0
 
 
+def test_white_space_is_kept(spark):
+    texts = ["def f(x):\n    if x:\n\t\treturn  1\r\n\n", "  two\n", "\n", " ", "a ▁b\x0b\x0c c "]
+    docs = table(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])
+    back = segmentation.decoded(segmentation.n_best_segmentations(docs, MODEL), MODEL).collect()
+    assert {r.doc_id for r in back} == set(range(len(texts))) and all(r.text == texts[r.doc_id] for r in back)
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     draw = np.random.default_rng(3)
     lengths = sorted(draw.integers(1, 100, 300).tolist(), reverse=True)
