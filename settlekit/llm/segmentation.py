@@ -77,6 +77,7 @@ def _word_segmentations(model: str) -> WordTokens:
 def token_counts(docs: DataFrame, model: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_words`` and ``n_tokens`` of the whole text; 0 for null and empty texts.
 
+    Tokens include all white space; words are what stands between it.
     ``model`` is the path of a SentencePiece model file that executors can read.
     """
 

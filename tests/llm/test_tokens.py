@@ -67,6 +67,14 @@ def test_white_space_is_kept(spark):
     assert {r.doc_id for r in back} == set(range(len(texts))) and all(r.text == texts[r.doc_id] for r in back)
 
 
+def test_token_counts_cover_white_space(spark):
+    texts = ["one", "one\none", "one\n\n\tone", "\n\n"]
+    docs = table(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])
+    found = {r.doc_id: (r.n_words, r.n_tokens) for r in segmentation.token_counts(docs, MODEL).collect()}
+    first, later = count_tokens([" one", "one"], Pieces.load(MODEL))
+    assert found == {0: (1, first), 1: (2, first + 1 + later), 2: (2, first + 3 + later), 3: (0, 3)}
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     draw = np.random.default_rng(3)
     lengths = sorted(draw.integers(1, 100, 300).tolist(), reverse=True)
