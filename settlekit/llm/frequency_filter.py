@@ -5,11 +5,16 @@ an n-gram is inserted once for every level up to its own, and reading it probes
 level after level until one is missing. Filters never miss what was inserted,
 and a false hit is rarer the higher the level.
 
-An n-gram enters the filter when it makes up at least one in ``MAX_NGRAMS`` of
-the training tokens. At most so many n-grams of each kind can do that, whatever
-the size of the corpus, which bounds the filter that is sent to the workers and
-the table of frequent words beside it. Rarer words share the remaining mass.
-Exact counts of rare words are looked up by a join.
+Every word and pair of the training texts enters the filter, so it grows with
+them. It is made of segments: a hash deals the n-grams to segments, executors
+build one segment at a time, and workers read a bounded part of the segments at
+a time, which answers all n-grams that belong to it. No process ever holds the
+whole filter.
+
+Exact counts of frequent words are in a table that is sent to the workers. A
+word is frequent when it makes up at least one in ``MAX_FREQUENT`` of the
+training tokens, which bounds the table; other exact counts are looked up by a
+join.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +32,22 @@ from settlekit.llm.shipping import shipped
 from settlekit.llm.word_arrays import FOLDED, TextBlock, mix, segment_hashes, text_blocks
 from settlekit.session import work_dir
 
-MAX_NGRAMS = 1 << 20
+MAX_FREQUENT = 1 << 20
+#: Training tokens for each segment beyond the first ``MIN_SEGMENTS``.
+SEGMENT_TOKENS = 1 << 20
+MIN_SEGMENTS = 64
+#: Bytes of segments that a worker reads at a time, and of texts that it scores with them.
+PART_BYTES = 1 << 25
+SCORED_BYTES = 1 << 23
 #: Ratio of neighbouring count levels.
 STEP = 1.25
 BITS_PER_ENTRY = 12
 PROBES = 4
-#: Share of a word's successors that word pairs predict, where the filter knows them.
+#: Weight of word pairs against single words, where the word before is known.
 PAIR_WEIGHT = 0.5
 
-#: What stands for the end of a text, and marks the sum of a word's frequent pairs.
+#: What stands for the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
-SUCCESSORS = np.uint64(0x14057B7EF767814F)
 
 
 def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -45,7 +56,7 @@ def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """Bits, and the count that the first level begins with."""
+    """Bits of one or more segments, and the count that the first level begins with."""
 
     bits: np.ndarray
     least: float
@@ -57,30 +68,89 @@ class FrequencyFilter:
         bits = np.zeros(size // 8, dtype=np.uint8)
         made = cls(bits, least)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in made._places(ngrams[levels >= level], level):
+            for place in _places(ngrams[levels >= level], level, np.uint64(size)):
                 np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
         return made
 
-    def _places(self, ngrams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        first = mix(ngrams + np.uint64(level * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
-        second = mix(first) | np.uint64(1)
-        for k in range(PROBES):
-            yield (first + np.uint64(k) * second) & np.uint64(len(self.bits) * 8 - 1)
+    def counts(self, ngrams: np.ndarray, starts: np.ndarray | None = None, sizes: np.ndarray | None = None) -> np.ndarray:
+        """The middle of each n-gram's level; 0 where it isn't in the filter.
 
-    def counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """The middle of each n-gram's level; 0 where it isn't in the filter."""
+        ``starts`` and ``sizes`` are the first bit and the number of bits of each
+        n-gram's segment; without them all bits are one segment.
+        """
         found, level = np.zeros(len(ngrams)), 0
         alive = np.arange(len(ngrams))
+        starts = np.zeros(len(ngrams), dtype=np.uint64) if starts is None else starts
+        sizes = np.full(len(ngrams), len(self.bits) * 8, dtype=np.uint64) if sizes is None else sizes
         while len(alive):
             level += 1
             hit = np.ones(len(alive), dtype=bool)
-            for place in self._places(ngrams[alive], level):
+            for place in _places(ngrams[alive], level, sizes[alive]):
+                place += starts[alive]
                 hit &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             alive = alive[hit]
             found[alive] = self.least * STEP ** (level - 0.5)
         return found
 
 
+def _places(ngrams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """The bits that stand for n-grams at a level, in segments of ``size`` bits, a power of two."""
+    first = mix(ngrams + np.uint64(level * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
+    second = mix(first) | np.uint64(1)
+    for k in range(PROBES):
+        yield (first + np.uint64(k) * second) & (size - np.uint64(1))
+
+
+def _segment(key: tuple, rows: pa.Table) -> pa.Table:
+    """One segment's bits from the counts of its n-grams, which may come in several rows each."""
+    ngrams, which = np.unique(rows.column("ngram").to_numpy().view(np.uint64), return_inverse=True)
+    counts = np.bincount(which, weights=rows.column("n").to_numpy())
+    bits = FrequencyFilter.build(ngrams, counts, 1.0).bits
+    return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+
+@dataclass(frozen=True)
+class SegmentedFilter:
+    """The parts of a filter, and for each segment: its part, and its first bit and number of bits there."""
+
+    parts: list[Broadcast]
+    part: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def send(cls, segments: DataFrame, n: int) -> SegmentedFilter:
+        """Send ``segments`` (``segment`` from 0 to ``n - 1`` and ``bits``) to the workers part by part."""
+        context = segments.sparkSession.sparkContext
+        made = cls([], np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.uint64), np.full(n, 8, dtype=np.uint64))
+        # The first byte of a part is empty and stands for segments without n-grams.
+        held, size = [b"\0"], 1
+        for row in segments.toLocalIterator():
+            if size > 1 and size + len(row.bits) > PART_BYTES:
+                made.parts.append(context.broadcast(b"".join(held)))
+                held, size = [b"\0"], 1
+            made.part[row.segment], made.starts[row.segment], made.sizes[row.segment] = len(made.parts), size * 8, len(row.bits) * 8
+            held.append(bytes(row.bits))
+            size += len(row.bits)
+        made.parts.append(context.broadcast(b"".join(held)))
+        return made
+
+    def counts(self, ngrams: np.ndarray) -> np.ndarray:
+        """As :meth:`FrequencyFilter.counts`, with one part in memory at a time."""
+        segment = ngrams.view(np.int64) % len(self.part)
+        order = np.argsort(self.part[segment], kind="stable")
+        bounds = np.searchsorted(self.part[segment[order]], np.arange(len(self.parts) + 1))
+        found = np.zeros(len(ngrams))
+        for k, part in enumerate(self.parts):
+            mine = order[bounds[k] : bounds[k + 1]]
+            if len(mine):
+                # ``part.value`` would stay in memory; an encrypted part has no file and is there already.
+                data = part.value if part._path is None else part.load_from_path(part._path)
+                bits = FrequencyFilter(np.frombuffer(data, dtype=np.uint8), 1.0)
+                found[mine] = bits.counts(ngrams[mine], self.starts[segment[mine]], self.sizes[segment[mine]])
+        return found
+
+
 def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Text index and hash of every token: the words with A-Z in lower case, then one end per text."""
     text, starts, ends = block.words()
@@ -96,19 +166,20 @@ def before(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _counted(docs: DataFrame, ngrams: Callable[[TextBlock], np.ndarray], names: list[str]) -> DataFrame:
-    """How often (``n``) each row of ``ngrams(block)`` occurs over all of ``docs``; ``names`` are its columns."""
+def _counted(docs: DataFrame, ngrams: Callable[[TextBlock], np.ndarray]) -> DataFrame:
+    """How often (``n``) each ``ngram`` of ``ngrams(block)`` occurs in blocks of ``docs``, one row per block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, max_bytes=1 << 23):
-            found = ngrams(block)
-            key = found[:, 0] if len(names) == 1 else pair(found[:, 0], found[:, 1])
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            columns = [pa.array(np.ascontiguousarray(found[first, k]).view(np.int64)) for k in range(len(names))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64())], [*names, "n"])
+            found, n = np.unique(ngrams(block), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["ngram", "n"])
+
+    return shipped(docs.select("text")).mapInArrow(run, "ngram bigint, n bigint")
+
 
-    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
-    return shipped(docs.select("text")).mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+def _pairs(block: TextBlock) -> np.ndarray:
+    text, hashes = tokens(block)
+    return pair(before(text, hashes), hashes)
 
 
 def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -141,52 +212,38 @@ def language_scores(docs: DataFrame, training: Column) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     taught = docs.where(F.coalesce(training, F.lit(False)))
-    words = stored(_counted(taught, lambda block: tokens(block)[1][:, None], ["ngram"]), "words")
+    words = stored(_counted(taught, lambda block: tokens(block)[1]).groupBy("ngram").agg(F.sum("n").alias("n")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(total / MAX_NGRAMS, 1.0)
+    least = max(total / MAX_FREQUENT, 1.0)
     frequent, counts = _arrays(words.where(F.col("n") >= least))
     known_words = spark.sparkContext.broadcast((frequent, counts))
 
-    def frequent_pairs(block: TextBlock) -> np.ndarray:
-        text, hashes = tokens(block)
-        previous, known = before(text, hashes), _find(known_words.value[0], hashes)[1]
-        known &= np.append([True], known[:-1]) | (previous == END)
-        return np.stack([previous[known], hashes[known]], axis=1)
-
-    pair_rows = _counted(taught, frequent_pairs, ["first", "second"]).where(F.col("n") >= least).toPandas()
-    firsts, seconds = (pair_rows[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("first", "second"))
-    pair_counts = pair_rows["n"].to_numpy(dtype=np.float64)
-    heads, which = np.unique(firsts, return_inverse=True)
-    followed = np.bincount(which, weights=pair_counts, minlength=len(heads))
-    model = FrequencyFilter.build(
-        np.concatenate([frequent, pair(firsts, seconds), pair(heads, np.full(len(heads), SUCCESSORS))]),
-        np.concatenate([counts, pair_counts, followed]),
-        least,
+    n_segments = MIN_SEGMENTS + total // SEGMENT_TOKENS
+    segments = (
+        _counted(taught, _pairs)
+        .union(words.select("ngram", "n"))
+        .groupBy(F.pmod("ngram", F.lit(n_segments)).cast("bigint").alias("segment"))
+        .applyInArrow(_segment, "segment bigint, bits binary")
     )
-    sent = spark.sparkContext.broadcast(model)
+    model = SegmentedFilter.send(stored(segments, "segments"), n_segments)
     mass = total + 0.5 * (distinct + 1)
-    rare_kinds = distinct - len(frequent) + 1
-    rare = (mass - counts.sum()) / mass / rare_kinds
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=SCORED_BYTES):
             text, hashes = tokens(block)
             table, exact = known_words.value
             distinct_words, which = np.unique(hashes, return_inverse=True)
             place, found = _find(table, distinct_words)
             log_base = np.where(found, np.log10(((exact[place] if len(exact) else 0) + 0.5) / mass), 0.0)[which]
             found = found[which]
-            read = sent.value.counts(distinct_words)
-            single = np.where(read > 0, read / mass, rare)[which]
             previous = before(text, hashes)
-            seen = np.where(previous == END, sent.value.counts(np.array([END]))[0], np.append([0.0], read[which][:-1]))
-            likely = single.copy()
-            open_ = np.flatnonzero(seen > 0)
-            heads, of_head = np.unique(previous[open_], return_inverse=True)
-            share = np.minimum(sent.value.counts(pair(heads, np.full(len(heads), SUCCESSORS)))[of_head] / seen[open_], 1.0)
-            open_, share = open_[share > 0], share[share > 0]
-            together = np.minimum(sent.value.counts(pair(previous[open_], hashes[open_])) / seen[open_], 1.0)
-            likely[open_] = PAIR_WEIGHT * together + (1 - PAIR_WEIGHT * share) * single[open_]
+            pairs, of_pair = np.unique(pair(previous, hashes), return_inverse=True)
+            read = model.counts(np.concatenate([distinct_words, [END], pairs]))
+            single, end, together = read[: len(distinct_words)][which], read[len(distinct_words)], read[len(distinct_words) + 1 :][of_pair]
+            seen = np.where(previous == END, end, np.append([0.0], single[:-1]))
+            single = np.minimum((single + 0.5) / mass, 1.0)
+            followed = np.minimum(together / np.maximum(seen, 1.0), 1.0)
+            likely = np.where(seen > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * single, single)
             per_text = lambda values: np.bincount(text, weights=values, minlength=block.n)
             unknown = hashes[~found].view(np.int64)
             offsets = np.append([0], np.cumsum(np.bincount(text[~found], minlength=block.n))).astype(np.int32)

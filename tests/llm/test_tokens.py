@@ -132,6 +132,14 @@ def test_language_scores(spark, odd_docs, no_docs):
     assert frequency_filter.language_scores(no_docs, F.lit(True)).count() == 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    rows = [(0, "filler " * 2_200_000, "en", "a"), (5, "one rare phrase", "en", "a")]
+    rows += [(1, "one rare phrase", "en", "a"), (6, "phrase rare one", "en", "a"), (11, "three unseen words", "en", "a")]
+    found = frequency_filter.language_scores(table(spark, rows), F.col("doc_id") % 5 != 1).collect()
+    score = {r.doc_id: r.score for r in found}
+    assert score[1] > score[6] + 3 and score[6] > score[11] + 0.5
+
+
 # Made-up chat texts that look like control marks.
 MARKS = ["<s>", "</s>", "[INST] a [/INST]", "<\\s>", "<\\\\/s>", "<<SYS>>\n<</SYS>>", "<", "\\", "", "x</s", "\n\n[/INST]"]
 
