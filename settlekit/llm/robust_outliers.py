@@ -7,13 +7,15 @@ form a vector, a minimum-covariance-determinant estimate describes the bulk of
 each language and source, and a vector whose squared Mahalanobis distance
 exceeds a chi-square quantile is rejected.
 
-The estimate covers all rows and no group meets in one task. Groups are dealt
-at random into blocks of about ``BLOCK_ROWS`` rows; each block finds its
-half-sample of least determinant by concentration steps; the half-samples'
-sums are pooled per group; one reweighting pass over all rows of the group
-then gives the final mean and covariance. Groups with fewer than ``MIN_ROWS``
-rows are pooled with the other small sources of their language, and small
-languages with each other; a pool that is still too small rejects nothing.
+The estimate covers all rows and no group meets in one task. Equal vectors of a
+group count once, so many copies of one text can't pass for the bulk. The
+vectors are dealt at random into blocks of about ``BLOCK_ROWS``; each block
+finds its half-sample of least determinant by concentration steps; the
+half-samples' sums are pooled per group; one reweighting pass over all vectors
+of the group then gives the final mean and covariance. Groups with fewer than
+``MIN_ROWS`` vectors are pooled with the other small sources of their language,
+and small languages with each other; a pool that is still too small rejects
+nothing.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_ROWS = 100
 BLOCK_ROWS = 4096
-HALF = 0.75
+HALF = 0.5
 REWEIGHT_QUANTILE = 0.975
 REJECT_QUANTILE = 1 - 1e-6
 
@@ -158,7 +160,7 @@ def _total(sums: DataFrame) -> DataFrame:
 
 
 def _pools(stats: DataFrame) -> DataFrame:
-    """For each language and source: the pool it is judged in, and that pool's number of blocks."""
+    """For each language and source: the pool it is judged in."""
     groups = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     small = F.col("n") < MIN_ROWS
     rest = F.sum(F.when(small, F.col("n")).otherwise(0)).over(Window.partitionBy("lang"))
@@ -167,32 +169,34 @@ def _pools(stats: DataFrame) -> DataFrame:
         .when(rest >= MIN_ROWS, F.to_json(F.struct("lang", F.lit(True).alias("small_sources"))))
         .otherwise(F.lit("small languages"))
     )
-    pooled = groups.withColumn("pool", pool)
-    totals = pooled.groupBy("pool").agg(F.sum("n").alias("pool_rows"))
-    return pooled.join(totals, "pool").select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), "pool", "pool_rows"
-    )
+    return groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), pool.alias("pool"))
 
 
 def fit(stats: DataFrame, counts: str = "text_counts") -> DataFrame:
     """One row per language and source: its pool's mean and whitening matrix.
 
     ``stats`` has ``lang``, ``source`` and the text counts of every document.
-    Its vectors are stored once in the session's shared work folder.
+    Its distinct vectors are stored in the session's shared work folder.
     """
     spark = stats.sparkSession
-    stored = work_dir(spark, "outlier-vectors")
-    stats.where(~base_failed(F.col(counts))).select(
-        "lang", "source", feature_vector(F.col(counts)).alias("features"), F.monotonically_increasing_id().alias("row")
-    ).write.parquet(stored)
-    vectors = spark.read.parquet(stored)
-    pools = _pools(vectors)
-    pooled = vectors.join(
-        pools.where(F.col("pool_rows") >= MIN_ROWS),
-        vectors["lang"].eqNullSafe(F.col("_lang")) & vectors["source"].eqNullSafe(F.col("_source")),
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        folder = work_dir(spark, name)
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    judged = stats.where(~base_failed(F.col(counts)))
+    vectors = stored(
+        judged.select("lang", "source", feature_vector(F.col(counts)).alias("features")).distinct(), "outlier-vectors"
     )
+    pools = _pools(vectors)
+    same = vectors["lang"].eqNullSafe(F.col("_lang")) & vectors["source"].eqNullSafe(F.col("_source"))
+    pooled = stored(vectors.join(pools, same).select("pool", "features").distinct(), "pooled-vectors")
+    sizes = pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_rows")).where(F.col("pool_rows") >= MIN_ROWS)
     blocks = F.ceil(F.col("pool_rows") / BLOCK_ROWS)
-    dealt = pooled.select("pool", F.pmod(F.xxhash64("row"), blocks).alias("block"), "features")
+    dealt = pooled.join(F.broadcast(sizes), "pool").select(
+        "pool", F.pmod(F.xxhash64("features"), blocks).alias("block"), "features"
+    )
     sums = (
         dealt.groupBy("pool", "block")
         .applyInPandas(_block_sums, ", ".join(["pool string", *(f"{c} double" for c in _SUMS)]))
@@ -200,7 +204,7 @@ def fit(stats: DataFrame, counts: str = "text_counts") -> DataFrame:
     features = F.col("features")
     # Every block gets a copy of its pool's model, so a large pool is reweighted by as many tasks as it has blocks.
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
-    first = _models(_total(sums), HALF).join(pools.select("pool", "pool_rows").distinct(), "pool")
+    first = _models(_total(sums), HALF).join(sizes, "pool")
     inner = dealt.join(first.select("pool", every_block, "mean", "whitening"), ["pool", "block"]).where(
         squared_distance(features, F.col("mean"), F.col("whitening")) <= chi_square_quantile(REWEIGHT_QUANTILE, _P)
     )
@@ -210,10 +214,8 @@ def fit(stats: DataFrame, counts: str = "text_counts") -> DataFrame:
         *(features[i].alias(f"s{i}") for i in range(_P)),
         *((features[i] * features[j]).alias(f"c{i}_{j}") for i, j in _PAIRS),
     )
-    models = work_dir(spark, "outlier-models")
     final = _models(_total(weighted), REWEIGHT_QUANTILE)
-    pools.join(final, "pool").select("_lang", "_source", "mean", "whitening").write.parquet(models)
-    return spark.read.parquet(models)
+    return stored(pools.join(final, "pool").select("_lang", "_source", "mean", "whitening"), "outlier-models")
 
 
 def judge(stats: DataFrame, models: DataFrame, counts: str = "text_counts", into: str = "verdict") -> DataFrame:

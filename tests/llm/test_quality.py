@@ -55,6 +55,23 @@ def test_outliers_go_and_the_bulk_stays(spark):
     assert robust_outliers.keep_good_documents(docs).columns == docs.columns
 
 
+def test_a_third_of_copies_does_not_set_the_bulk(spark):
+    good = [(i, prose(i, 100 + i % 50), "en", "a") for i in range(400)]
+    bad = [(1000 + i, junk(7, 120), "en", "a") for i in range(200)]
+    kept = {r.doc_id for r in robust_outliers.keep_good_documents(table(spark, good + bad)).collect()}
+    assert kept == {i for i, *_ in good}
+    copies = [(2000 + i, prose(7, 120), "en", "a") for i in range(200)]
+    kept = {r.doc_id for r in robust_outliers.keep_good_documents(table(spark, good + copies)).collect()}
+    assert kept == {i for i, *_ in good + copies}
+
+
+def test_a_third_of_varied_junk_goes(spark):
+    good = [(i, prose(i, 100 + i % 50), "en", "a") for i in range(400)]
+    bad = [(1000 + i, junk(i, 120), "en", "a") for i in range(200)]
+    kept = {r.doc_id for r in robust_outliers.keep_good_documents(table(spark, good + bad)).collect()}
+    assert kept == {i for i, *_ in good}
+
+
 def test_least_determinant_subset_leaves_out_a_cluster():
     draw = np.random.default_rng(1)
     rows = np.vstack([draw.normal(0, 0.2, (300, 5)), draw.normal(3, 0.05, (60, 5))])
