@@ -2,7 +2,9 @@ r"""Chat records of many layouts as one training format.
 
 Records are JSON texts. A record's layout is recognised by a fingerprint: the
 hash of its nested field paths, without types. Each known fingerprint selects a
-declared mapping that reads the record as canonical turns (role and text).
+declared mapping that reads the record as canonical turns (role and text). The
+fingerprint is taken from the record without its texts, so their length doesn't
+matter.
 
 Turns are written as ``<s>role`` + line feed + ``text</s>``. Strings that a
 model may read as control marks are guarded inside texts: a backslash is put
@@ -15,6 +17,7 @@ All steps are Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,12 @@ OPEN, CLOSE = "<s>", "</s>"
 #: What follows the first character of a control mark: <s>, </s>, [INST], [/INST], <<SYS>> and <</SYS>>.
 _REST = r"(?=/?s>|/?INST\]|</?SYS>>)"
 TURNS = "array<struct<role: string, text: string>>"
+#: A field name with its colon, or a string value. Nothing is tried again, so long strings need no stack.
+_NAME_OR_VALUE = r'(?s)"((?:[^"\\]++|\\.)*+)"(\s*+:)|"(?:[^"\\]++|\\.)*+"'
+#: An object without nested ones that is repeated at once.
+_REPEATED = r"(\{[^{}\[\]]*+\})(?:\s*+,\s*+\1)++"
+_DAMAGED = "_damaged"
+_READING = {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": _DAMAGED}
 
 
 @dataclass(frozen=True)
@@ -63,30 +72,51 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[A-Z]+(\([0-9, ]+\))?", "")
 
 
+def structure(record: Column) -> Column:
+    """A JSON record with empty texts, and with one of several equal objects in a row."""
+    return F.regexp_replace(F.regexp_replace(record, _NAME_OR_VALUE, '"$1"$2'), _REPEATED, "$1")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _turns(record: Column, layout: Layout) -> Column:
     if layout.messages:
         name, role, text = layout.messages
-        read = F.variant_get(record, f"$.{name}", f"array<struct<`{role}`: string, `{text}`: string>>")
+        fields = f"`{name}` array<struct<`{role}`: string, `{text}`: string>>"
         known = F.create_map(*(F.lit(x) for pair in layout.roles.items() for x in pair)) if layout.roles else None
         renamed = lambda r: F.coalesce(F.try_element_at(known, r), r) if known is not None else r
-        return F.transform(read, lambda m: F.struct(renamed(m[role]).alias("role"), F.coalesce(m[text], F.lit("")).alias("text")))
-    spoken: dict[str, list[Column]] = {}
-    for name, role in layout.fields:
-        spoken.setdefault(role, []).append(F.nullif(F.variant_get(record, f"$.{name}", "string"), F.lit("")))
-    return F.array(*(F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *texts).alias("text")) for role, texts in spoken.items()))
+        turns = lambda read: F.transform(
+            read[name], lambda m: F.struct(renamed(m[role]).alias("role"), F.coalesce(m[text], F.lit("")).alias("text"))
+        )
+    else:
+        fields = ", ".join(f"`{name}` string" for name, _ in layout.fields)
+        spoken: dict[str, list[str]] = {}
+        for name, role in layout.fields:
+            spoken.setdefault(role, []).append(name)
+        joined = lambda read, names: F.concat_ws("\n\n", *(F.nullif(read[name], F.lit("")) for name in names))
+        turns = lambda read: F.array(
+            *(F.struct(F.lit(role).alias("role"), joined(read, names).alias("text")) for role, names in spoken.items())
+        )
+    read = F.from_json(record, f"{fields}, {_DAMAGED} string", _READING)
+    return _once(read, lambda x: F.when(x[_DAMAGED].isNull(), turns(x).cast(TURNS)))
 
 
 def canonical_turns(record: Column, layouts: list[Layout] | None = None) -> Column:
     """The turns of a JSON record; null where it is no JSON or no layout has its fingerprint."""
-    parsed = F.try_parse_json(record)
-    fingerprint = F.xxhash64(field_paths(parsed))
-    turns = F.when(F.lit(False), F.lit(None).cast(TURNS))
-    for layout in layouts or LAYOUTS:
-        turns = turns.when(fingerprint == F.xxhash64(F.lit(layout.paths)), _turns(parsed, layout).cast(TURNS))
-        if layout.messages:
-            empty = F.xxhash64(F.lit(f"OBJECT<{layout.messages[0]}: ARRAY<VOID>>"))
-            turns = turns.when(fingerprint == empty, F.array().cast(TURNS))
-    return turns
+
+    def chosen(fingerprint: Column) -> Column:
+        turns = F.when(F.lit(False), F.lit(None).cast(TURNS))
+        for layout in layouts or LAYOUTS:
+            turns = turns.when(fingerprint == F.xxhash64(F.lit(layout.paths)), _turns(record, layout))
+            if layout.messages:
+                empty = F.xxhash64(F.lit(f"OBJECT<{layout.messages[0]}: ARRAY<VOID>>"))
+                turns = turns.when(fingerprint == empty, F.array().cast(TURNS))
+        return turns
+
+    return _once(F.xxhash64(field_paths(F.try_parse_json(structure(record)))), chosen)
 
 
 def guarded(text: Column) -> Column:
@@ -172,9 +202,12 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line feed, text, line
     feed per turn), ``loss_chars`` and ``loss_sha256`` of the text under the loss
-    mask, and ``formatted_chars``.
+    mask, and ``formatted_chars``. A conversation that can't be formatted is an error.
     """
-    done = format_records(conversation_records(conversations))
+    failed = F.raise_error(F.concat(F.lit("Can't format conversation "), F.coalesce(F.col("conv_id").cast("string"), F.lit("null"))))
+    done = format_records(conversation_records(conversations)).withColumn(
+        "formatted", F.coalesce("formatted", failed.cast("string"))
+    )
     turns = read_turns(F.col("formatted"))
     back = done.select("conv_id", "formatted", turns.alias("turns"), trained_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))

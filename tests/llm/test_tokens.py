@@ -177,6 +177,16 @@ def test_conversations_with_null_roles_texts_and_repeated_turns(spark):
     assert found[1].loss_chars == 0
 
 
+def test_very_long_texts_are_formatted(spark):
+    # Made-up turns: a text over 20 million characters with quotes and backslashes.
+    rows = spark.range(2).select(
+        F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("assistant").alias("role"),
+        F.when(F.col("id") == 0, F.repeat(F.lit('a"\\b{'), 4_100_000)).otherwise(F.lit("end")).alias("text"),
+    )
+    found = chat_format.formatted_conversations(rows).first()
+    assert (found.n_turns, found.loss_chars) == (2, 5 * 4_100_000 + 3)
+
+
 def test_pipeline_keeps_document_columns(spark, sf0001):
     import corpus_pipeline
 
