@@ -8,6 +8,7 @@ folder that all executors see, by default the one that the environment variable
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from settlekit.llm import (
     repeated_lines,
     robust_outliers,
     segmentation,
+    vector_clusters,
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -105,3 +107,19 @@ def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Words and unigram tokens of every document."""
     return segmentation.token_counts(read(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with its cluster's inertia and a digest of the centroid."""
+    found, model = vector_clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    inertia = model.inertia if model else []
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in model.centroids] if model else []
+    of_cluster = lambda values, kind: F.array(*map(F.lit, values)).cast(f"array<{kind}>")[F.col("cluster")]
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(inertia)).cast("bigint").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
