@@ -23,6 +23,7 @@ from settlekit.llm import (
     repeated_lines,
     robust_outliers,
     segmentation,
+    toxic_spans,
     vector_clusters,
 )
 
@@ -38,9 +39,9 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
-def fold(doc_id: Column) -> Column:
-    """A document's fold from 0 to 4, from a checksum of its id."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5
+def fold(doc_id: Column, folds: int = 5) -> Column:
+    """A document's fold from 0 to ``folds`` - 1, from a checksum of its id."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +124,17 @@ def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(sum(inertia)).cast("bigint").alias("inertia"),
         of_cluster(digests, "string").alias("centroid_sha256"),
     )
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels of three quarters of them, and its number of toxic spans."""
+    docs = read(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = toxic_spans.fit(docs, read(spark, folder, "labels").where(~held_out))
+    return toxic_spans.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxic_spans.CUT).cast("int").alias("predicted"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+    )
