@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from settlekit.llm import chat_format, frequency_filter, packing, segmentation
@@ -108,27 +109,35 @@ def test_packed_documents_hold_every_token_once(spark, odd_docs, no_docs):
 
 def test_filter_never_misses_and_keeps_levels():
     ngrams = frequency_filter.mix(np.arange(1, 5001, dtype=np.uint64))
-    counts = np.random.default_rng(2).pareto(1, 5000) * 3 + 3
-    made = frequency_filter.FrequencyFilter.build(ngrams, counts, 3.0)
+    counts = np.floor(np.random.default_rng(2).pareto(1, 5000) * 3 + 1)
+    made = frequency_filter.FrequencyFilter.build(ngrams, counts)
     read = made.counts(ngrams)
-    assert (read >= counts / frequency_filter.STEP).all()
+    assert (read >= counts / frequency_filter.STEP).all() and np.mean(read[counts < 5] == counts[counts < 5]) > 0.97
     assert np.mean(read <= counts * frequency_filter.STEP) > 0.97
     assert np.mean(made.counts(frequency_filter.mix(np.arange(9000, 19000, dtype=np.uint64))) > 0) < 0.02
 
 
-def test_language_scores(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("least_frequent_pair", [2, 4096])
+def test_language_scores(spark, odd_docs, no_docs, monkeypatch, least_frequent_pair):
+    monkeypatch.setattr(frequency_filter, "MIN_FREQUENT_PAIR", least_frequent_pair)
     found = frequency_filter.language_scores(odd_docs, F.col("doc_id") % 5 != 1).collect()
     rows = [(r.doc_id, (r.text or "").encode().lower().split() + [b""]) for r in odd_docs.collect()]
     counts = Counter(w for i, words in rows if i % 5 != 1 for w in words)
-    total, expected = sum(counts.values()), {}
+    pairs = Counter(p for i, words in rows if i % 5 != 1 for p in zip([b"", *words], words))
+    total, expected, exact = sum(counts.values()), {}, {}
     for i, words in rows:
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
+        alone = {w: (counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1)) for w in words}
+        base = sum(math.log10(alone[w]) for w in words)
         expected[i] = (i % 5 == 1, len(words), sum(counts[w] > 0 for w in words), base)
+        mixed = ((alone[w] + pairs[v, w] / counts[v]) / 2 if counts[v] else alone[w] for v, w in zip([b"", *words], words))
+        exact[i] = sum(map(math.log10, mixed))
     assert len(found) == len(rows)
     for r in found:
         held_out, n, known, base = expected[r.doc_id]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out, n, known, total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score <= 0
+        # Levels are at most 12% off; false hits are rare.
+        assert abs(r.score - exact[r.doc_id]) <= 0.05 * n
     assert frequency_filter.language_scores(no_docs, F.lit(True)).count() == 0
 
 
