@@ -6,14 +6,16 @@ two sets of similarity s differ in a share 1 - s of the positions. Signatures
 are cut into ``CHUNKS`` chunks. If two of them differ in fewer than
 ``2 * CHUNKS`` positions, some chunk has one error at most (pigeonhole), so a
 key is made for every chunk and every position left out of it, and such pairs
-meet under a key for certain. At similarity 0.8 a pair meets under no key about
-twice in a million times.
+meet under a key for certain. Pairs further apart may still meet and are looked
+at up to ``MAX_DISTANCE``. At similarity 0.8, the least that links, both steps
+together miss a pair about three times in a million.
 
 Documents with equal sets are one class and are compared once. All members of
 a key are first compared with a few hubs, which joins large groups of near
 copies without listing their pairs. Only where a hub's members end up in
 different groups are they compared with each other, in blocks, by counting
 common shingles with matrix products. Every link is confirmed on the full sets.
+Texts are read where they are and never shuffled.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ MAX_DISTANCE = 24
 HUBS = 4
 #: Members of a hub that are compared with others at once.
 BLOCK_ROWS = 512
+#: Bits of the map that tells most documents that need no set from those that do; its size never grows.
+MAP_BITS = 1 << 26
+#: Bytes of each shingle's hash in a set: two sets of 20,000 shingles share a wrong one in 2,500 comparisons.
+HASH_BYTES = 5
 
 _POSITIONS = CHUNKS * WIDTH
 _FACTORS = mix(np.arange(1, _POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -118,27 +124,50 @@ def _plausible(a: str, b: str, percent: int) -> Column:
 
 
 def _shingle_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Stored ``node`` and ``shingles`` (sorted 64-bit hashes) of every document in ``pairs``."""
+    """Stored ``node`` and ``shingles`` (distinct hashes) of every document in ``pairs``, and of a few others.
+
+    The documents are picked by a map of hashed ids that is sent to all workers.
+    When very many are needed it lets more of the others pass; joins drop them.
+    """
     folder = work_dir(docs.sparkSession, "shingle-sets")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    place = lambda node: F.pmod(F.xxhash64(node), F.lit(MAP_BITS))
+    needed = pairs.select(F.explode(F.array(place(F.col("a")), place(F.col("b")))).alias("place"))
+    longs = needed.groupBy((F.col("place") / 64).cast("int").alias("k")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS INT))")).alias("bits")
+    ).toPandas()
+    marked = np.zeros(MAP_BITS // 64, dtype=np.int64)
+    marked[longs["k"].to_numpy(dtype=np.int64)] = longs["bits"].to_numpy(dtype=np.int64)
+    sent = docs.sparkSession.sparkContext.broadcast(marked.view(np.uint64))
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        def chosen() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                place = batch.column("place").to_numpy().astype(np.uint64)
+                yield batch.filter(pa.array(sent.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1))
+
+        for block in text_blocks(chosen()):
             text, shingles = shingle_sets(block, words)
-            shingles = shingles[np.lexsort((shingles, text))]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=block.n))]) * 8
+            ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=block.n))]) * HASH_BYTES
+            short = np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
             sets = pa.Array.from_buffers(
-                pa.large_binary(), block.n, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(shingles)]
+                pa.large_binary(), block.n, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(short)]
             )
             yield pa.RecordBatch.from_arrays([block.rows.column("node"), sets.cast(pa.binary())], ["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
-    shipped(texts).mapInArrow(collect_sets, "node bigint, shingles binary").write.parquet(folder)
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("node"), "text")
+    shipped(texts.withColumn("place", place(F.col("node")))).mapInArrow(collect_sets, "node bigint, shingles binary").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
 def _unpack(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in column]
+    """The sets of a column, each sorted."""
+    found = []
+    for packed in column:
+        short = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(-1, HASH_BYTES)
+        whole = np.zeros((len(short), 8), dtype=np.uint8)
+        whole[:, :HASH_BYTES] = short
+        found.append(np.sort(whole.view(np.uint64).ravel()))
+    return found
 
 
 def _linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,9 +182,7 @@ def _linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")).join(
-        pairs.select("b").distinct(), "b", "left_semi"
-    )
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     joined = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
     return joined.mapInArrow(compare, "a bigint, b bigint")
 
