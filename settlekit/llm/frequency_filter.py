@@ -13,7 +13,7 @@ its score by single words plus the logarithms of those factors.
 Every pair of the training texts enters the filter, so it grows with them. It
 is made of segments of bounded size; a hash deals the pairs to segments. Texts
 are not scored where they are: each pair to be looked up travels to its segment
-once, packed into eight bytes with all else that its factor needs, and only sums
+once, packed into seven bytes with all else that its factor needs, and only sums
 per text come back. No segment is read twice and no process holds more than one.
 
 Two tables of bounded size are sent to all workers: exact counts of words and
@@ -56,8 +56,8 @@ RARE_PAIR_WEIGHT = 0.1
 
 #: What stands for the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
-#: A packed pair is the lower bits of its hash and a value; the upper bits of the hash give its segment.
-VALUE_BITS, HASH_BITS = np.uint64(24), np.uint64(40)
+#: A packed pair is the lower bits of its hash and a value, in seven bytes; the upper bits of the hash give its segment.
+VALUE_BITS, HASH_BITS, PACKED_BYTES = np.uint64(16), np.uint64(40), 7
 _LOW = (np.uint64(1) << HASH_BITS) - np.uint64(1)
 _VALUE = (np.uint64(1) << VALUE_BITS) - np.uint64(1)
 
@@ -213,13 +213,20 @@ def _segments_of(pairs: np.ndarray, segments: int) -> np.ndarray:
     return ((pairs >> HASH_BITS) % np.uint64(segments)).astype(np.int64)
 
 
-def _slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``values`` between every two neighbouring ``bounds``."""
-    width = values.dtype.itemsize
-    data = pa.py_buffer(np.ascontiguousarray(values))
+def _slices(values: np.ndarray, bounds: np.ndarray, width: int = 8) -> pa.Array:
+    """The lowest ``width`` bytes of each of the ``values`` between every two neighbouring ``bounds``."""
+    data = pa.py_buffer(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize)[:, :width]))
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * width), data]).cast(pa.binary())
 
 
+def _unpacked(pairs: pa.Scalar) -> np.ndarray:
+    """Packed pairs as whole numbers."""
+    packed = np.frombuffer(pairs.as_buffer(), dtype=np.uint8).reshape(-1, PACKED_BYTES)
+    whole = np.zeros((len(packed), 8), dtype=np.uint8)
+    whole[:, :PACKED_BYTES] = packed
+    return whole.view(np.uint64).ravel()
+
+
 def _pair_filter(docs: DataFrame, segments: int, frequent: int) -> DataFrame:
     """Per segment with pairs: its ``bits``, and ``frequent`` pairs that occur at least that often, with their counts."""
 
@@ -228,20 +235,22 @@ def _pair_filter(docs: DataFrame, segments: int, frequent: int) -> DataFrame:
             text, hashes = tokens(block)
             return (pair(before(text, hashes), hashes),)
 
-        for (gathered,) in _gathered(batches, pairs):
-            # A very long text comes in parts, so that a pair's count always fits in its bits.
-            for part in np.array_split(gathered, 1 + (len(gathered) >> 23)):
-                found, n = np.unique(part, return_counts=True)
-                segment = _segments_of(found, segments)
-                order = np.argsort(segment, kind="stable")
-                packed = (found[order] & _LOW) << VALUE_BITS | n[order].astype(np.uint64)
-                bounds = np.searchsorted(segment[order], np.arange(segments + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(segments)), _slices(packed, bounds)], ["segment", "pairs"]
-                )
+        for (found,) in _gathered(batches, pairs):
+            found, n = np.unique(found, return_counts=True)
+            # A count too large for its bits is spread over several entries.
+            parts = -(-n // int(_VALUE))
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            found, n = np.repeat(found, parts), np.repeat(n // parts, parts) + (part < np.repeat(n % parts, parts))
+            segment = _segments_of(found, segments)
+            order = np.argsort(segment, kind="stable")
+            packed = (found[order] & _LOW) << VALUE_BITS | n[order].astype(np.uint64)
+            bounds = np.searchsorted(segment[order], np.arange(segments + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(segments)), _slices(packed, bounds, PACKED_BYTES)], ["segment", "pairs"]
+            )
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
-        packed = np.concatenate([np.frombuffer(r.as_buffer(), dtype=np.uint64) for r in rows.column("pairs")])
+        packed = np.concatenate([_unpacked(pairs) for pairs in rows.column("pairs")])
         distinct, which = np.unique(packed >> VALUE_BITS, return_inverse=True)
         counts = np.bincount(which, weights=packed & _VALUE)
         common = counts >= frequent
@@ -284,7 +293,7 @@ def _pair_factors(docs: DataFrame, filter_segments: DataFrame, segments: int, se
             each = known.weights(text, n, found)[1]
             pairs = pair(before(text, hashes), hashes)
             rest = ~known.pair(_placed(pairs, segments))[1]
-            value = ((each[rest] + 128) * (1 << 16)).astype(np.uint64)
+            value = ((each[rest] + 128) * 256).astype(np.uint64)
             return pairs[rest], value, np.bincount(text[rest], minlength=block.n), _prints(block)
 
         for number, (pairs, value, sizes, prints) in enumerate(_gathered(batches, events)):
@@ -300,8 +309,8 @@ def _pair_factors(docs: DataFrame, filter_segments: DataFrame, segments: int, se
                 [
                     pa.array(np.arange(segments)),
                     pa.array(np.full(segments, TaskContext.get().partitionId() << 32 | number)),
-                    _slices(packed, bounds),
-                    _slices(per_text, np.arange(segments + 1) * n),
+                    _slices(packed, bounds, PACKED_BYTES),
+                    _slices(per_text, np.arange(segments + 1) * n, 4),
                     _slices(prints, names),
                 ],
                 ["segment", "batch", "pairs", "sizes", "prints"],
@@ -311,9 +320,9 @@ def _pair_factors(docs: DataFrame, filter_segments: DataFrame, segments: int, se
         bits = [np.frombuffer(b.as_buffer(), dtype=np.uint8) for b in segment.column("bits")] or [np.zeros(8, dtype=np.uint8)]
         read, sums = FrequencyFilter(bits[0]), []
         for packed, sizes in zip(questions.column("pairs"), questions.column("sizes"), strict=True):
-            packed, sizes = np.frombuffer(packed.as_buffer(), dtype=np.uint64), np.frombuffer(sizes.as_buffer(), dtype=np.uint32)
+            packed, sizes = _unpacked(packed), np.frombuffer(sizes.as_buffer(), dtype=np.uint32)
             n = read.counts(packed >> VALUE_BITS)
-            factor = np.log10(1 + n * np.exp2((packed & _VALUE) / (1 << 16) - 128))
+            factor = np.log10(1 + n * np.exp2((packed & _VALUE) / 256 - 128))
             text = np.repeat(np.arange(len(sizes)), sizes)
             sums.append(np.bincount(text, weights=factor, minlength=len(sizes)).astype(np.float32).tobytes())
         return pa.table({"segment": questions.column("segment"), "batch": questions.column("batch"), "sums": sums, "prints": questions.column("prints")})
