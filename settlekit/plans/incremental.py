@@ -1,342 +1,145 @@
-"""Persisted tables kept current by merging batches by key, restartable after a stop.
-
-Both tables are merge-on-read: a base snapshot plus one delta folder per
-committed batch. A batch writes only the rows it changes into
-``deltas/batch=<id>`` (overwriting that folder, so a retried batch is
-idempotent) and then appends ``<id>`` to a commit log. Readers take, per row
-identity, the version of the latest committed batch; uncommitted deltas are
-ignored. A run resumes after the last committed batch, so no batch counts
-twice and none is lost. Every ``compact_every`` batches the current view is
-written as a new base, keeping reads short.
-
-The reconciliation table stores the bill rollup of each key inside its rows
-(line count, total, largest line, smallest carrier), which are mergeable
-aggregates: a new batch's rollup combines with the stored one by sum, max
-and min, so only the keys billed in a batch are re-matched.
+"""Persisted tables kept current by merging what is new, restartable after a stop.
+
+A table is a series of snapshots. Each merge reads the last committed one,
+joins it with its new rows, writes a whole new snapshot under the next number,
+and commits that number last. A merge that was stopped leaves an uncommitted
+folder, which the next attempt overwrites; readers never see it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from settlekit.operators import recon
-from settlekit.schemas import MONEY, TABLES
+from settlekit.operators import history, recon
+from settlekit.schemas import MONEY
+from settlekit.session import work_dir
 from settlekit.sources.tables import read_if_present, tables
 
 KEY = ["order_id", "seller_id"]
+ROLLUP = ["bill_line_count", "billed_total", "billed_unit", "carrier_id"]
 
 
-class MergeLog:
-    """The commit log of a merge-on-read table, read once and kept in step with each commit."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        commits = read_if_present(spark, f"{self.folder}/commits", "batch_id string, kind string")
-        # One row per committed batch: a short table.
-        rows = commits.collect() if commits is not None else []
-        self.bases = sorted(r["batch_id"] for r in rows if r["kind"] == "base")
-        self.deltas = sorted(r["batch_id"] for r in rows if r["kind"] == "delta")
-        self.accruals = {r["batch_id"] for r in rows if r["kind"] == "accrual"}
-
-    @property
-    def empty(self) -> bool:
-        return not self.bases
-
-    @property
-    def last(self) -> str | None:
-        return max(self.bases + self.deltas) if not self.empty else None
-
-    def commit(self, batch_id: str, kind: str) -> None:
-        self.spark.createDataFrame([(batch_id, kind)], "batch_id string, kind string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.folder}/commits")
-        {"base": self.bases, "delta": self.deltas}[kind].append(batch_id)
-
-    def stage(self, df: DataFrame, batch_id: str, kind: str) -> None:
-        """Write a base or delta version, replacing a failed attempt; readers ignore it until committed."""
-        folder = "base" if kind == "base" else "deltas"
-        df.withColumn("_version", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.folder}/{folder}/batch={batch_id}"
-        )
-
-    def write(self, df: DataFrame, batch_id: str, kind: str) -> None:
-        """Stage a version, then commit it."""
-        self.stage(df, batch_id, kind)
-        self.commit(batch_id, kind)
-
-    def note_accrual(self, state: str) -> None:
-        """Record which state of the accrual the table reflects; only the latest counts."""
-        self.spark.createDataFrame([(state, "accrual")], "batch_id string, kind string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.folder}/commits")
-        self.accruals = {state}
-
-    def commit_many(self, batch_ids: list[str], kind: str) -> None:
-        """Commit several staged batches with one append."""
-        rows = [(b, kind) for b in batch_ids]
-        self.spark.createDataFrame(rows, "batch_id string, kind string").coalesce(1).write.mode("append").parquet(
-            f"{self.folder}/commits"
-        )
-        (self.bases if kind == "base" else self.deltas).extend(batch_ids)
-
-    def versions(self, until: str | None = None) -> DataFrame:
-        """Every committed row version since the latest base (up to batch ``until``), with ``_version``."""
-        bases = [b for b in self.bases if until is None or b <= until]
-        base = max(bases)
-        paths = [f"{self.folder}/base/batch={base}"] + [
-            f"{self.folder}/deltas/batch={b}" for b in self.deltas if b > base and (until is None or b <= until)
-        ]
-        return self.spark.read.parquet(*paths)
-
-
-def committed_batches(spark: SparkSession, folder: str) -> list[str]:
-    """Ids of committed batches, in order."""
-    log = MergeLog(spark, folder)
-    return sorted(log.bases + log.deltas)
-
-
-def latest_versions(versions: DataFrame, identity: list[str]) -> DataFrame:
-    """Per row identity, the version with the largest ``_version``."""
-    ident = F.struct(*[F.col(c) for c in identity])
-    cols = [c for c in versions.columns if c != "_version"]
-    latest = versions.groupBy(ident.alias("_id")).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_version")).alias("_row")
-    )
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+@dataclass(frozen=True)
+class Snapshots:
+    """The committed snapshots of a table in ``folder``; each may consist of several named parts."""
 
+    spark: SparkSession
+    folder: str
 
-def current_view(spark: SparkSession, folder: str, identity: list[str]) -> DataFrame:
-    """The table as of the last committed batch: latest version per row identity."""
-    return latest_versions(MergeLog(spark, folder).versions(), identity)
+    def last(self) -> tuple[int, str]:
+        """Number and state of the last committed snapshot; 0 and an empty state if there is none."""
+        commits = read_if_present(self.spark, f"{self.folder}/commits", "number bigint, state string")
+        row = commits.agg(F.max(F.struct("number", "state")).alias("last")).first() if commits is not None else None
+        return tuple(row["last"]) if row and row["last"] else (0, "")
 
+    def read(self, part: str, number: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/snapshots/{number}/{part}")
 
-# -- reconciliation table -------------------------------------------------------
+    def write(self, df: DataFrame, part: str, number: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.folder}/snapshots/{number}/{part}")
+        return self.read(part, number)
 
+    def commit(self, number: int, state: str) -> None:
+        row = self.spark.createDataFrame([(number, state)], "number bigint, state string")
+        row.coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
 
-def _recon_identity(df: DataFrame) -> DataFrame:
-    """Rows of one key pair into one row; NULL-id rows never pair, so their side is part of the identity."""
-    paired_key = F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()
-    side = F.when(paired_key, F.lit(None).cast("string")).when(
-        F.col("bill_line_count").isNotNull(), F.lit("bill")
-    ).otherwise(F.lit("accrual"))
-    return df.withColumn("_side", side)
-
-
-def _rollup_merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine stored and new bill rollups per key (NULL ids group together)."""
-    cols = [*KEY, "bill_line_count", "billed_total", "billed_unit", "carrier_id"]
-    return (
-        previous.select(*cols)
-        .unionByName(batch.select(*cols))
-        .groupBy(*KEY)
-        .agg(
-            F.sum("bill_line_count").cast("bigint").alias("bill_line_count"),
-            F.sum("billed_total").cast(MONEY).alias("billed_total"),
-            F.max("billed_unit").cast(MONEY).alias("billed_unit"),
-            F.min("carrier_id").alias("carrier_id"),
-        )
-    )
 
+def _digest(df: DataFrame) -> F.Column:
+    """Aggregate that tells two sets of rows apart, whatever their order."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return F.concat_ws(":", F.count(F.lit(1)).cast("string"), total.cast("string"))
 
-def initial_recon(accrual: DataFrame, rate_card: DataFrame) -> DataFrame:
-    """The table before any bill line: the accrual matched against an empty bill."""
-    empty = recon.bill_rollup(
-        accrual.sparkSession.createDataFrame([], TABLES["carrier_bill"]).select(*KEY, "billed_freight", "carrier_id")
-    )
-    return _recon_identity(recon.three_way_match(accrual, empty, rate_card))
 
+# -- reconciliation table -------------------------------------------------------
 
-def recon_batch_rows(
-    log: MergeLog, accrual: DataFrame, rate_card: DataFrame, lines: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """``(old, new)``: the stored rows the batch replaces and their replacements.
 
-    Only the stored versions of the billed keys are read back: the key filter
-    runs before the latest-version aggregation. A key seen for the first time
-    replaces its accrual-only row; a NULL-id key only replaces its own bill row.
-    """
-    batch = recon.bill_rollup(lines.select(*KEY, "billed_freight", "carrier_id"))
-    keys = batch.select(*KEY).distinct()
-    versions = log.versions()
-    cond = versions["order_id"].eqNullSafe(keys["order_id"]) & versions["seller_id"].eqNullSafe(keys["seller_id"])
-    touched = latest_versions(versions.join(keys, cond, "left_semi"), [*KEY, "_side"])
-    previous = touched.where(F.col("bill_line_count").isNotNull())
-    merged = _rollup_merge(previous, batch)
-    touched_accrual = accrual.join(keys, KEY, "left_semi")
-    new = _recon_identity(recon.three_way_match(touched_accrual, merged, rate_card))
-    ident = [*KEY, "_side"]
-    same = F.struct(*[touched[c] for c in ident]).eqNullSafe(F.struct(*[new[c] for c in ident]))
-    old = touched.join(new.select(*ident), same, "left_semi")
-    return old, new
-
-
-def catch_up_recon(
-    log: MergeLog, accrual: DataFrame, rate_card: DataFrame, lines: DataFrame, batch_ids: list[str]
-) -> None:
-    """Merge many pending batches in one pass, keeping one table version per batch.
-
-    ``lines`` carry their batch id in ``_batch``. Lines are rolled up per key
-    and batch (map-side first), stacked under the stored rollup of each
-    touched key, and accumulated per key in batch order, so every (key,
-    batch) gets the rollup as it stood at the end of that batch. One match
-    over those rows and one partitioned write produce the delta of every
-    batch; the batches are then committed together. Reading the table up to
-    any batch gives the match of all lines received by then.
-    """
-    day_roll = lines.groupBy(*KEY, "_batch").agg(
+def merge_rollups(rollups: DataFrame) -> DataFrame:
+    """One rollup per key from several, which may cover different lines of it (NULL ids group together)."""
+    return rollups.groupBy(*KEY).agg(
+        F.sum("bill_line_count").cast("bigint").alias("bill_line_count"),
+        F.sum("billed_total").cast(MONEY).alias("billed_total"),
+        F.max("billed_unit").cast(MONEY).alias("billed_unit"),
+        F.min("carrier_id").alias("carrier_id"),
+    )
+
+
+def _daily_rollups(lines: DataFrame) -> DataFrame:
+    """The rollup of each key and day of receipt (``_day``)."""
+    return lines.groupBy(*KEY, "_day").agg(
         F.count(F.lit(1)).alias("bill_line_count"),
         F.sum("billed_freight").cast(MONEY).alias("billed_total"),
         F.max("billed_freight").cast(MONEY).alias("billed_unit"),
         F.min("carrier_id").alias("carrier_id"),
     )
-    keys = day_roll.select(*KEY).distinct()
-    versions = log.versions()
-    cond = versions["order_id"].eqNullSafe(keys["order_id"]) & versions["seller_id"].eqNullSafe(keys["seller_id"])
-    previous = (
-        latest_versions(versions.join(keys, cond, "left_semi"), [*KEY, "_side"])
-        .where(F.col("bill_line_count").isNotNull())
-        .select(*KEY, "bill_line_count", "billed_total", "billed_unit", "carrier_id", F.lit("").alias("_batch"))
-    )
-    # Rows per key are one per batch it was billed in (already rolled up), so the window stays small.
-    upto = Window.partitionBy(*KEY).orderBy("_batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
-        previous.unionByName(day_roll)
-        .select(
-            *KEY,
-            "_batch",
-            F.sum("bill_line_count").over(upto).cast("bigint").alias("bill_line_count"),
-            F.sum("billed_total").over(upto).cast(MONEY).alias("billed_total"),
-            F.max("billed_unit").over(upto).cast(MONEY).alias("billed_unit"),
-            F.min("carrier_id").over(upto).alias("carrier_id"),
-        )
-        .where(F.col("_batch") != "")
-    )
-    touched_accrual = accrual.join(keys, KEY, "left_semi")
-    rows = _recon_identity(recon.three_way_match(touched_accrual, running, rate_card, bill_keep=["_batch"]))
-    (
-        rows.withColumn("_version", F.col("_batch"))
-        .withColumnRenamed("_batch", "batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(f"{log.folder}/deltas")
-    )
-    log.commit_many(batch_ids, "delta")
-
-
-def merge_recon_batch(
-    log: MergeLog,
-    accrual: DataFrame,
-    rate_card: DataFrame,
-    lines: DataFrame,
-    batch_id: str,
-) -> None:
-    """Upsert the match rows of the keys billed in ``lines`` and commit ``batch_id``."""
-    _, new = recon_batch_rows(log, accrual, rate_card, lines)
-    log.write(new, batch_id, "delta")
 
 
-def _compact(log: MergeLog, batch_id: str, identity: list[str]) -> None:
-    log.write(latest_versions(log.versions(), identity), batch_id, "base")
+def _merge_bill(spark: SparkSession, source: str, folder: str, until: str | None) -> tuple[Snapshots, int]:
+    """Bring the match in ``folder`` up to date; return its snapshots and the number of the current one."""
+    t = tables(spark, source)
+    kept = Snapshots(spark, folder.rstrip("/"))
+    number, state = kept.last()
+    bill = t.carrier_bill.withColumn("_day", F.to_date("received_at"))
+    if until is not None:
+        bill = bill.where(F.coalesce(F.col("_day") <= F.lit(until).cast("date"), F.lit(True)))
+    accrual = kept.write(recon.freight_accrual(t.order_items, t.order_headers), "accrual", number + 1)
+    days = kept.write(bill.groupBy("_day").agg(_digest(bill).alias("digest")), "days", number + 1)
+    now = "/".join(df.agg(_digest(df)).first()[0] for df in (accrual, days, t.rate_card))
+    if now == state:
+        return kept, number
+    fresh = days
+    if number:
+        known = kept.read("days", number).select(F.col("_day").alias("day"), F.col("digest").alias("known"))
+        same = days.join(known, days["_day"].eqNullSafe(known["day"]) & (F.col("digest") == F.col("known")), "left_semi")
+        fresh = days.join(same.select(F.col("_day").alias("day")), F.col("_day").eqNullSafe(F.col("day")), "left_anti")
+    of_day = lambda rows, wanted: rows.join(
+        F.broadcast(wanted.select(F.col("_day").alias("day"))), F.col("_day").eqNullSafe(F.col("day")), "left_semi"
+    )
+    rollups = _daily_rollups(of_day(bill, fresh))
+    if number:
+        rollups = of_day(kept.read("rollups", number), same).select(*KEY, "_day", *ROLLUP).unionByName(rollups)
+    rollups = kept.write(rollups, "rollups", number + 1)
+    kept.write(recon.three_way_match(accrual, merge_rollups(rollups), t.rate_card), "match", number + 1)
+    kept.commit(number + 1, now)
+    return kept, number + 1
+
+
+def run_incremental_recon(spark: SparkSession, source: str, folder: str, until: str | None = None) -> DataFrame:
+    """Merge the bill lines of ``source`` into the reconciliation table in ``folder``, day of receipt by day.
+
+    The table keeps each key's rollup per day, so a merge reads the lines of
+    those days alone whose lines differ from what was merged: new days, days
+    with late lines, and days with replaced or withdrawn lines, which count as
+    never received. It also takes in changed orders, items and policy. With
+    ``until`` (a date such as ``2018-06-30``) later lines wait. Without any
+    change nothing is committed. Returns the match of all lines so far.
+    """
+    kept, number = _merge_bill(spark, source, folder, until)
+    return kept.read("match", number).select(*recon.MATCH_COLUMNS)
 
 
-def _fingerprint(df: DataFrame) -> str:
-    """A checksum of all rows in any order."""
-    total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
-    row = df.agg(F.count(F.lit(1)).alias("n"), total.alias("total")).first()
-    return f"{row['n']}:{row['total']}"
+def run_recon_history(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Bring the match in ``folder`` and each key's status history up to date; return the history.
 
+    The history comes from the daily rollups that the match keeps and the
+    orders' own dates; see :func:`settlekit.operators.history.status_history`.
+    """
+    t = tables(spark, source)
+    kept, number = _merge_bill(spark, source, folder, None)
+    rows = history.status_history(t.order_items, t.order_headers, kept.read("rollups", number), t.rate_card)
+    return kept.write(rows, "history", number)
 
-def _refresh_accrual(log: MergeLog, accrual: DataFrame, rate_card: DataFrame) -> None:
-    """Match the stored bill rollups against the accrual as it is now, as a new base."""
-    stored = latest_versions(log.versions(), [*KEY, "_side"]).where(F.col("bill_line_count").isNotNull())
-    rollup = stored.select(*KEY, "bill_line_count", "billed_total", "billed_unit", "carrier_id")
-    log.write(_recon_identity(recon.three_way_match(accrual, rollup, rate_card)), f"{log.last}~", "base")
 
+def recon_incremental_merge_job(spark: SparkSession, path: str) -> DataFrame:
+    """The match of the whole bill, merged into a new table."""
+    return run_incremental_recon(spark, path, work_dir(spark, "recon_table"))
 
-def _new_lines(bill: DataFrame, log: MergeLog, received: str) -> DataFrame:
-    """The lines of ``bill`` that no committed batch holds, each with its batch in ``_batch``.
 
-    ``bill`` has each line's calendar batch in ``_batch``. Batches whose number
-    of lines has not changed are not compared. Lines that come in after their
-    batch was committed form a batch of their own, after all committed ones.
-    """
-    if not log.deltas:
-        return bill
-    spark = log.spark
-    schema = T.StructType([*TABLES["carrier_bill"].fields, T.StructField("_period", T.StringType()),
-                           T.StructField("_batch", T.StringType())])
-    merged = spark.read.schema(schema).parquet(received).where(F.col("_batch").isin(*log.deltas))
-    before = merged.groupBy(F.col("_period").alias("_p")).agg(F.count(F.lit(1)).alias("_known"))
-    now = bill.groupBy("_batch").agg(F.count(F.lit(1)).alias("_n"))
-    # One short row per calendar period.
-    grown = [
-        r["_batch"]
-        for r in now.join(before, now["_batch"] == before["_p"], "left")
-        .where(F.coalesce("_known", F.lit(0)) != F.col("_n"))
-        .select("_batch")
-        .collect()
-    ]
-    known = merged.where(F.col("_period").isin(*grown)).select(*[F.col("_period" if c == "_batch" else c) for c in bill.columns])
-    return bill.where(F.col("_batch").isin(*grown)).exceptAll(known)
-
-
-def run_incremental_recon(
-    spark: SparkSession,
-    source: str,
-    folder: str,
-    period: str = "day",
-    compact_every: int = 30,
-    catch_up: int | None = None,
-) -> DataFrame:
-    """Merge the bill lines of ``source`` into the recon table at ``folder``, batch by batch.
-
-    Batches are the calendar ``period`` (``day`` or ``month``) of
-    ``received_at``. With ``catch_up`` set, pending batches are merged that
-    many at a time by :func:`catch_up_recon` (still one table version per
-    batch); otherwise one at a time. Every run takes in what has come since the
-    last one: lines of new batches, lines that arrived late for committed ones,
-    and changes of orders and items. A stopped run resumes after its last
-    committed batch. Returns the table's current rows.
-    """
-    t = tables(spark, source)
-    accrual = recon.freight_accrual(t.order_items, t.order_headers).checkpoint(eager=True)
-    fmt = "yyyy-MM-dd" if period == "day" else "yyyy-MM"
-    log = MergeLog(spark, folder)
-    received = f"{log.folder}/received"
-    state = _fingerprint(accrual)
-    if log.empty:
-        log.write(initial_recon(accrual, t.rate_card), "0000", "base")
-    elif state not in log.accruals:
-        _refresh_accrual(log, accrual, t.rate_card)
-    if state not in log.accruals:
-        log.note_accrual(state)
-    bill = t.carrier_bill.withColumn("_batch", F.coalesce(F.date_format("received_at", fmt), F.lit("0001")))
-    late = F.when(F.col("_period") > F.lit(log.last), F.col("_period")).otherwise(F.lit(f"{log.last}~+"))
-    new = _new_lines(bill, log, received).withColumnRenamed("_batch", "_period").withColumn("_batch", late)
-    staged = new.checkpoint(eager=True)
-    # The list of pending batch ids is one short row per calendar period.
-    pending = [r["_batch"] for r in staged.select("_batch").distinct().orderBy("_batch").collect()]
-    if pending:
-        # Stage the lines by batch, so each batch reads only its own partition.
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(received)
-    staged_schema = T.StructType([*TABLES["carrier_bill"].fields, T.StructField("_batch", T.StringType())])
-    bills = spark.read.schema(staged_schema).parquet(received) if pending else None
-    if catch_up:
-        for start in range(0, len(pending), catch_up):
-            group = pending[start : start + catch_up]
-            lines = bills.where(F.col("_batch").isin(*group))
-            catch_up_recon(log, accrual, t.rate_card, lines, group)
-            _compact(log, group[-1] + "~", [*KEY, "_side"])
-    else:
-        for i, batch_id in enumerate(pending, 1):
-            merge_recon_batch(log, accrual, t.rate_card, bills.where(F.col("_batch") == batch_id), batch_id)
-            if i % compact_every == 0:
-                _compact(log, batch_id, [*KEY, "_side"])
-    return latest_versions(log.versions(), [*KEY, "_side"]).select(*recon.MATCH_COLUMNS)
+def recon_history_run_job(spark: SparkSession, path: str) -> DataFrame:
+    """Since when each key has had its status, from a new reconciliation table."""
+    return run_recon_history(spark, path, work_dir(spark, "recon_table"))
 
 
 # -- receivables ledger ---------------------------------------------------------
@@ -354,91 +157,27 @@ LEDGER_COLUMNS = [
 ]
 
 
-def merge_ledger_extract(log: MergeLog, extract: DataFrame, batch_id: str) -> None:
-    """Upsert one extract by ``invoice_id``: new values win, and a NULL never clears a known date."""
-    spark = log.spark
-    ext = extract.select(*LEDGER_COLUMNS)
-    if log.empty:
-        log.write(spark.createDataFrame([], ext.schema), "0000", "base")
-    ids = ext.select("invoice_id").distinct()
-    touched = latest_versions(log.versions().join(ids, "invoice_id", "left_semi"), ["invoice_id"])
-    both = touched.select(*LEDGER_COLUMNS).withColumn("_new", F.lit(0)).unionByName(ext.withColumn("_new", F.lit(1)))
-    latest = F.max_by(F.struct(*[F.col(c) for c in LEDGER_COLUMNS]), F.col("_new"))
-    merged = both.groupBy("invoice_id").agg(
-        latest.alias("_row"),
-        F.max_by("paid_date", F.when(F.col("paid_date").isNotNull(), F.col("_new"))).alias("_paid"),
-        F.max_by("writeoff_date", F.when(F.col("writeoff_date").isNotNull(), F.col("_new"))).alias("_wo"),
-    )
-    dates = {"paid_date": F.col("_paid"), "writeoff_date": F.col("_wo")}
-    rows = merged.select(*[dates.get(c, F.col("_row")[c]).alias(c) for c in LEDGER_COLUMNS])
-    log.write(rows, batch_id, "delta")
-
-
-def catch_up_ledger(log: MergeLog, extracts: DataFrame, batch_ids: list[str]) -> None:
-    """Merge many pending extracts in one pass, keeping one table version per batch.
+def merge_ledger_extracts(spark: SparkSession, folder: str, extracts: DataFrame) -> DataFrame:
+    """Upsert ``extracts`` (ledger rows with a ``batch_id``) by invoice; return the ledger.
 
-    Each invoice's stored row and its extract rows are ordered by batch; at
-    every batch the invoice takes that batch's values, and each date keeps the
-    latest value known so far, so a NULL never clears a known date.
+    Only batches after the last merged one are read, all in one pass. The
+    latest batch's values win, and a NULL never clears a known date.
     """
-    spark = log.spark
-    ext = extracts.select(*LEDGER_COLUMNS, "batch_id")
-    if log.empty:
-        log.write(spark.createDataFrame([], ext.drop("batch_id").schema), "0000", "base")
-    ids = ext.select("invoice_id").distinct()
-    previous = latest_versions(log.versions().join(ids, "invoice_id", "left_semi"), ["invoice_id"]).select(
-        *LEDGER_COLUMNS, F.lit("").alias("batch_id")
-    )
-    # An invoice appears in few batches (issued, paid, written off), so each window is small.
-    upto = Window.partitionBy("invoice_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dates = {c: F.last(c, ignorenulls=True).over(upto) for c in ("paid_date", "writeoff_date")}
-    running = (
-        previous.unionByName(ext)
-        .select(*[dates.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS], "batch_id")
-        .where(F.col("batch_id") != "")
-    )
-    (
-        running.withColumn("_version", F.col("batch_id"))
-        .withColumnRenamed("batch_id", "batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(f"{log.folder}/deltas")
+    kept = Snapshots(spark, folder.rstrip("/"))
+    number, merged = kept.last()
+    rows = extracts.where(F.col("batch_id") > merged).select("batch_id", *LEDGER_COLUMNS)
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return kept.read("ledger", number) if number else rows.select(*LEDGER_COLUMNS)
+    if number:
+        rows = rows.unionByName(kept.read("ledger", number).withColumn("batch_id", F.lit("")))
+    known = lambda date: F.max_by(date, F.when(F.col(date).isNotNull(), F.col("batch_id")))
+    newest = rows.groupBy("invoice_id").agg(
+        F.max_by(F.struct(*LEDGER_COLUMNS), "batch_id").alias("row"),
+        known("paid_date").alias("paid_date"),
+        known("writeoff_date").alias("writeoff_date"),
     )
-    log.commit_many(batch_ids, "delta")
-
-
-def merge_ledger_extracts(
-    spark: SparkSession,
-    folder: str,
-    extracts: DataFrame,
-    compact_every: int = 12,
-    catch_up: int | None = None,
-) -> DataFrame:
-    """Merge extracts (with a ``batch_id`` column) in batch order, resuming after the last commit.
-
-    With ``catch_up`` set, pending extracts are merged that many at a time in
-    one pass each (one table version per batch); otherwise one at a time.
-    """
-    log = MergeLog(spark, folder)
-    start = log.last or ""
-    pending = [
-        r["batch_id"]
-        for r in extracts.where(F.col("batch_id") > start).select("batch_id").distinct().orderBy("batch_id").collect()
-    ]
-    if catch_up:
-        for first in range(0, len(pending), catch_up):
-            group = pending[first : first + catch_up]
-            catch_up_ledger(log, extracts.where(F.col("batch_id").isin(*group)), group)
-            _compact(log, group[-1] + "~", ["invoice_id"])
-    else:
-        for i, batch_id in enumerate(pending, 1):
-            merge_ledger_extract(log, extracts.where(F.col("batch_id") == batch_id), batch_id)
-            if i % compact_every == 0:
-                _compact(log, batch_id, ["invoice_id"])
-    return ledger_table(spark, folder)
-
-
-def ledger_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows of a merged receivables ledger."""
-    return current_view(spark, folder, ["invoice_id"]).select(*LEDGER_COLUMNS)
+    dates = ("paid_date", "writeoff_date")
+    ledger = kept.write(newest.select(*(F.col(c if c in dates else f"row.{c}") for c in LEDGER_COLUMNS)), "ledger", number + 1)
+    kept.commit(number + 1, latest)
+    return ledger

@@ -187,12 +187,6 @@ def export_reports_job(spark: SparkSession, path: str, limit: int | None = None)
     return counts_frame(spark, written)
 
 
-def recon_incremental_merge_job(spark: SparkSession, path: str) -> DataFrame:
-    from settlekit.plans.incremental import run_incremental_recon
-
-    return run_incremental_recon(spark, path, work_dir(spark, "recon_table"), period="day", catch_up=366)
-
-
 # -- billing inputs -------------------------------------------------------------
 
 

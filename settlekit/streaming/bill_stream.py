@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlekit.plans.incremental import MergeLog, initial_recon, latest_versions, recon_batch_rows
+from settlekit.operators import recon
+from settlekit.plans.incremental import ROLLUP, merge_rollups
 from settlekit.schemas import MONEY, TABLES
 from settlekit.session import checkpoint_root
+from settlekit.sources.tables import read_if_present
 
 KEY = ["order_id", "seller_id"]
 BILL_COLUMNS = [f.name for f in TABLES["carrier_bill"].fields]
@@ -133,13 +135,6 @@ def phantom_alert_stream(
 # -- running status counts -------------------------------------------------------
 
 
-def _status_totals(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.groupBy("recon_status").agg(
-        (F.count(F.lit(1)) * sign).alias("dn"),
-        (F.sum(F.coalesce(F.col("billed_total"), F.lit(0))) * sign).cast("decimal(20,2)").alias("db"),
-    )
-
-
 def running_status_counts(
     lines: DataFrame,
     accrual: DataFrame,
@@ -147,75 +142,36 @@ def running_status_counts(
     folder: str,
     checkpoint: str,
     available_now: bool = True,
-    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep per-status key counts and billed totals current as lines arrive.
 
-    The match is kept as a merge-on-read table (see
-    :mod:`settlekit.plans.incremental`). Each micro-batch re-matches only the
-    keys it bills: their stored rows leave their status (-1) and the new rows
-    join theirs (+1). Counts are versioned by micro-batch and committed
-    together with the table's delta, so a replayed micro-batch is skipped and
-    a failed one leaves nothing visible.
+    Each micro-batch adds its lines to the stored bill rollup of the one before,
+    matches the result, and writes both rollup and counts whole, in folders of
+    its own number. A replayed micro-batch starts from the same predecessor and
+    overwrites its own folders, so no line counts twice.
     """
-    spark = lines.sparkSession
-    base = folder.rstrip("/")
-    log = MergeLog(spark, f"{base}/recon")
+    spark, base = lines.sparkSession, folder.rstrip("/")
     accrual = accrual.checkpoint(eager=True)
 
-    def write_counts(counts: DataFrame, batch_id: str) -> None:
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}")
-
-    if log.empty:
-        initial = initial_recon(accrual, rate_card)
-        log.stage(initial, "0000", "base")
-        write_counts(
-            _status_totals(initial, 1).select("recon_status", F.col("dn").alias("n"), F.col("db").alias("billed")),
-            "0000",
-        )
-        log.commit("0000", "base")
-    progress = {"batches": 0}
+    def store(rollup: DataFrame, number: int) -> None:
+        rollup.write.mode("overwrite").parquet(f"{base}/rollup/batch={number}")
+        matched = recon.three_way_match(accrual, spark.read.parquet(f"{base}/rollup/batch={number}"), rate_card)
+        matched.groupBy("recon_status").agg(
+            F.count(F.lit(1)).alias("n_records"), F.sum(F.coalesce("billed_total", F.lit(0))).cast(MONEY).alias("total_billed")
+        ).coalesce(1).write.mode("overwrite").parquet(f"{base}/counts/batch={number}")
 
     def apply(batch: DataFrame, micro_batch: int) -> None:
-        batch_id = f"{micro_batch:012d}"
-        if batch_id in log.deltas:
-            return
-        previous = _last_counts(log)
-        batch = batch.persist()
-        old, new = recon_batch_rows(log, accrual, rate_card, batch)
-        new = new.persist()
-        log.stage(new, batch_id, "delta")
-        delta = _status_totals(old, -1).unionByName(_status_totals(new, 1))
-        prior = spark.read.parquet(f"{base}/counts/batch={previous}")
-        counts = (
-            prior.select("recon_status", F.col("n").alias("dn"), F.col("billed").alias("db"))
-            .unionByName(delta)
-            .groupBy("recon_status")
-            .agg(F.sum("dn").alias("n"), F.sum("db").cast("decimal(20,2)").alias("billed"))
-        )
-        write_counts(counts, batch_id)
-        log.commit(batch_id, "delta")
-        new.unpersist()
-        batch.unpersist()
-        progress["batches"] += 1
-        if progress["batches"] % compact_every == 0:
-            log.write(latest_versions(log.versions(), [*KEY, "_side"]), batch_id + "c", "base")
+        stored = spark.read.parquet(f"{base}/rollup/batch={micro_batch}").select(*KEY, *ROLLUP)
+        store(merge_rollups(stored.unionByName(recon.bill_rollup(batch))), micro_batch + 1)
 
+    if read_if_present(spark, f"{base}/counts", "recon_status string") is None:
+        store(recon.bill_rollup(spark.createDataFrame([], TABLES["carrier_bill"])), 0)
     writer = lines.select(*KEY, "billed_freight", "carrier_id").writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
 
 
-def _last_counts(log: MergeLog) -> str:
-    """Id of the newest committed counts: the last delta, or the initial base."""
-    return max([*log.deltas, "0000"])
-
-
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest committed status counts: ``recon_status, n_records, total_billed``."""
-    log = MergeLog(spark, f"{folder.rstrip('/')}/recon")
-    counts = spark.read.parquet(f"{folder.rstrip('/')}/counts/batch={_last_counts(log)}")
-    return counts.where(F.col("n") > 0).select(
-        "recon_status",
-        F.col("n").cast("bigint").alias("n_records"),
-        F.col("billed").cast(MONEY).alias("total_billed"),
-    )
+    """The latest status counts: ``recon_status, n_records, total_billed``."""
+    counts = spark.read.parquet(f"{folder.rstrip('/')}/counts")
+    latest = counts.agg(F.max("batch").alias("batch"))
+    return counts.join(F.broadcast(latest), "batch").select("recon_status", "n_records", "total_billed")

@@ -1,7 +1,8 @@
-"""Merge-on-read tables: batch by batch or caught up in one pass, every version equals a full recompute."""
+"""Persisted tables: whatever changed since the last merge, the table equals a full recompute."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,38 +12,74 @@ from settlekit.operators import recon
 from settlekit.plans import incremental, jobs, runs
 from settlekit.sources.tables import tables
 
-IDENTITY = ["order_id", "seller_id", "_side"]
-
 
 def _rows(df):
     return sorted(df.collect(), key=str)
 
 
-def test_daily_catch_up_keeps_every_day(spark, sf0001, scratch):
-    folder = f"{scratch}/daily"
-    got = incremental.run_incremental_recon(spark, sf0001, folder, period="day", catch_up=120)
-    assert _rows(got) == _rows(jobs.three_way_match_job(spark, sf0001))
-    log = incremental.MergeLog(spark, folder)
+def test_merge_up_to_a_day_and_on(spark, sf0001, scratch):
     t = tables(spark, sf0001)
-    for day in (sorted(log.deltas)[len(log.deltas) // 3], sorted(log.deltas)[2 * len(log.deltas) // 3]):
-        view = incremental.latest_versions(log.versions(until=day), IDENTITY).select(*recon.MATCH_COLUMNS)
-        arrived = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("0001"))
-        upto = t.carrier_bill.where(arrived <= day)
-        assert _rows(view) == _rows(recon.reconcile(t.order_items, t.order_headers, upto, t.rate_card))
-    committed = list(log.deltas)
-    again = incremental.run_incremental_recon(spark, sf0001, folder, period="day", catch_up=120)
-    assert incremental.MergeLog(spark, folder).deltas == committed
+    for day in ("2017-09-30", "2018-03-15"):
+        got = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/table", until=day)
+        upto = t.carrier_bill.where(F.to_date("received_at") <= F.lit(day).cast("date"))
+        assert _rows(got) == _rows(recon.reconcile(t.order_items, t.order_headers, upto, t.rate_card))
+    got = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/table")
+    assert _rows(got) == _rows(jobs.three_way_match_job(spark, sf0001))
+    done = incremental.Snapshots(spark, f"{scratch}/table").last()
+    again = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/table")
+    assert incremental.Snapshots(spark, f"{scratch}/table").last() == done and done[0] == 3
     assert _rows(again) == _rows(got)
 
 
-def test_one_batch_at_a_time_equals_catch_up(spark, sf0001, scratch):
-    one = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/single", period="month", compact_every=5)
-    bulk = incremental.run_incremental_recon(spark, sf0001, f"{scratch}/bulk", period="month", catch_up=7)
-    assert _rows(one) == _rows(bulk)
+def test_a_stopped_merge_leaves_no_trace(spark, sf0001, scratch, monkeypatch):
+    folder = f"{scratch}/table"
+    incremental.run_incremental_recon(spark, sf0001, folder, until="2018-01-31")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental.Snapshots, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.run_incremental_recon(spark, sf0001, folder, until="2018-02-28")
+    assert incremental.Snapshots(spark, folder).last()[0] == 1
+    assert _rows(incremental.run_incremental_recon(spark, sf0001, folder)) == _rows(jobs.three_way_match_job(spark, sf0001))
+
+
+def test_a_replaced_line_of_a_merged_day(spark, sf0001, scratch):
+    t = tables(spark, sf0001)
+    matched = jobs.three_way_match_job(spark, sf0001).where("recon_status = 'MATCH'").orderBy("order_id", "seller_id")
+    one, other = matched.select("order_id", "seller_id").limit(2).collect()
+    moved = (F.col("order_id") == one.order_id) & (F.col("seller_id") == one.seller_id)
+    swapped = t.carrier_bill.withColumns(
+        {k: F.when(moved, F.lit(other[k])).otherwise(F.col(k)) for k in ("order_id", "seller_id")}
+    )
+    for name in ("order_items", "order_headers", "rate_card"):
+        t.get(name).write.parquet(f"{scratch}/after/{name}.parquet")
+    swapped.write.parquet(f"{scratch}/after/carrier_bill.parquet")
+    incremental.run_incremental_recon(spark, sf0001, f"{scratch}/table")
+    got = incremental.run_incremental_recon(spark, f"{scratch}/after", f"{scratch}/table")
+    assert _rows(got) == _rows(jobs.three_way_match_job(spark, f"{scratch}/after"))
+    status = {(r.order_id, r.seller_id): r.recon_status for r in got.collect()}
+    assert status[other.order_id, other.seller_id] == "DUPLICATE" and status[one.order_id, one.seller_id] == "NOT_BILLED"
+
+
+def test_history_agrees_with_the_match_of_past_days(spark, sf0001, scratch):
+    t = tables(spark, sf0001)
+    incremental.run_incremental_recon(spark, sf0001, scratch, until="2018-01-31")
+    history = incremental.run_recon_history(spark, sf0001, scratch)
+    columns = ["order_id", "seller_id", "recon_status"]
+    active = lambda matched: _rows(matched.where("recon_status <> 'NO_ACTIVITY'").select(*columns))
+    for day in (dt.date(2017, 3, 31), dt.date(2018, 1, 17), dt.date(2018, 7, 1)):
+        on_day = history.where((F.col("valid_from") <= day) & (F.coalesce(F.col("valid_to") >= day, F.lit(True))))
+        assert _rows(on_day.select(*columns)) == active(
+            recon.recon_as_of(t.order_items, t.order_headers, t.carrier_bill, t.rate_card, day)
+        )
+    assert _rows(history.where("valid_to IS NULL").select(*columns)) == active(jobs.three_way_match_job(spark, sf0001))
+    assert history.where("valid_to < valid_from").isEmpty()
 
 
 def _extracts(spark):
-    import datetime as dt
     from decimal import Decimal
 
     d = dt.date
@@ -62,17 +99,17 @@ def _extracts(spark):
     return spark.createDataFrame(rows, schema)
 
 
-def test_ledger_catch_up_keeps_dates(spark, scratch):
+def test_ledger_merge_keeps_dates(spark, scratch):
     extracts = _extracts(spark)
-    one = incremental.merge_ledger_extracts(spark, f"{scratch}/one", extracts)
-    bulk = incremental.merge_ledger_extracts(spark, f"{scratch}/bulk", extracts, catch_up=2)
-    assert _rows(one) == _rows(bulk)
-    final = {r["invoice_id"]: r for r in bulk.collect()}
+    whole = incremental.merge_ledger_extracts(spark, f"{scratch}/whole", extracts)
+    early = incremental.merge_ledger_extracts(spark, f"{scratch}/parts", extracts.where("batch_id < '2018-01-25'"))
+    assert early.where("invoice_id = 'A'").first()["paid_date"] is None
+    for _ in range(2):
+        assert _rows(incremental.merge_ledger_extracts(spark, f"{scratch}/parts", extracts)) == _rows(whole)
+    final = {r["invoice_id"]: r for r in whole.collect()}
     assert final["A"]["paid_date"] is not None and final["B"]["writeoff_date"] is not None
     assert final["C"]["paid_date"] is not None
-    log = incremental.MergeLog(spark, f"{scratch}/bulk")
-    before_payment = incremental.latest_versions(log.versions(until="2018-01-24"), ["invoice_id"])
-    assert before_payment.where("invoice_id = 'A'").first()["paid_date"] is None
+    assert incremental.merge_ledger_extracts(spark, f"{scratch}/none", extracts.limit(0)).isEmpty()
 
 
 def test_later_lines_orders_and_deliveries_are_taken_in(spark, sf0001, scratch):
@@ -89,16 +126,16 @@ def test_later_lines_orders_and_deliveries_are_taken_in(spark, sf0001, scratch):
     for name, df in before.items():
         df.write.parquet(f"{scratch}/before/{name}.parquet")
     for source in (f"{scratch}/before", sf0001, sf0001):
-        got = incremental.run_incremental_recon(spark, source, f"{scratch}/table", period="month", catch_up=50)
+        got = incremental.run_incremental_recon(spark, source, f"{scratch}/table")
         assert _rows(got) == _rows(jobs.three_way_match_job(spark, source))
 
 
 def test_damaged_commit_log_is_an_error(spark, scratch):
-    assert incremental.MergeLog(spark, f"{scratch}/none").empty and runs.latest_run(spark, f"{scratch}/none") is None
+    assert incremental.Snapshots(spark, f"{scratch}/none").last() == (0, "") and runs.latest_run(spark, f"{scratch}/none") is None
     os.makedirs(f"{scratch}/damaged/commits")
     # A file damaged on purpose for the test.
     with open(f"{scratch}/damaged/commits/part-0.parquet", "wb") as out:
         out.write(b"not a table")
-    for read in (incremental.MergeLog, runs.latest_run):
+    for read in (lambda *a: incremental.Snapshots(*a).last(), runs.latest_run):
         with pytest.raises(Exception, match="(?i)parquet|footer|read"):
             read(spark, f"{scratch}/damaged")
