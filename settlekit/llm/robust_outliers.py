@@ -14,8 +14,9 @@ finds its half-sample of least determinant by concentration steps; the
 half-samples' sums are pooled per group; one reweighting pass over all vectors
 of the group then gives the final mean and covariance. Groups with fewer than
 ``MIN_ROWS`` vectors are pooled with the other small sources of their language,
-and small languages with each other; a pool that is still too small rejects
-nothing.
+and small languages with each other; a pool that is still too small is judged by
+an estimate over all vectors of the table. The fewer vectors an estimate has,
+the wider its covariance is taken.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MAX_REPEAT_PERCENT = 50
 MIN_ROWS = 100
 BLOCK_ROWS = 4096
 HALF = 0.5
+#: The covariance of n vectors is widened by this number divided by n.
+WIDENED = 10
 REWEIGHT_QUANTILE = 0.975
 REJECT_QUANTILE = 1 - 1e-6
 
@@ -136,7 +139,7 @@ def _models(sums: DataFrame, share: float) -> DataFrame:
                 cov = np.zeros((_P, _P))
                 for value, (i, j) in zip(row[1 + _P :], _PAIRS, strict=True):
                     cov[i, j] = cov[j, i] = value / n - mean[i] * mean[j]
-                whole = cov * factor + np.diag(np.square(FLOORS))
+                whole = cov * factor * (1 + WIDENED / n) + np.diag(np.square(FLOORS))
                 means.append(mean.tolist())
                 whitenings.append(np.linalg.inv(np.linalg.cholesky(whole)).ravel().tolist())
             yield pd.DataFrame({"pool": batch["pool"], "mean": means, "whitening": whitenings})
@@ -192,7 +195,16 @@ def fit(stats: DataFrame, counts: str = "text_counts") -> DataFrame:
     pools = _pools(vectors)
     same = vectors["lang"].eqNullSafe(F.col("_lang")) & vectors["source"].eqNullSafe(F.col("_source"))
     pooled = stored(vectors.join(pools, same).select("pool", "features").distinct(), "pooled-vectors")
-    sizes = pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_rows")).where(F.col("pool_rows") >= MIN_ROWS)
+    small = pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_rows")).where(F.col("pool_rows") < MIN_ROWS)
+    if not small.isEmpty():
+        small = stored(small.select(F.col("pool").alias("small_pool")), "small-pools")
+        in_small = F.col("pool") == F.col("small_pool")
+        everything = pooled.select(F.lit("all vectors").alias("pool"), "features").distinct()
+        pooled = stored(pooled.join(small, in_small, "left_anti").unionByName(everything), "pools-and-all-vectors")
+        pools = pools.join(small, in_small, "left").select(
+            "_lang", "_source", F.when(F.col("small_pool").isNull(), F.col("pool")).otherwise("all vectors").alias("pool")
+        )
+    sizes = pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_rows"))
     blocks = F.ceil(F.col("pool_rows") / BLOCK_ROWS)
     dealt = pooled.join(F.broadcast(sizes), "pool").select(
         "pool", F.pmod(F.xxhash64("features"), blocks).alias("block"), "features"

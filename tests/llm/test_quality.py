@@ -72,6 +72,42 @@ def test_a_third_of_varied_junk_goes(spark):
     assert kept == {i for i, *_ in good}
 
 
+def test_outliers_of_a_small_table_and_of_a_small_language_go(spark):
+    good = [(i, prose(i, 100 + i % 50), "en", "a") for i in range(60)]
+    bad = [(1000 + i, junk(i, 120), "en", "a") for i in range(5)]
+    kept = {r.doc_id for r in robust_outliers.keep_good_documents(table(spark, good + bad)).collect()}
+    assert kept == {i for i, *_ in good}
+    many = [(2000 + i, prose(i, 100 + i % 50), "fr", "b") for i in range(200)]
+    kept = {r.doc_id for r in robust_outliers.keep_good_documents(table(spark, good[:8] + bad + many)).collect()}
+    assert kept == {i for i, *_ in good[:8] + many}
+    for few in (1, 2, 7, 12):
+        assert robust_outliers.keep_good_documents(table(spark, good[:few])).count() == few
+
+
+def test_verdicts_match_a_plain_estimate(spark):
+    """One pool that fits in a block: the estimate without blocks, sums and pools."""
+    docs = table(spark, [(i, (junk if i % 9 == 0 else prose)(i, 80 + i % 70), "en", "a") for i in range(300)])
+    found = robust_outliers.quality_verdicts(docs)
+    counts = F.struct(*robust_outliers.with_statistics(docs, []).schema["text_counts"].dataType.names)
+    rows = found.select("doc_id", "base_failed", "kept", "distance", robust_outliers.feature_vector(counts).alias("x")).collect()
+    judged = [r for r in rows if not r.base_failed]
+    x = np.unique(np.array([r.x for r in judged]), axis=0)
+    x = x[np.lexsort(x.T)]
+    floor = np.diag(np.square(robust_outliers.FLOORS))
+
+    def squared(inner: np.ndarray, share: float, of: np.ndarray) -> np.ndarray:
+        spread = np.cov(inner.T, bias=True) * robust_outliers.truncation_factor(share) * (1 + robust_outliers.WIDENED / len(inner))
+        away = of - inner.mean(axis=0)
+        return np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread + floor), away)
+
+    half = x[robust_outliers.least_determinant_subset(x)]
+    inner = x[squared(half, robust_outliers.HALF, x) <= robust_outliers.chi_square_quantile(robust_outliers.REWEIGHT_QUANTILE, 5)]
+    expected = squared(inner, robust_outliers.REWEIGHT_QUANTILE, np.array([r.x for r in judged]))
+    assert np.allclose([r.distance for r in judged], expected, rtol=1e-6)
+    limit = robust_outliers.chi_square_quantile(robust_outliers.REJECT_QUANTILE, 5)
+    assert [r.kept for r in judged] == (expected <= limit).tolist() and not all(r.kept for r in judged)
+
+
 def test_least_determinant_subset_leaves_out_a_cluster():
     draw = np.random.default_rng(1)
     rows = np.vstack([draw.normal(0, 0.2, (300, 5)), draw.normal(3, 0.05, (60, 5))])
