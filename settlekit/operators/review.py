@@ -29,6 +29,7 @@ from settlekit.operators.recon import (
     tolerance,
 )
 from settlekit.schemas import MONEY
+from settlekit.session import checkpoint_root
 
 KEY = ["order_id", "seller_id"]
 RECOVERY_ACTIONS = ["REJECT_FULL", "REJECT_DUPLICATE", "RECOVER_DIFFERENCE"]
@@ -348,9 +349,13 @@ def _top_with_evidence(
 ) -> DataFrame:
     """The top ``n`` review rows (all when ``n`` is None) with their evidence fields.
 
-    The top rows are picked first, so text is only built for them.
+    The top rows are picked first, so text is only built for them. They are
+    stored, as all evidence lookups start from them.
     """
-    top = review if n is None else top_exceptions(review, n)
+    top = review
+    if n is not None:
+        checkpoint_root(review.sparkSession)
+        top = top_exceptions(review, n).checkpoint()
     exc = top.select(*KEY, "priority", "recon_status", "impact_amount", F.lit(None).cast("string").alias("carrier_id"))
     ev = evidence_totals(exc, order_items, order_headers, carrier_bill)
     detailed = review_rows(ev, rate_card)

@@ -20,6 +20,7 @@ from settlekit.operators import (
     controls,
     forecast,
     invoicing,
+    lookalikes,
     quality,
     receivables,
     recon,
@@ -139,6 +140,11 @@ def phantom_bill_lines_job(spark: SparkSession, path: str) -> DataFrame:
     return bills.phantom_bill_lines(t.carrier_bill, t.order_items, t.order_headers)
 
 
+def near_duplicate_bill_lines_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return lookalikes.near_duplicate_bill_lines(t.carrier_bill, t.order_items, t.rate_card)
+
+
 def phantom_line_rematch_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return bills.phantom_line_rematch(t.carrier_bill, t.order_items)

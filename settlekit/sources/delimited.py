@@ -110,15 +110,16 @@ def load_delimited(
     return typed
 
 
-def load_table(spark: SparkSession, path: str, table: str, fmt: str = "csv") -> DataFrame:
+def load_table(spark: SparkSession, path: str, table: str, fmt: str = "csv", line_breaks: bool = True) -> DataFrame:
     """Read an input table or saved report with its declared types.
 
     ``fmt="csv"`` reads headed delimited text; any other format is read by
-    Spark and bound by name the same way.
+    Spark and bound by name the same way. Switch ``line_breaks`` off for text
+    without line breaks inside fields, so that many tasks share a large file.
     """
     schema = schema_for(table)
     if fmt == "csv":
-        return load_delimited(spark, path, schema, table)
+        return load_delimited(spark, path, schema, table, line_breaks)
     from settlekit.sources.tables import conform
 
     return conform(spark.read.format(fmt).load(path), table, schema)
