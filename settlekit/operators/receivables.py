@@ -305,7 +305,7 @@ def _month_starts_between(lo: Column, hi: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
-def _open_snapshots(ar_invoices: DataFrame, hi: Column) -> DataFrame:
+def open_snapshots(ar_invoices: DataFrame, hi: Column) -> DataFrame:
     """Each invoice paired with the month starts (up to ``hi``) at which it is open."""
     close = F.least(
         F.coalesce(F.col("paid_date"), F.lit("9999-12-31").cast("date")),
@@ -366,7 +366,7 @@ def monthly_ar_kpi_series(ar_invoices: DataFrame, ecl_matrix: DataFrame) -> Data
     inv = ar_invoices.crossJoin(bounds)
     as_of = F.col("as_of_date")
 
-    open_rows = _open_snapshots(inv, F.col("_d1")).withColumn("aging_bucket", bucket_expr(F.col("due_date"), as_of))
+    open_rows = open_snapshots(inv, F.col("_d1")).withColumn("aging_bucket", bucket_expr(F.col("due_date"), as_of))
     per_bucket = open_rows.groupBy("as_of_date", "aging_bucket").agg(
         money_sum("invoice_amount").alias("open_amount")
     )
@@ -428,7 +428,7 @@ def aging_roll_rates(ar_invoices: DataFrame) -> DataFrame:
     bounds = F.broadcast(dates.agg(F.max("as_of_date").alias("_d1")))
     inv = ar_invoices.crossJoin(bounds)
     # Only dates with a successor inside the history start a move.
-    moves = _open_snapshots(inv, F.add_months(F.col("_d1"), -1))
+    moves = open_snapshots(inv, F.add_months(F.col("_d1"), -1))
     d = F.col("as_of_date")
     e = F.add_months(d, 1)
     to_state = (
@@ -473,7 +473,7 @@ def dso_by_state_series(ar_invoices: DataFrame) -> DataFrame:
     bounds = F.broadcast(dates.agg(F.max("as_of_date").alias("_d1")))
     inv = ar_invoices.crossJoin(bounds)
     zero = F.lit(0).cast(MONEY)
-    open_part = _open_snapshots(inv, F.col("_d1")).select(
+    open_part = open_snapshots(inv, F.col("_d1")).select(
         "as_of_date", "client_state", F.col("invoice_amount").alias("open_ar"), zero.alias("sales")
     )
     sales_part = _trailing_months(inv, "invoice_date").select(

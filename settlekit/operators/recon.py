@@ -117,17 +117,19 @@ def freight_accrual(order_items: DataFrame, order_headers: DataFrame) -> DataFra
     )
 
 
-def bill_rollup(carrier_bill: DataFrame) -> DataFrame:
+def bill_rollup(carrier_bill: DataFrame, *more: Column) -> DataFrame:
     """Bill lines per key: line count, total, largest line and the smallest carrier id.
 
     Every row is a line, so an exact resent copy counts again. The largest
     line is the amount treated as valid when a key is billed more than once.
+    ``more`` names further aggregates of a key's lines.
     """
     return carrier_bill.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("bill_line_count"),
         money_sum("billed_freight").alias("billed_total"),
         F.max("billed_freight").cast(MONEY).alias("billed_unit"),
         F.min("carrier_id").alias("carrier_id"),
+        *more,
     )
 
 

@@ -13,14 +13,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlekit.operators import (
     bills,
     breakdowns,
+    cases,
+    causes,
     controls,
     forecast,
     invoicing,
     lookalikes,
+    losses,
     quality,
     receivables,
     recon,
@@ -52,6 +56,12 @@ def match(t: Tables, bill: DataFrame | None = None) -> DataFrame:
     return recon.reconcile(t.order_items, t.order_headers, source, t.rate_card)
 
 
+def dated_match(t: Tables) -> DataFrame:
+    """The match with ``first_billed``, the earliest bill date of each key's lines."""
+    billed = recon.bill_rollup(t.carrier_bill, F.min("bill_date").alias("first_billed"))
+    return recon.three_way_match(accrual(t), billed, t.rate_card, bill_keep=["first_billed"])
+
+
 def exceptions(t: Tables) -> DataFrame:
     return recon.exception_rows(match(t))
 
@@ -195,6 +205,19 @@ def carrier_rate_drift_job(spark: SparkSession, path: str) -> DataFrame:
     return breakdowns.carrier_rate_drift(match(t), t.order_headers)
 
 
+def carrier_rate_changes_job(spark: SparkSession, path: str) -> DataFrame:
+    return causes.carrier_rate_changes(dated_match(tables(spark, path)))
+
+
+def exception_root_causes_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return causes.exception_root_causes(match(t), t.order_headers, t.sellers)
+
+
+def linked_exception_cases_job(spark: SparkSession, path: str) -> DataFrame:
+    return cases.linked_exception_cases(recon.exception_rows(dated_match(tables(spark, path)), keep=["first_billed"]))
+
+
 def carrier_performance_scorecard_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     rv = review_frame(t)
@@ -321,6 +344,16 @@ def ar_rollforward_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.ar_rollforward(tables(spark, path).ar_invoices)
 
 
+def provision_backtest_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return losses.provision_backtest(t.ar_invoices, t.ecl_matrix)
+
+
+def lifetime_credit_loss_job(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return losses.lifetime_credit_loss(receivables.aging_roll_rates(t.ar_invoices), aging_summary(t), t.ecl_matrix)
+
+
 def cash_collection_forecast_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return forecast.cash_collection_forecast(t.ar_invoices, snapshot(t))

@@ -73,14 +73,27 @@ def _parse(raw: F.Column, dtype: T.DataType) -> F.Column:
     return c.cast(dtype)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """The files of each first line that isn't blank, found in one job.
+
+    The start of a file is read by one task, so the first line that the task
+    meets is the file's own.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    starts = lines.where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+    headers = starts.groupBy("file_path").agg(F.first("value").alias("header"))
+    return headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+
+
 def load_delimited(
     spark: SparkSession, path: str, schema: T.StructType, name: str = "table", line_breaks: bool = True
 ) -> DataFrame:
     """Read headed delimited text at ``path`` into ``schema``, columns bound by name in every file.
 
     Fields may hold line breaks unless ``line_breaks`` is off, which lets Spark
-    split large files. Saved reports share one header; of other folders every
-    file's own header is read, and files with equal headers are read together.
+    split large files; column names never do. Saved reports share one header; of
+    other folders every file's own header is read, and files with equal headers
+    are read together.
     """
 
     def read(files: str | list[str]) -> DataFrame:
@@ -88,11 +101,12 @@ def load_delimited(
 
     whole = read(path)
     groups = {tuple(whole.columns): [path]}
-    files = whole.inputFiles()
-    if ROW_ORDER not in whole.columns and len(files) > 1:
-        groups = {}
-        for file in map(unquote, files):
-            groups.setdefault(tuple(read(file).columns), []).append(file)
+    if ROW_ORDER not in whole.columns and len(whole.inputFiles()) > 1:
+        by_name = {}
+        for row in _files_by_header(spark, path).collect():
+            members = [unquote(file) for file in row.files]
+            by_name.setdefault(tuple(read(members[0]).columns), []).extend(members)
+        groups = by_name or groups
     parts = []
     for header, members in groups.items():
         missing = [f.name for f in schema.fields if f.name not in header]

@@ -64,9 +64,22 @@ def test_binding_by_name_ignores_extra_and_order(spark):
 def test_every_file_binds_its_own_header(spark, scratch):
     schema = T.StructType([T.StructField("rule", T.StringType()), T.StructField("note", T.StringType())])
     os.makedirs(f"{scratch}/mixed")
-    for name, text in (("a", "rule,note\nr1,n1\n"), ("b", "note,rule\nn2,r2\n")):
+    texts = {"a": "rule,note\nr1,n1\n", "b 100%25": "\nnote,rule\nn2,r2\n", "c": '"rule",note\nr3,n3\n', "empty": ""}
+    for name, text in texts.items():
         with open(f"{scratch}/mixed/{name}.csv", "w") as out:
             out.write(text)
     for line_breaks in (True, False):
         rows = load_delimited(spark, f"{scratch}/mixed", schema, line_breaks=line_breaks).collect()
-        assert sorted(map(tuple, rows)) == [("r1", "n1"), ("r2", "n2")]
+        assert sorted(map(tuple, rows)) == [("r1", "n1"), ("r2", "n2"), ("r3", "n3")]
+
+
+def test_headers_of_many_files_take_few_jobs(spark, scratch):
+    schema = T.StructType([T.StructField("rule", T.StringType()), T.StructField("note", T.StringType())])
+    os.makedirs(f"{scratch}/many")
+    for n in range(40):
+        with open(f"{scratch}/many/{n}.csv", "w") as out:
+            out.write(f"rule,note\nr{n},n\n" if n % 2 else f"note,rule\nn,r{n}\n")
+    spark.sparkContext.setJobGroup("headers", "reading headers")
+    loaded = load_delimited(spark, f"{scratch}/many", schema)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("headers")) < 10
+    assert {r.rule for r in loaded.collect()} == {f"r{n}" for n in range(40)}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from settlekit.operators import (
+    causes_sql,
     controls_sql,
     invoicing_sql,
+    losses_sql,
     payments_sql,
     quality_sql,
     receivables_sql,
@@ -25,6 +27,9 @@ CASES = {
     "phantom_line_rematch": (jobs.phantom_line_rematch_job, recon_sql.PHANTOM_LINE_REMATCH),
     "carrier_payment_run": (runs.carrier_payment_run_job, payments_sql.CARRIER_PAYMENT_LINES),
     "ar_rollforward": (jobs.ar_rollforward_job, receivables_sql.AR_ROLLFORWARD),
+    "exception_root_causes": (jobs.exception_root_causes_job, causes_sql.EXCEPTION_ROOT_CAUSES),
+    "lifetime_credit_loss": (jobs.lifetime_credit_loss_job, losses_sql.LIFETIME_CREDIT_LOSS),
+    "provision_backtest": (jobs.provision_backtest_job, losses_sql.PROVISION_BACKTEST),
     "recon_exceptions": (jobs.recon_exceptions_job, recon_sql.RECON_EXCEPTIONS),
     "recon_summary": (jobs.recon_summary_job, recon_sql.RECON_SUMMARY),
     "duplicate_bill_lines": (jobs.duplicate_bill_lines_job, recon_sql.DUPLICATE_BILL_LINES),
@@ -92,7 +97,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
      "duplicate_bill_lines", "late_lines_by_carrier", "unbilled_accrual_aging", "carrier_performance_scorecard",
      "dso_by_state_series", "monthly_ar_kpi_series", "aging_roll_rates", "seller_credit_limit_review",
      "carrier_rate_drift", "recon_as_of", "carrier_bill_cycle_times", "phantom_line_rematch", "carrier_payment_run",
-     "ar_rollforward"],
+     "ar_rollforward", "exception_root_causes", "lifetime_credit_loss", "provision_backtest"],
 )
 def test_odd_tables_match_reference_sql(spark, name):
     import os
