@@ -8,7 +8,8 @@ import re
 import string
 from collections import defaultdict
 
-from settlekit.llm import chunk_recipes, components, near_duplicates, repeated_lines
+from settlekit.functions.components import connected_components
+from settlekit.llm import chunk_recipes, near_duplicates, repeated_lines
 from tests.llm.conftest import odd_rows, prose, table
 
 SPACE = " \t\n\x0b\f\r"
@@ -78,7 +79,7 @@ def test_one_of_each_group_stays(spark, no_docs):
 
 def test_components_of_stars_and_chains(spark):
     links = [(0, i) for i in range(1, 50)] + [(i, i + 1) for i in range(100, 160)] + [(7, 7), (201, 200)]
-    found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     members = defaultdict(set)
     for node, component in found.items():
         members[component].add(node)
