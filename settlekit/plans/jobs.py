@@ -30,6 +30,7 @@ from settlekit.operators import (
     recon,
     review,
     scoring,
+    seller_demand,
 )
 from settlekit.session import work_dir
 from settlekit.sources.delimited import load_table as load_delimited_table
@@ -344,6 +345,10 @@ def ar_rollforward_job(spark: SparkSession, path: str) -> DataFrame:
     return receivables.ar_rollforward(tables(spark, path).ar_invoices)
 
 
+def seller_order_forecast_job(spark: SparkSession, path: str) -> DataFrame:
+    return seller_demand.seller_order_forecast(facts(tables(spark, path)))
+
+
 def provision_backtest_job(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return losses.provision_backtest(t.ar_invoices, t.ecl_matrix)
