@@ -41,3 +41,22 @@ def test_planted_copies_are_found(spark, sf0001, scratch):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf0001}/{name}.parquet')")
     assert_same_rows(found, con, NEAR_DUPLICATE_BILL_LINES)
     assert found.where("bill_line_id LIKE 'COPY%'").count() > 30
+
+
+def _nodes(plan):
+    """The nodes of a plan that has run, with those of its stages."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _nodes(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _nodes(plan.plan())
+    for k in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(k))
+
+
+def test_a_line_lies_in_few_blocks(spark, sf001):
+    t = tables(spark, sf001)
+    found = near_duplicate_bill_lines(t.carrier_bill, t.order_items, t.rate_card)
+    found.collect()
+    made = [n.metrics().apply("numOutputRows").value() for n in _nodes(found._jdf.queryExecution().executedPlan()) if n.nodeName() == "Generate"]
+    assert made and sum(made) < 3 * t.carrier_bill.count()
