reconciliation_scoring_run: pair labels and match statuses once

Symptom: reconciliation_scoring_run worked out the truth labels and joined them to the match again for each of its two recall reports.
Evidence: each report scanned order_items, order_headers and, twice, the labelled bill; on ten times the sf0.1 tables the run read 9,319,645 rows in 9 sort-merge joins.
Fix: the labels are joined to the match once and counted per label and status; recall per type and overall both come from these few rows, with the same results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 566 s, shuffle 7.44 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2660 -> 2089 s, shuffle 44.97 -> 33.13 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 13.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 750 -> 562 s, shuffle 7.24 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.08 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -205,27 +205,42 @@ def _join_by_key(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     return left.join(other, same, "left").drop("_order", "_seller")
 
 
-def _labelled_status(truth: DataFrame, recon: DataFrame) -> DataFrame:
-    return _join_by_key(truth, recon, "recon_status")
+def statuses_by_label(truth: DataFrame, recon: DataFrame) -> DataFrame:
+    """Number of keys (``n_keys``) per label and status that the match gave them, NULL if none.
 
+    A few rows, whatever the size of the bill; every recall figure follows from them.
+    """
+    scored = _join_by_key(truth, recon, "recon_status")
+    return scored.groupBy("injected", "recon_status").agg(F.count(F.lit(1)).alias("n_keys"))
 
-def recall_by_type(truth: DataFrame, recon: DataFrame) -> DataFrame:
-    """Per label with rows: keys, keys given an accepted status, recall in percent."""
-    scored = _labelled_status(truth, recon)
-    grouped = scored.groupBy("injected").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_accepted(F.col("injected"), F.col("recon_status"))).alias("hits"),
+
+def recall_by_type(truth: DataFrame, recon: DataFrame | None = None) -> DataFrame:
+    """Per label with rows: keys, keys given an accepted status, recall in percent.
+
+    To pair labels and statuses once for several figures, pass the rows of
+    :func:`statuses_by_label` alone.
+    """
+    counts = truth if recon is None else statuses_by_label(truth, recon)
+    accepted = is_accepted(F.col("injected"), F.col("recon_status"))
+    grouped = counts.groupBy("injected").agg(
+        F.sum("n_keys").alias("n"), F.sum(F.when(accepted, F.col("n_keys")).otherwise(0)).alias("hits")
     )
     return grouped.select(
         "injected", "n", "hits", pct_half_up(F.col("hits"), F.col("n"), 1, T.DecimalType(4, 1)).alias("recall_pct")
     ).orderBy(F.col("n").desc(), "injected")
 
 
-def recall_overall(truth: DataFrame, recon: DataFrame) -> DataFrame:
-    """One row: share of non-MATCH labels flagged as any exception (wrong class included)."""
-    scored = _labelled_status(truth, recon).where(F.col("injected") != F.lit(MATCH))
+def recall_overall(truth: DataFrame, recon: DataFrame | None = None) -> DataFrame:
+    """One row: share of non-MATCH labels flagged as any exception (wrong class included).
+
+    Takes the rows of :func:`statuses_by_label` as :func:`recall_by_type` does.
+    """
+    counts = truth if recon is None else statuses_by_label(truth, recon)
     caught = F.col("recon_status").isNotNull() & ~F.col("recon_status").isin(*BENIGN)
-    grouped = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(caught).alias("caught"))
+    grouped = counts.where(F.col("injected") != F.lit(MATCH)).agg(
+        F.coalesce(F.sum("n_keys"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(caught, F.col("n_keys"))), F.lit(0)).alias("caught"),
+    )
     return grouped.select(
         "n", "caught", pct_half_up(F.col("caught"), F.col("n"), 1, T.DecimalType(4, 1)).alias("recall_pct")
     )

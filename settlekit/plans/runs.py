@@ -129,7 +129,8 @@ def reconciliation_scoring_run(spark: SparkSession, source: str, out: str, seed:
     """Score the match against a labelled bill; publish recall per type and overall.
 
     The labelled bill is written first; the match then reads it back without
-    the label column, so the label cannot leak into the statuses.
+    the label column, so the label cannot leak into the statuses. Labels and
+    statuses are paired once; both reports come from the counts.
     """
     t = tables(spark, source)
     bill_path = f"{out.rstrip('/')}/labelled_bill"
@@ -137,13 +138,11 @@ def reconciliation_scoring_run(spark: SparkSession, source: str, out: str, seed:
     stored = spark.read.parquet(bill_path)
     matched = jobs.match(t, controls.match_input(stored)).checkpoint(eager=True)
     truth = controls.truth_labels(stored, jobs.accrual(t))
+    counts = controls.statuses_by_label(truth, matched).checkpoint(eager=True)
     publish(
         spark,
         out,
-        {
-            "recall_by_type": controls.recall_by_type(truth, matched),
-            "recall_overall": controls.recall_overall(truth, matched),
-        },
+        {"recall_by_type": controls.recall_by_type(counts), "recall_overall": controls.recall_overall(counts)},
     )
     return read_report(spark, out, "recall_by_type")
 

@@ -148,6 +148,29 @@ def test_recall_and_overall(frames):
     assert (overall["n"], overall["caught"], str(overall["recall_pct"])) == (11, 10, "90.9")
 
 
+def test_recall_of_missing_ids_repeated_keys_and_no_rows(spark):
+    # Made up for the test: labels and statuses with missing ids, a key that comes twice and one without a status.
+    truth = spark.createDataFrame(
+        [(None, "s1", "MISSING_ORDER"), ("o1", None, "NOT_DELIVERED"), ("o2", "s1", "DUPLICATE"), ("o3", "s1", "DUPLICATE"),
+         ("o4", "s1", None), ("o5", "s1", "MATCH")],
+        "order_id string, seller_id string, injected string",
+    )
+    matched = spark.createDataFrame(
+        [(None, "s1", "MISSING_ORDER"), ("o1", None, "MATCH"), ("o2", "s1", "DUPLICATE"), ("o2", "s1", "OVERBILLED"),
+         ("o4", "s1", "MATCH"), ("o5", "s1", "MATCH")],
+        "order_id string, seller_id string, recon_status string",
+    )
+    counts = controls.statuses_by_label(truth, matched)
+    for given in ((truth, matched), (counts,)):
+        assert [(r["injected"], r["n"], r["hits"], str(r["recall_pct"])) for r in controls.recall_by_type(*given).collect()] == [
+            ("DUPLICATE", 3, 1, "33.3"), (None, 1, 0, "0.0"), ("MATCH", 1, 1, "100.0"), ("MISSING_ORDER", 1, 1, "100.0"),
+            ("NOT_DELIVERED", 1, 0, "0.0"),
+        ]
+        assert tuple(controls.recall_overall(*given).first()) == (5, 3, D("60.0"))
+    assert controls.recall_by_type(truth.limit(0), matched).isEmpty()
+    assert tuple(controls.recall_overall(truth.limit(0), matched).first()) == (0, 0, None)
+
+
 def test_no_tolerance_row_falls_through_to_match(frames, spark):
     empty = spark.createDataFrame([], TABLES["rate_card"])
     rows = {r["order_id"]: r["recon_status"] for r in _match(frames, empty).collect()}

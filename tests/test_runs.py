@@ -72,6 +72,16 @@ def test_review_run_with_no_exceptions_writes_nothing(spark, sf0001, scratch):
     assert not os.path.exists(f"{scratch}/review")
 
 
+def test_scoring_run_reads_the_tables_for_no_single_report(spark, sf0001, scratch, monkeypatch):
+    published, publish = {}, runs.publish
+    monkeypatch.setattr(runs, "publish", lambda s, out, reports: published.update(reports) or publish(s, out, reports))
+    got = runs.reconciliation_scoring_run(spark, sf0001, scratch)
+    assert set(published) == {"recall_by_type", "recall_overall"}
+    assert not any(report.inputFiles() for report in published.values())
+    assert got.collect() == jobs.recall_by_type_job(spark, sf0001).collect()
+    assert runs.read_report(spark, scratch, "recall_overall").collect() == jobs.recall_overall_job(spark, sf0001).collect()
+
+
 def test_ingest_names_the_table_missing_a_column(spark, sf0001, scratch):
     t = tables(spark, sf0001)
     folder = f"{scratch}/raw"
