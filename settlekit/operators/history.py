recon_history_run: take the status history from the tables that the match keeps

Symptom: recon_history_run read the order items once and the order headers twice more to work out the accrued freight that the reconciliation table had just saved, and shuffled the days with news twice.
Evidence: on ten times the sf0.1 tables the run read 9,090,412 rows in 4 sort-merge joins and shuffled 721 MB for 0.11 GB of input; two exchanges in a row moved the same 2 million rows.
Fix: the kept accrual has the purchase and delivery day, and the history comes from it and the kept rollups alone; its rows are dealt out by key once for grouping and windows. Tables kept by earlier versions are merged anew on the next run. The history is the same.
Effect: at 1 GB of input CPU 661 -> 664 s, shuffle 7.52 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 386 -> 168 MB; at 6 GB of input CPU 2712 -> 2122 s, shuffle 45.54 -> 23.74 GB, spill 0.00 -> 0.00 GB, read 21.58 -> 20.96 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 386 -> 336 MB; with hot keys, at 1 GB of input CPU 689 -> 617 s, shuffle 7.32 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 419 -> 168 MB.

@@ -11,10 +11,21 @@ from settlekit.schemas import MONEY
 HISTORY_COLUMNS = ["order_id", "seller_id", "recon_status", "valid_from", "valid_to"]
 
 
-def status_history(order_items: DataFrame, order_headers: DataFrame, rollups: DataFrame, rate_card: DataFrame) -> DataFrame:
+def dated_accrual(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """The freight accrual with the days on which each order was ``purchased`` and ``delivered``."""
+    dated = order_headers.withColumns(
+        {
+            "purchased": F.to_date("order_purchase_timestamp"),
+            "delivered": F.to_date("order_delivered_customer_date"),
+        }
+    )
+    return recon.freight_accrual(order_items, dated, keep=["purchased", "delivered"])
+
+
+def status_history(accrual: DataFrame, rollups: DataFrame, rate_card: DataFrame) -> DataFrame:
     """One row per key and unbroken run of days with one status, from ``valid_from`` to ``valid_to``.
 
-    ``rollups`` has the bill rollup of each key and day of receipt (``_day``).
+    ``accrual`` comes from :func:`dated_accrual`; ``rollups`` has the bill rollup of each key and day of receipt (``_day``).
     A key's status can only change on the day its order is purchased or
     delivered, or a bill line comes in; the status at the end of each such day
     is worked out as :func:`settlekit.operators.recon.recon_as_of` does, and
@@ -23,14 +34,8 @@ def status_history(order_items: DataFrame, order_headers: DataFrame, rollups: Da
     pair, so their accrual and their bill are followed apart. A key has as many
     rows in its window as days with news.
     """
-    accrual = recon.freight_accrual(order_items, order_headers)
-    dates = order_headers.select(
-        "order_id",
-        F.to_date("order_purchase_timestamp").alias("purchased"),
-        F.to_date("order_delivered_customer_date").alias("delivered"),
-    )
     # Items without an order header count from the start of time.
-    owed = accrual.join(dates, "order_id", "left").select(
+    owed = accrual.select(
         "order_id",
         "seller_id",
         F.struct(
@@ -53,7 +58,9 @@ def status_history(order_items: DataFrame, order_headers: DataFrame, rollups: Da
         "order_id", "seller_id", side("bill").alias("side"), F.coalesce("_day", F.to_date(F.lit("0001-01-01"))).alias("day"),
         "bill_line_count", "billed_unit",
     )
-    events = order_days.unionByName(bill_days, allowMissingColumns=True).groupBy("order_id", "seller_id", "side", "day").agg(
+    # Hardly any days coincide, so grouping them before the shuffle saves nothing; the windows below use the same one.
+    days = order_days.unionByName(bill_days, allowMissingColumns=True).repartition("order_id", "seller_id", "side")
+    events = days.groupBy("order_id", "seller_id", "side", "day").agg(
         F.max("owed").alias("owed"), F.sum("bill_line_count").alias("lines"), F.max("billed_unit").alias("unit")
     )
     key = Window.partitionBy("order_id", "seller_id", "side")

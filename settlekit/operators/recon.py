@@ -77,7 +77,7 @@ EXCEPTION_COLUMNS = [c for c in MATCH_COLUMNS if c not in ("is_delivered", "vari
 TOLERANCE_RULE = "freight_tolerance_pct"
 
 
-def freight_accrual_detail(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+def freight_accrual_detail(order_items: DataFrame, order_headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`freight_accrual` plus ``n_items`` and ``has_header`` for the review.
 
     Freight is summed first and the header joined afterwards, on ``order_id``
@@ -89,7 +89,7 @@ def freight_accrual_detail(order_items: DataFrame, order_headers: DataFrame) ->
         F.count(F.lit(1)).alias("n_items"),
     )
     headers = order_headers.select(
-        "order_id", "order_status", "order_delivered_customer_date", F.lit(True).alias("has_header")
+        "order_id", "order_status", "order_delivered_customer_date", F.lit(True).alias("has_header"), *keep
     )
     joined = accrued.join(headers, "order_id", "left")
     delivered = (F.col("order_status") == F.lit("delivered")) & F.col(
@@ -103,17 +103,19 @@ def freight_accrual_detail(order_items: DataFrame, order_headers: DataFrame) ->
         F.coalesce(delivered, F.lit(False)).alias("is_delivered"),
         "n_items",
         F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
+        *keep,
     )
 
 
-def freight_accrual(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
+def freight_accrual(order_items: DataFrame, order_headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Accrued freight per key with the order's status and confirmed delivery.
 
     ``is_delivered`` needs the status to read exactly ``delivered`` and a
     customer delivery time; anything else, including no header, is false.
+    ``keep`` names further header columns to carry to the output.
     """
-    return freight_accrual_detail(order_items, order_headers).select(
-        "order_id", "seller_id", "sor_freight", "order_status", "is_delivered"
+    return freight_accrual_detail(order_items, order_headers, keep).select(
+        "order_id", "seller_id", "sor_freight", "order_status", "is_delivered", *keep
     )
 
 

@@ -84,7 +84,7 @@ def _merge_bill(spark: SparkSession, source: str, folder: str, until: str | None
     bill = t.carrier_bill.withColumn("_day", F.to_date("received_at"))
     if until is not None:
         bill = bill.where(F.coalesce(F.col("_day") <= F.lit(until).cast("date"), F.lit(True)))
-    accrual = kept.write(recon.freight_accrual(t.order_items, t.order_headers), "accrual", number + 1)
+    accrual = kept.write(history.dated_accrual(t.order_items, t.order_headers), "accrual", number + 1)
     days = kept.write(bill.groupBy("_day").agg(_digest(bill).alias("digest")), "days", number + 1)
     now = "/".join(df.agg(_digest(df)).first()[0] for df in (accrual, days, t.rate_card))
     if now == state:
@@ -123,12 +123,12 @@ def run_incremental_recon(spark: SparkSession, source: str, folder: str, until:
 def run_recon_history(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Bring the match in ``folder`` and each key's status history up to date; return the history.
 
-    The history comes from the daily rollups that the match keeps and the
-    orders' own dates; see :func:`settlekit.operators.history.status_history`.
+    The history comes from the dated accrual and the daily rollups that the
+    match keeps; see :func:`settlekit.operators.history.status_history`.
     """
-    t = tables(spark, source)
     kept, number = _merge_bill(spark, source, folder, None)
-    rows = history.status_history(t.order_items, t.order_headers, kept.read("rollups", number), t.rate_card)
+    accrual, rollups = kept.read("accrual", number), kept.read("rollups", number)
+    rows = history.status_history(accrual, rollups, tables(spark, source).rate_card)
     return kept.write(rows, "history", number)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from settlekit.operators import recon
+from settlekit.operators import history, recon
 from settlekit.plans import incremental, jobs, runs
+from settlekit.schemas import TABLES
 from settlekit.sources.tables import tables
 
 
@@ -79,9 +81,44 @@ def test_history_agrees_with_the_match_of_past_days(spark, sf0001, scratch):
     assert history.where("valid_to < valid_from").isEmpty()
 
 
-def _extracts(spark):
-    from decimal import Decimal
+def test_history_comes_from_what_the_match_keeps(spark, sf0001, scratch, monkeypatch):
+    found, follow = [], history.status_history
+    monkeypatch.setattr(history, "status_history", lambda *given: found.append(follow(*given)) or found[-1])
+    incremental.run_recon_history(spark, sf0001, scratch)
+    files = found[0].inputFiles()
+    assert {f.split("/")[-2] for f in files} == {"accrual", "rollups", os.path.basename(sf0001)}
+    assert not [f for f in files if "/order_items" in f or "/order_headers" in f]
+    assert found[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_history_of_odd_rows(spark, scratch):
+    # Orders and bill lines made up for the test: missing ids, no header, a header twice, lines on the same day.
+    at = lambda day: dt.datetime(2018, 3, day, 10)
+    header = lambda order, status, bought, came: (order, "c1", status, at(bought), None, None, came and at(came), at(28))
+    item = lambda order, seller: (order, 1, "p1", seller, at(1), Decimal("9.00"), Decimal("5.00"))
+    line = lambda n, order, seller, day: (f"L{n}", order, seller, Decimal("5.00"), "CR01", dt.date(2018, 3, 1), at(day), None)
+    rows = {
+        "order_headers": [header("o1", "delivered", 1, 5), header("o1", "delivered", 1, 5), header("o2", "delivered", 2, 4)],
+        "order_items": [item("o1", "s1"), item("o2", None), item(None, "s1"), item("o3", "s1")],
+        "carrier_bill": [
+            line(1, "o1", "s1", 3), line(2, "o1", "s1", 9), line(3, "o2", None, 6), line(4, None, "s1", 7), line(5, None, "s1", 7),
+            line(6, "o3", "s1", 8),
+        ],
+        "rate_card": [("freight_tolerance_pct", Decimal("0.02"), "x")],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, TABLES[name]).write.parquet(f"{scratch}/in/{name}.parquet")
+    march = lambda day: day and dt.date(2018, 3, day)
+    expected = [
+        ("o1", "s1", "NOT_DELIVERED", 3, 4), ("o1", "s1", "MATCH", 5, 8), ("o1", "s1", "DUPLICATE", 9, None),
+        ("o2", None, "NOT_BILLED", 4, None), ("o2", None, "MISSING_ORDER", 6, None), (None, "s1", "MISSING_ORDER", 7, None),
+        ("o3", "s1", "NOT_DELIVERED", 8, None),
+    ]
+    got = incremental.run_recon_history(spark, f"{scratch}/in", f"{scratch}/table").select(*history.HISTORY_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(((*r[:3], march(r[3]), march(r[4])) for r in expected), key=str)
 
+
+def _extracts(spark):
     d = dt.date
     schema = (
         "batch_id string, invoice_id string, client_id string, client_state string, invoice_date date, "
